@@ -32,7 +32,7 @@ from basketlake.plans.gold import GoldSettings, build_gold, publish_gold, recomm
 from basketlake.plans.load import LoadRun, LoadSettings
 from basketlake.plans.replay import land_increments
 from basketlake.plans.silver import SILVER_DATASETS, build_silver
-from basketlake.session import new_work_folder
+from basketlake.session import new_work_folder, shared_folder
 from basketlake.sources import holidays as holiday_source
 from basketlake.sources.extract import extract_sales
 from basketlake.sources.tables import ParquetSources, read_table
@@ -82,9 +82,20 @@ def _publish_and_read(frame: DataFrame, layer: str, dataset: str, run_id: str) -
     return snapshots.read_current(spark, lake, layer, dataset)
 
 
+def materialized_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines written once to the shared checkpoint folder.
+
+    The quality gate, the holiday years, the calendar and the fact all read
+    them; checkpointing computes the deduplication once and cuts the lineage,
+    so a lost executor re-reads the checkpoint instead of the whole history.
+    """
+    shared_folder(spark)
+    return current_lines(spark, root).checkpoint(eager=True)
+
+
 def _silver(spark: SparkSession, root: str, p: JobParameters = DEFAULTS) -> dict[str, DataFrame]:
     src = ParquetSources(spark, root)
-    lines = current_lines(spark, root)
+    lines = materialized_lines(spark, root)
     return build_silver(spark, src.masters(), lines, holidays_for(spark, root, lines, p))
 
 
@@ -402,7 +413,7 @@ def layer_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- load runs ------------------------------------------------------------------------------
-def _load(spark: SparkSession, root: str, lake: str | None = None) -> LoadRun:
+def load_run(spark: SparkSession, root: str, lake: str | None = None) -> LoadRun:
     return LoadRun(
         spark,
         ParquetSources(spark, root),
@@ -413,28 +424,28 @@ def _load(spark: SparkSession, root: str, lake: str | None = None) -> LoadRun:
 
 
 def load_incremental(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root).run("incremental")
+    return load_run(spark, root).run("incremental")
 
 
 def load_full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root).run("full_refresh")
+    return load_run(spark, root).run("full_refresh")
 
 
 def load_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Land the whole source once, then force a rebuild with nothing new."""
     lake = new_work_folder(spark, "lake")
-    first = _load(spark, root, lake)
+    first = load_run(spark, root, lake)
     first.land_sales(full_refresh=True)
     first.control.advance(
         ParquetSources(spark, root).sales_source().agg(F.max("ts_movimiento")).first()[0]
     )
-    return _load(spark, root, lake).run("rebuild")
+    return load_run(spark, root, lake).run("rebuild")
 
 
 def load_rerun_no_new_data(spark: SparkSession, root: str) -> DataFrame:
     lake = new_work_folder(spark, "lake")
-    _load(spark, root, lake).run("incremental")
-    return _load(spark, root, lake).run("incremental")
+    load_run(spark, root, lake).run("incremental")
+    return load_run(spark, root, lake).run("incremental")
 
 
 def replay_increments(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ from basketlake.operators.calendar import sales_years
 from basketlake.plans.cursor import DEFAULT_PIPELINE, ControlTable
 from basketlake.plans.gold import GoldSettings, publish_gold
 from basketlake.plans.silver import SILVER_DATASETS, build_silver
+from basketlake.session import shared_folder
 from basketlake.sources import holidays as holiday_source
 from basketlake.sources.extract import extract_sales
 
@@ -146,7 +147,10 @@ class LoadRun:
         history = bronze.history(self.spark, self.lake, "ventas")
         if not bronze.run_ids(self.spark, self.lake, "ventas"):
             raise EmptyHistoryError(f"no Bronze sales history under {self.lake}")
-        return dedupe_latest(history)
+        shared_folder(self.spark)
+        # Read by the gate, the holiday years, the calendar and the fact:
+        # deduplicate once and cut the lineage at a reliable checkpoint.
+        return dedupe_latest(history).checkpoint(eager=True)
 
     def holidays(self, lines: DataFrame) -> DataFrame:
         chosen = holiday_source.choose_replies(
