@@ -11,6 +11,7 @@ from basketlake.lake import snapshots, storage
 from basketlake.operators.dedupe import dedupe_latest
 from basketlake.plans.load import EmptyHistoryError, LoadRun
 from basketlake.sources.tables import ParquetSources
+from oracle import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -55,9 +56,9 @@ def test_two_increments_equal_one_full_load(spark, root, tmp_path):
     lake_one = str(tmp_path / "one")
     LoadRun(spark, LimitedSources(spark, root, None), lake_one).run()
     for name in ("product_pairs", "customer_360", "sales_summary"):
-        a = snapshots.read_current(spark, lake_two, "gold", name).collect()
-        b = snapshots.read_current(spark, lake_one, "gold", name).collect()
-        assert len(a) == len(b) and sorted(map(tuple, a)) == sorted(map(tuple, b)) or name == "customer_360"
+        two = snapshots.read_current(spark, lake_two, "gold", name).toPandas()
+        one = snapshots.read_current(spark, lake_one, "gold", name).toPandas()
+        assert_same_rows(two, one)
 
 
 def test_rebuild_on_empty_lake_fails_clearly(spark, root, tmp_path):
