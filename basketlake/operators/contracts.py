@@ -124,7 +124,7 @@ def validate_frames(frames: Mapping[str, DataFrame], layer: str) -> None:
         raise DataContractError(" | ".join(errors))
 
 
-AUDIT_SCHEMA = "check string, dataset string, rule string, violations bigint"
+AUDIT_COLUMNS = ["check", "dataset", "rule", "violations"]
 
 
 def contract_audit(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:
@@ -192,13 +192,11 @@ def contract_audit(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame
             F.count(F.lit(1)).alias("violations"),
         )
     )
-    return reduce(DataFrame.unionByName, [p.select(*AUDIT_SCHEMA_COLUMNS) for p in parts]).select(
+    return reduce(DataFrame.unionByName, [p.select(*AUDIT_COLUMNS) for p in parts]).select(
         "check", "dataset", "rule", F.col("violations").cast("bigint")
     )
 
 
-AUDIT_SCHEMA_COLUMNS = ["check", "dataset", "rule", "violations"]
-
 
 def empty_problems(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PROBLEM_SCHEMA)

@@ -10,7 +10,6 @@ injectable fetcher and appended to the store before use.
 
 from __future__ import annotations
 
-import json
 import time
 import urllib.error
 import urllib.request
@@ -192,7 +191,3 @@ def normalize_holidays(chosen: DataFrame) -> DataFrame:
         .select("date", "localName", "name", "countryCode", "global", "counties")
     )
 
-
-def record_body(records: list[dict]) -> str:
-    """Serialise holiday records the way the service sends them (for fakes and fixtures)."""
-    return json.dumps(records, ensure_ascii=False)
