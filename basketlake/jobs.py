@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from basketlake.plans.gold import GoldSettings, build_gold, publish_gold, recomm
 from basketlake.plans.load import LoadRun, LoadSettings
 from basketlake.plans.replay import land_increments
 from basketlake.plans.silver import SILVER_DATASETS, build_silver
-from basketlake.session import new_work_folder, shared_folder
+from basketlake.session import configure, new_work_folder, shared_folder
 from basketlake.sources import holidays as holiday_source
 from basketlake.sources.extract import extract_sales
 from basketlake.sources.tables import ParquetSources, read_table
@@ -58,6 +58,17 @@ class JobParameters:
 DEFAULTS = JobParameters()
 
 
+def job(function):
+    """Mark a job: it first applies the session settings the library relies on."""
+
+    @wraps(function)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        configure(spark)
+        return function(spark, root)
+
+    return run
+
+
 # -- shared inputs ---------------------------------------------------------------
 def current_lines(spark: SparkSession, root: str) -> DataFrame:
     return dedupe(read_table(spark, root, "invoice_lines"))
@@ -67,6 +78,30 @@ def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     return conform.classify_movements(conform.normalize_sales_types(current_lines(spark, root)))
 
 
+GOLD_INPUT_COLUMNS = (
+    "nu_factura",
+    "cd_solicitante",
+    "cd_numero_material",
+    "fc_movimiento",
+    "ct_facturada_signo",
+    "vr_venta_soles_sin_flete",
+    "movement_type",
+)
+
+
+def gold_input(spark: SparkSession, root: str) -> DataFrame:
+    """Sale lines narrowed to the columns the Gold marts read, checkpointed once.
+
+    Pairs, rules, candidates and profiles each read the sale lines; without
+    the checkpoint every branch would repeat the deduplication shuffle of the
+    whole history (column pruning makes the branches differ, so Spark cannot
+    reuse one exchange for all of them).
+    """
+    shared_folder(spark)
+    lines = classified_lines(spark, root)
+    return lines.where(F.col("movement_type") == "sale").select(*GOLD_INPUT_COLUMNS).checkpoint(eager=True)
+
+
 def holidays_for(spark: SparkSession, root: str, lines: DataFrame, p: JobParameters = DEFAULTS) -> DataFrame:
     chosen = holiday_source.choose_replies(
         calendar.sales_years(lines), read_table(spark, root, "holiday_responses"), p.country
@@ -100,63 +135,78 @@ def _silver(spark: SparkSession, root: str, p: JobParameters = DEFAULTS) -> dict
 
 
 # -- market basket ------------------------------------------------------------------
+@job
 def basket_items(spark: SparkSession, root: str) -> DataFrame:
     return affinity.basket_items(classified_lines(spark, root))
 
 
+def _items(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.basket_items(gold_input(spark, root))
+
+
+@job
 def product_invoice_counts(spark: SparkSession, root: str) -> DataFrame:
-    return affinity.product_invoice_counts(basket_items(spark, root))
+    return affinity.product_invoice_counts(_items(spark, root))
 
 
 def _pairs(spark: SparkSession, root: str) -> DataFrame:
-    return affinity.product_pairs(basket_items(spark, root))
+    return affinity.product_pairs(_items(spark, root))
 
 
+@job
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     return _publish_and_read(_pairs(spark, root), "gold", "product_pairs", DEFAULTS.run_id)
 
 
+@job
 def association_rules(spark: SparkSession, root: str) -> DataFrame:
     return affinity.association_rules(_pairs(spark, root), DEFAULTS.gold.thresholds)
 
 
+@job
 def top_pairs_by_lift(spark: SparkSession, root: str) -> DataFrame:
     return affinity.top_pairs_by_lift(_pairs(spark, root))
 
 
+@job
 def recommendation_candidates(spark: SparkSession, root: str) -> DataFrame:
-    lines = classified_lines(spark, root)
+    lines = gold_input(spark, root)
     rules = affinity.association_rules(affinity.product_pairs(affinity.basket_items(lines)), DEFAULTS.gold.thresholds)
     return recommend.recommendation_candidates(recommend.purchases(lines), rules)
 
 
-def _recommendations(spark: SparkSession, root: str) -> DataFrame:
-    lines = classified_lines(spark, root)
+def _recommendations(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+    lines = gold_input(spark, root) if lines is None else lines
     pairs = affinity.product_pairs(affinity.basket_items(lines))
     return recommendations_from_pairs(lines, pairs, DEFAULTS.gold, DEFAULTS.generated_at)
 
 
+@job
 def recommendations(spark: SparkSession, root: str) -> DataFrame:
     return _publish_and_read(
         _recommendations(spark, root), "gold", "cross_sell_recommendations", DEFAULTS.run_id
     )
 
 
+@job
 def recommendation_histogram(spark: SparkSession, root: str) -> DataFrame:
     return recommend.recommendation_histogram(_recommendations(spark, root))
 
 
+@job
 def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
-    lines = classified_lines(spark, root)
-    return recommend.recommendation_coverage(_recommendations(spark, root), marts.customer_profiles(lines))
+    lines = gold_input(spark, root)
+    return recommend.recommendation_coverage(_recommendations(spark, root, lines), marts.customer_profiles(lines))
 
 
+@job
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
-    lines = classified_lines(spark, root)
-    profile = marts.customer_360(lines, _recommendations(spark, root))
+    lines = gold_input(spark, root)
+    profile = marts.customer_360(lines, _recommendations(spark, root, lines))
     return _publish_and_read(profile, "gold", "customer_360", DEFAULTS.run_id)
 
 
+@job
 def sales_summary(spark: SparkSession, root: str) -> DataFrame:
     masters = ParquetSources(spark, root).masters()
     lines = conform.sale_lines_with_category(
@@ -166,14 +216,17 @@ def sales_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- current lines and Silver ----------------------------------------------------------
+@job
 def dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
     return current_lines(spark, root)
 
 
+@job
 def normalize_sales_types(spark: SparkSession, root: str) -> DataFrame:
     return conform.normalize_sales_types(current_lines(spark, root))
 
 
+@job
 def classify_movements(spark: SparkSession, root: str) -> DataFrame:
     return classified_lines(spark, root).select(
         "nu_factura", "nu_item_factura", "ct_facturada_signo",
@@ -181,23 +234,28 @@ def classify_movements(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def dim_client(spark: SparkSession, root: str) -> DataFrame:
     return _silver(spark, root)["dim_client"]
 
 
+@job
 def dim_recipient(spark: SparkSession, root: str) -> DataFrame:
     return _silver(spark, root)["dim_recipient"]
 
 
+@job
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
     masters = ParquetSources(spark, root).masters()
     return conform.dim_product(masters["productos"], masters["jerarquia"])
 
 
+@job
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return _publish_and_read(_silver(spark, root)["fact_sales"], "silver", "fact_sales", DEFAULTS.run_id)
 
 
+@job
 def calendar_enrich(spark: SparkSession, root: str) -> DataFrame:
     lines = conform.normalize_sales_types(current_lines(spark, root))
     flagged = conform.calendar_flags(lines, holidays_for(spark, root, lines))
@@ -206,15 +264,18 @@ def calendar_enrich(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
     lines = current_lines(spark, root)
     return calendar.dim_calendar(lines, holidays_for(spark, root, lines))
 
 
+@job
 def holiday_names_by_date(spark: SparkSession, root: str) -> DataFrame:
     return calendar.holiday_names_by_date(holiday_normalize(spark, root))
 
 
+@job
 def sales_years(spark: SparkSession, root: str) -> DataFrame:
     return calendar.sales_years(current_lines(spark, root))
 
@@ -223,6 +284,7 @@ def _manifest(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, "layer string, dataset string, rows bigint")
 
 
+@job
 def silver_layer(spark: SparkSession, root: str) -> DataFrame:
     """Check the sources, publish the five Silver datasets, report their row counts."""
     frames = _silver(spark, root)
@@ -240,6 +302,7 @@ def _published_fact(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     return lake, snapshots.read_current(spark, lake, "silver", "fact_sales")
 
 
+@job
 def gold_layer(spark: SparkSession, root: str) -> DataFrame:
     """Publish the four Gold marts from one fact snapshot, report their row counts."""
     lake, fact = _published_fact(spark, root)
@@ -252,10 +315,12 @@ def _quality_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {**ParquetSources(spark, root).masters(), "ventas": current_lines(spark, root)}
 
 
+@job
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_required_columns(spark, _quality_frames(spark, root))
 
 
+@job
 def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
     frames = _quality_frames(spark, root)
     frames["ventas_history"] = read_table(spark, root, "invoice_lines")
@@ -263,23 +328,28 @@ def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_unique_key(frames, keys)
 
 
+@job
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_foreign_key(_quality_frames(spark, root))
 
 
+@job
 def check_hierarchy_consistency(spark: SparkSession, root: str) -> DataFrame:
     masters = ParquetSources(spark, root).masters()
     return quality.check_hierarchy_consistency(masters["productos"], masters["jerarquia"])
 
 
+@job
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.source_quality_report(spark, _quality_frames(spark, root))
 
 
+@job
 def contract_validate(spark: SparkSession, root: str) -> DataFrame:
     return contracts.contract_validate(read_table(spark, root, "invoice_lines"), "bronze", "ventas")
 
 
+@job
 def contract_audit(spark: SparkSession, root: str) -> DataFrame:
     silver = _silver(spark, root)
     lake = new_work_folder(spark, "lake")
@@ -291,6 +361,7 @@ def contract_audit(spark: SparkSession, root: str) -> DataFrame:
     return contracts.contract_audit(published, gold)
 
 
+@job
 def run_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.run_audit(read_table(spark, root, "invoice_lines"))
 
@@ -300,14 +371,17 @@ def _increment(spark: SparkSession, root: str, cursor: datetime | None) -> DataF
     return extract_sales(ParquetSources(spark, root).sales_source(), cursor)
 
 
+@job
 def cursor_candidate(spark: SparkSession, root: str) -> DataFrame:
     return cursors.cursor_candidate(_increment(spark, root, DEFAULTS.cursor))
 
 
+@job
 def cursor_read(spark: SparkSession, root: str) -> DataFrame:
     return cursors.cursor_read(read_table(spark, root, "load_cursor"))
 
 
+@job
 def cursor_advance(spark: SparkSession, root: str) -> DataFrame:
     """Advance the sales pipeline's cursor; commits go to a control log in the lake."""
     log = read_table(spark, root, "load_cursor")
@@ -321,6 +395,7 @@ def cursor_advance(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- sources --------------------------------------------------------------------------
+@job
 def source_full_extract(spark: SparkSession, root: str) -> DataFrame:
     masters = ParquetSources(spark, root).masters()
     parts = [
@@ -334,10 +409,12 @@ def source_full_extract(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+@job
 def source_incremental_extract(spark: SparkSession, root: str) -> DataFrame:
     return _increment(spark, root, DEFAULTS.cursor)
 
 
+@job
 def holiday_fetch(spark: SparkSession, root: str) -> DataFrame:
     return holiday_source.choose_replies(
         calendar.sales_years(current_lines(spark, root)),
@@ -346,10 +423,12 @@ def holiday_fetch(spark: SparkSession, root: str) -> DataFrame:
     ).select("year", "country_code", "fetched_at", "body")
 
 
+@job
 def holiday_normalize(spark: SparkSession, root: str) -> DataFrame:
     return holidays_for(spark, root, current_lines(spark, root))
 
 
+@job
 def holiday_years_to_fetch(spark: SparkSession, root: str) -> DataFrame:
     return holiday_source.years_to_fetch(
         calendar.sales_years(current_lines(spark, root)),
@@ -359,6 +438,7 @@ def holiday_years_to_fetch(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- lake -------------------------------------------------------------------------------
+@job
 def ingestion_metadata(spark: SparkSession, root: str) -> DataFrame:
     return bronze.add_ingestion_metadata(
         read_table(spark, root, "customer_master"),
@@ -371,6 +451,7 @@ def ingestion_metadata(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def bronze_append(spark: SparkSession, root: str) -> DataFrame:
     """Land the increment after the cursor as one Bronze run and read it back."""
     landed = bronze.add_ingestion_metadata(
@@ -387,9 +468,10 @@ def bronze_append(spark: SparkSession, root: str) -> DataFrame:
     return bronze.read_run(spark, location, "ventas")
 
 
+@job
 def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish product_pairs twice (early fact, then whole fact); read the current one."""
-    lines = classified_lines(spark, root)
+    lines = gold_input(spark, root)
     lake = new_work_folder(spark, "lake")
     early = lines.where(F.col("fc_movimiento") < F.lit("2025-01-01").cast("timestamp_ntz"))
     snapshots.publish(affinity.product_pairs(affinity.basket_items(early)), lake, "gold", "product_pairs", "first")
@@ -397,12 +479,14 @@ def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.read_current(spark, lake, "gold", "product_pairs")
 
 
+@job
 def snapshot_read(spark: SparkSession, root: str) -> DataFrame:
     lake, fact = _published_fact(spark, root)
     publish_gold(fact, lake, DEFAULTS.run_id, DEFAULTS.gold, DEFAULTS.generated_at)
     return snapshots.read_current(spark, lake, "gold", "customer_360")
 
 
+@job
 def layer_publish(spark: SparkSession, root: str) -> DataFrame:
     lake, fact = _published_fact(spark, root)
     staged = publish_gold(fact, lake, DEFAULTS.run_id, DEFAULTS.gold, DEFAULTS.generated_at)
@@ -423,14 +507,17 @@ def load_run(spark: SparkSession, root: str, lake: str | None = None) -> LoadRun
     )
 
 
+@job
 def load_incremental(spark: SparkSession, root: str) -> DataFrame:
     return load_run(spark, root).run("incremental")
 
 
+@job
 def load_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return load_run(spark, root).run("full_refresh")
 
 
+@job
 def load_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Land the whole source once, then force a rebuild with nothing new."""
     lake = new_work_folder(spark, "lake")
@@ -442,12 +529,14 @@ def load_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return load_run(spark, root, lake).run("rebuild")
 
 
+@job
 def load_rerun_no_new_data(spark: SparkSession, root: str) -> DataFrame:
     lake = new_work_folder(spark, "lake")
     load_run(spark, root, lake).run("incremental")
     return load_run(spark, root, lake).run("incremental")
 
 
+@job
 def replay_increments(spark: SparkSession, root: str) -> DataFrame:
     """Land one increment per committed cursor of the sales pipeline, then deduplicate.
 
@@ -469,6 +558,7 @@ def replay_increments(spark: SparkSession, root: str) -> DataFrame:
     return dedupe(landed).select(*schemas.VENTAS_COLUMNS)
 
 
+@job
 def merge_increment_into_current(spark: SparkSession, root: str) -> DataFrame:
     """Merge the lines landed from 2025-07-01 into the table current before then."""
     history = read_table(spark, root, "invoice_lines")
