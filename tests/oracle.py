@@ -35,7 +35,7 @@ def duckdb_result(sql: str, root: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def reference_sql(module_file: str, name: str) -> str:
+def duckdb_sql(module_file: str, name: str) -> str:
     return (Path(module_file).parent / f"{name}.sql").read_text()
 
 
