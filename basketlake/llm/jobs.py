@@ -5,8 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.llm import exact_dedup
-from basketlake.llm.text import read_table
+from basketlake.llm import decontaminate, exact_dedup, ngram_lm, simhash
+from basketlake.llm.text import fold, read_table
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under an n-gram model; a fifth is held out of training."""
+    documents = read_table(spark, folder, "documents").withColumn("held_out", fold(F.col("doc_id"), 5) == 1)
+    model = ngram_lm.train(documents.where("not held_out"))
+    return ngram_lm.score(documents, model).select(
+        "doc_id",
+        (fold(F.col("doc_id"), 5) == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,3 +30,23 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its SimHash fingerprint and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how much of it repeats benchmark items word for word, and which items."""
+    found = decontaminate.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "longest_match",
+    )
