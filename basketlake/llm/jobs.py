@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.llm import decontaminate, exact_dedup, ngram_lm, simhash
+from basketlake.llm import (
+    decontaminate,
+    exact_dedup,
+    html_text,
+    language_id,
+    ngram_lm,
+    packing,
+    quality,
+    simhash,
+    url_filter,
+)
 from basketlake.llm.text import fold, read_table
 
+TOKENIZER = "word_bpe_49k.json"
+
+#: Sites and sections that the crawl policy names; each holds for all subdomains.
+SITE_RULES = [
+    url_filter.Rule("||org/", "allow", 1),
+    url_filter.Rule("||example.org/es/", "block", 1),
+    url_filter.Rule("||example.org/en/1", "block", 1),
+    url_filter.Rule("||com/fr/", "allow", 1),
+    url_filter.Rule("||com/de/", "block", 1),
+]
+
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under an n-gram model; a fifth is held out of training."""
@@ -32,12 +55,43 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, tokenised and packed into sequences; the tokenizer is read from $TOKENIZER_DIR."""
+    cut = packing.pieces(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packing.pack(cut)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document; the labels of a quarter are held out of training."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = quality.train(documents, read_table(spark, folder, "labels").where(~held_out))
+    return quality.assess(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its SimHash fingerprint and the group of near copies it belongs to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the crawl policy allows each page; ``rule`` is the policy's rule, if one applies."""
+    rules = [*SITE_RULES, *url_filter.COMMON_RULES]
+    named = [r.pattern for r in SITE_RULES]
+    return url_filter.judge(read_table(spark, folder, "pages"), rules).select(
+        "page_id", "host", "path", F.when(F.col("pattern").isin(named), F.expr("substr(pattern, 3)")).alias("rule"), "verdict"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how much of it repeats benchmark items word for word, and which items."""
     found = decontaminate.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -50,3 +104,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "contaminated",
         "longest_match",
     )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter is held out of training."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = language_id.train(documents.where(~held_out))
+    return language_id.identify(documents.drop("lang"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )

@@ -8,7 +8,8 @@ the level stored, and more only by a false positive (about 0.7 % of the absent n
 Memory is bounded at every size: n-grams are dealt by hash into segments of about
 ``SEGMENT_BYTES`` of text, each counted and turned into bits by one task, and the segments are
 broadcast in parts of at most ``broadcast_bytes``. A corpus whose model fits one part is scored in
-one pass; otherwise each pass adds what its part knows about each token.
+one pass; otherwise each pass adds what its part knows about each token and writes the texts again,
+so give large corpora parts as large as a worker's memory allows.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from basketlake.llm.text import or_empty, settle
 from basketlake.llm.words import NOT_SPACE, Block, blocks, hashes, mix, words
 
 SEGMENT_BYTES = 16 << 20
-BROADCAST_BYTES = 384 << 20
+BROADCAST_BYTES = 256 << 20
 BITS_PER_ENTRY = 12
 PROBES = 4
 #: Smallest count of each level; an n-gram is taken to have the smallest count of its level.
@@ -186,19 +187,18 @@ def parts(model: Model, broadcast_bytes: int) -> Iterator[Part]:
         while last < model.n_segments and held + sizes.get(last, 0) <= broadcast_bytes:
             held += sizes.get(last, 0)
             last += 1
-        table = model.segments.where(F.col("segment").between(first, last - 1)).toArrow().sort_by("segment")
-        word = table["word"].to_numpy()
-        join = lambda column, kept: b"".join(x.as_buffer() for x, k in zip(table[column], kept, strict=True) if k)
+        held_here = model.segments.where(F.col("segment").between(first, last - 1))
+        singles, filters = (held_here.where(kind).toArrow().sort_by("segment") for kind in ("word", "not word"))
+        join = lambda column: b"".join(x.as_buffer() for x in column)
+        counts = np.frombuffer(join(singles["counts"]), dtype=np.int64)
         lengths = np.zeros(last - first, dtype=np.int64)
-        for segment, data, k in zip(table["segment"].to_pylist(), table["data"], word, strict=True):
-            if not k:
-                lengths[segment - first] = len(data.as_buffer())
+        lengths[filters["segment"].to_numpy() - first] = [len(x.as_buffer()) for x in filters["data"]]
         yield Part(
             first,
             last,
-            np.frombuffer(join("data", word), dtype=np.uint64),
-            np.frombuffer(join("counts", word), dtype=np.int64),
-            np.frombuffer(join("data", ~word), dtype=np.uint8),
+            np.frombuffer(join(singles["data"]), dtype=np.uint64),
+            counts.astype(np.min_scalar_type(int(counts.max(initial=0)))),
+            np.frombuffer(join(filters["data"]), dtype=np.uint8),
             np.append(0, np.cumsum(lengths)),
         )
         first = last
@@ -227,69 +227,65 @@ def _record(order: int) -> np.dtype:
     return np.dtype([("count", "<i8"), ("levels", "u1", (order - 1,))])
 
 
-def _probe(part: Broadcast, model: Model, again: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Add what the part knows to each token's record; ``again`` keeps the text for the next part."""
-    order, segments, record = model.order, model.n_segments, _record(model.order)
+def _known(text: Tokens, part: Part, model: Model, found: np.ndarray) -> None:
+    """Add what the part knows to each token's record."""
+    if len(part.words):
+        keys, inverse = np.unique(text.hashes, return_inverse=True)
+        at = np.minimum(np.searchsorted(part.words, keys), len(part.words) - 1)
+        found["count"] += np.where(part.words[at] == keys, part.counts[at], 0).astype(np.int64)[inverse]
+    for n, (keys, whole) in enumerate(ngrams(text, model.order)):
+        found["levels"][:, n] |= np.where(whole, level_of(keys, part, model.n_segments), 0).astype(np.uint8)
+
+
+def _scores(text: Tokens, found: np.ndarray, model: Model, strength: float) -> dict[str, np.ndarray]:
+    starts = text.offsets[:-1]
+    chance = (found["count"] + 0.5) / (model.total + 0.5 * (model.distinct + 1))
+    base = np.add.reduceat(np.log10(chance), starts)
+    history = np.append(model.texts, found["count"][:-1])
+    history[starts] = model.texts
+    for n in range(model.order - 1):
+        count = LEVELS[found["levels"][:, n]]
+        smooth = (count + strength * chance) / (np.maximum(history, count) + strength)
+        chance = np.where(text.position >= n, smooth, chance)
+        history = np.append(0, count[:-1])
+    return {
+        "n_tokens": np.diff(text.offsets),
+        "n_known": np.add.reduceat((found["count"] > 0).astype(np.int64), starts),
+        "base_score": base,
+        "score": np.add.reduceat(np.log10(chance), starts),
+    }
+
+
+def _pass(
+    part: Broadcast, model: Model, last: bool, strength: float
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Look every text up in one part; the last part's pass scores, the others keep text and records."""
+    model = model._replace(segments=None)
+    record = np.dtype([("count", "<i8"), ("levels", "u1", (model.order - 1,))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = part.value
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), size=1 << 20):
                 rows = batch.slice(block.first, len(block.offsets) - 1)
                 text = tokens(block)
                 found = np.zeros(len(text.hashes), dtype=record)
-                before = b"".join(x.as_py() or b"" for x in rows.column("found"))
+                before = b"".join(x.as_buffer() for x in rows.column("found") if x.is_valid)
                 if before:
                     found[:] = np.frombuffer(before, dtype=record)
-                if len(known.words):
-                    keys, inverse = np.unique(text.hashes, return_inverse=True)
-                    at = np.minimum(np.searchsorted(known.words, keys), len(known.words) - 1)
-                    found["count"] += np.where(known.words[at] == keys, known.counts[at], 0)[inverse]
-                for n, (keys, whole) in enumerate(ngrams(text, order)):
-                    found["levels"][:, n] |= np.where(whole, level_of(keys, known, segments), 0).astype(np.uint8)
-                column = pa.Array.from_buffers(
-                    pa.binary(),
-                    len(rows),
-                    [None, pa.py_buffer((text.offsets * record.itemsize).astype(np.int32)), pa.py_buffer(found.tobytes())],
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), *([rows.column("text")] if again else []), column],
-                    names=["id", *(["text"] if again else []), "found"],
-                )
+                _known(text, part.value, model, found)
+                if last:
+                    columns = {name: pa.array(x) for name, x in _scores(text, found, model, strength).items()}
+                else:
+                    ends = pa.py_buffer((text.offsets * record.itemsize).astype(np.int32))
+                    records = pa.Array.from_buffers(pa.binary(), len(rows), [None, ends, pa.py_buffer(found.tobytes())])
+                    columns = {"text": rows.column("text"), "found": records}
+                yield pa.RecordBatch.from_pydict({"id": rows.column("id"), **columns})
 
     return run
 
 
-def _score(model: Model, strength: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    total, distinct, texts, record = model.total, model.distinct, model.texts, _record(model.order)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for value in batch.column("found"):
-                found = np.frombuffer(value.as_buffer(), dtype=record)
-                chance = (found["count"] + 0.5) / (total + 0.5 * (distinct + 1))
-                base = np.log10(chance).sum()
-                history = np.append(texts, found["count"][:-1])
-                for n in range(record["levels"].shape[0]):
-                    count = LEVELS[found["levels"][:, n]]
-                    smooth = (count + strength * chance) / (np.maximum(history, count) + strength)
-                    chance = np.where(np.arange(len(found)) >= n, smooth, chance)
-                    history = np.append(0, count[:-1])
-                rows.append((len(found), int((found["count"] > 0).sum()), base, np.log10(chance).sum()))
-            lengths, known, base, score = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id"),
-                    pa.array(lengths, pa.int64()),
-                    pa.array(known, pa.int64()),
-                    pa.array(base, pa.float64()),
-                    pa.array(score, pa.float64()),
-                ],
-                names=["id", "n_tokens", "n_known", "base_score", "score"],
-            )
-
-    return run
+RECORDS = "text string, found binary"
+SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 def score(
@@ -314,13 +310,9 @@ def score(
     kind = frame.schema["id"].dataType.simpleString()
     spark = documents.sparkSession
     for part in parts(model, broadcast_bytes):
-        again = part.last < model.n_segments
-        frame = frame.mapInArrow(
-            _probe(spark.sparkContext.broadcast(part), model, again),
-            f"id {kind}, text string, found binary" if again else f"id {kind}, found binary",
-        )
-        if again:
+        last = part.last == model.n_segments
+        known = spark.sparkContext.broadcast(part)
+        frame = frame.mapInArrow(_pass(known, model, last, strength), f"id {kind}, {SCORES if last else RECORDS}")
+        if not last:
             frame = settle(frame)
-    return frame.mapInArrow(
-        _score(model, strength), f"id {kind}, n_tokens long, n_known long, base_score double, score double"
-    ).withColumnRenamed("id", id_column)
+    return frame.withColumnRenamed("id", id_column)

@@ -72,7 +72,9 @@ def links(nodes: DataFrame, segments: int = 4) -> DataFrame:
         for s in range(segments)
     ]
     flips = F.concat(F.array(F.lit(0).cast("long")), *balls)
-    table = nodes.select("node", "fingerprint", F.explode(flips).alias("flip")).select(
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each row becomes 65, so the few partitions of a small table are dealt out first.
+    table = nodes.repartition(tasks).select("node", "fingerprint", F.explode(flips).alias("flip")).select(
         F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key"), F.struct("node", "fingerprint").alias("entry")
     )
     matches = (

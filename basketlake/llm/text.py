@@ -34,3 +34,24 @@ def settle(frame: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def sized_broadcast(frame: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Broadcast a narrow table if it has at most ``rows`` rows; beyond that joins shuffle."""
+    return F.broadcast(frame) if frame.count() <= rows else frame
+
+
+def without(documents: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Documents whose id is not among ``ids`` (one column, named alike); null ids stay."""
+    return documents.join(sized_broadcast(settle(ids.where(F.col(id_column).isNotNull()).distinct())), id_column, "left_anti")
+
+
+def one_of_each(documents: DataFrame, marks: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Documents that ``marks`` (id, kept) keeps; rows with the same id and text become one row."""
+    by_id = settle(marks.groupBy(id_column).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows")))
+    left = without(documents, by_id.where("not kept").select(id_column), id_column)
+    repeated = by_id.where(F.col("kept") & (F.col("rows") > 1)).select(id_column)
+    if repeated.isEmpty():
+        return left
+    single = left.join(sized_broadcast(repeated), id_column, "left_semi").dropDuplicates([id_column, "text"])
+    return without(left, repeated, id_column).unionByName(single)

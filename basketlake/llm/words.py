@@ -34,7 +34,7 @@ ALPHANUMERIC = byte_class([(0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F
 
 
 class Block(NamedTuple):
-    """Consecutive texts: ``data`` holds their lower-cased bytes, text i at offsets[i]:offsets[i+1]."""
+    """Consecutive texts from number ``first`` on: text i's bytes are data[offsets[i]:offsets[i+1]]."""
 
     first: int
     data: np.ndarray
@@ -49,8 +49,10 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The texts in blocks of about ``size`` bytes, A-Z lower-cased."""
+def blocks(
+    texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES, rows: int = 1 << 20, lower: bool = True
+) -> Iterator[Block]:
+    """The texts in blocks of about ``size`` bytes and at most ``rows`` texts, A-Z lower-cased if asked."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -62,8 +64,10 @@ def blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterat
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(last, first + rows)
         part = offsets[first : last + 1]
-        yield Block(first, _LOWER[data[part[0] : part[-1]]], part - part[0])
+        block = data[part[0] : part[-1]]
+        yield Block(first, _LOWER[block] if lower else block, part - part[0])
         first = last
 
 
