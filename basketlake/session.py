@@ -3,15 +3,17 @@
 The jobs assume UTC wall-clock times, ANSI casts (malformed input fails
 instead of turning into null) and adaptive query execution, which coalesces
 small shuffle partitions, splits skewed join partitions and turns joins into
-broadcast joins only after measuring the smaller side at run time.
+broadcast joins only after measuring the smaller side at run time. Batches sent
+to Python are kept small, since a row can hold a whole document.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
@@ -31,6 +34,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job(function):
+    """Mark a job ``(spark, folder, ...)``: it first applies the settings above."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *args) -> DataFrame:
+        configure(spark)
+        return function(spark, *args)
+
+    return run
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests."""
     builder = (
@@ -50,12 +64,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage that every executor can
-    reach. Only when it is unset (a local run) does the library pick a fresh
-    local folder and register it, so checkpoints work there as well.
+    reach, and the library fails without it. Only in a local run does it pick a
+    fresh local folder and register it, so checkpoints work there as well.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    local = spark.sparkContext.master == "local" or spark.sparkContext.master.startswith("local[")
+    if not folder and not local:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not folder:
         folder = tempfile.mkdtemp(prefix="basketlake-")
         spark.conf.set("spark.checkpoint.dir", folder)
