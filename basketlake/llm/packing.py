@@ -9,6 +9,9 @@ and each piece finds its place from its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import os
+import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -27,6 +30,8 @@ CAPACITY = 2048
 END_ID = 0
 BUCKET_ROWS = 20_000
 REMEMBERED_WORDS = 400_000
+#: Latin letters whose lower case is one character, then ASCII marks; an apostrophe or a < may join them.
+_PLAIN = re.compile(r"([a-zß-öø-ÿā-ſ]*)([!-&(-/:;=-@\[-`{-~]*)")
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -118,33 +123,59 @@ def places(patterns: list[tuple[Counter, int]]) -> Places:
     return Places(*np.array(sorted(rows) or np.zeros((0, 4)), dtype=np.int64).T)
 
 
+class WordIds(dict):
+    """Token ids of words between white space, as the bytes of unsigned 32-bit numbers.
+
+    The tokenizer must treat such words on their own, as those that drop white space do. If it also
+    ignores case and parts letters from marks, a word is put together from these parts, which are
+    fewer than the words and go straight to the model. The latest words are remembered.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [(text,)]
+        self.symbols = {c: split(chr(c))[0][0] for c in (*range(0xDF, 0xF7), *range(0xF8, 0x180))}
+        ids = self._encode("Wörd,!")
+        self.parts = ids == self._encode("wörd,!") == self._model("wörd") + self._model(",!")
+
+    def _encode(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _model(self, part: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(part.translate(self.symbols))]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        text = word.decode()
+        plain = self.parts and _PLAIN.fullmatch(text.lower())
+        if not plain:
+            found = self._encode(text)
+        elif text in plain.groups():
+            found = self._model(text)
+        else:
+            found = b"".join([self[part.encode()] for part in plain.groups() if part])
+        self[word] = found
+        return found
+
+
 def pieces(
     documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text", capacity: int = CAPACITY
 ) -> DataFrame:
     """Tokenise each text, end it with id 0, and cut only what is longer than ``capacity``.
 
-    The tokenizer must treat words between white space on their own, as those that drop white
-    space do: the ids of recent words are remembered. A null text counts as empty.
+    See :class:`WordIds` for what the tokenizer must do. A null text counts as empty.
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = Tokenizer.from_str(vocabulary.value), {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+        known, end = WordIds(Tokenizer.from_str(vocabulary.value)), END_ID.to_bytes(4, "little")
         for batch in batches:
             for first in range(0, len(batch), 256):
-                rows = batch.slice(first, 256)
-                texts = [text.as_py().encode().split() for text in rows.column("text")]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                new = list({word for words in texts for word in words if word not in known})
-                for word, found in zip(
-                    new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True
-                ):
-                    known[word] = np.array(found.ids, dtype="<u4").tobytes()
-                end = END_ID.to_bytes(4, "little")
-                found = []
-                for row, words in enumerate(texts):
-                    ids = b"".join([known[word] for word in words]) + end
+                rows, found = batch.slice(first, 256), []
+                for row, text in enumerate(rows.column("text")):
+                    ids = b"".join([known[word] for word in text.as_py().encode().split()]) + end
                     for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                         part = ids[4 * start : 4 * (start + capacity)]
                         found.append((row, piece, start, len(part) // 4, crc32(part)))
