@@ -28,6 +28,7 @@ from basketlake.llm.words import NOT_SPACE, Block, blocks, hashes, mix, words
 
 SEGMENT_BYTES = 16 << 20
 BROADCAST_BYTES = 256 << 20
+COUNTED_TOGETHER = 2_000_000
 BITS_PER_ENTRY = 12
 PROBES = 4
 #: Smallest count of each level; an n-gram is taken to have the smallest count of its level.
@@ -84,27 +85,36 @@ def _tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
 
 
 def _count(order: int, segments: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of the n-grams of a few megabytes of text at a time, packed by segment."""
+
+    def packed(word: bool, found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        edges = np.searchsorted(segment_of(keys, segments), np.arange(segments + 1))
+        filled = np.flatnonzero(np.diff(edges))
+        pack = lambda values: pa.array([values[edges[s] : edges[s + 1]].tobytes() for s in filled], pa.binary())
+        return pa.RecordBatch.from_pydict(
+            {
+                "segment": pa.array(filled, pa.int64()),
+                "word": pa.array([word] * len(filled), pa.bool_()),
+                "keys": pack(keys),
+                "counts": pack(counts.astype(np.int64)),
+            }
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        single, longer = [], []
         for batch in batches:
-            single, longer = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.uint64)]
             for block in blocks(batch.column(0)):
                 text = tokens(block)
                 single.append(text.hashes)
                 longer += [key[whole] for key, whole in ngrams(text, order)]
-            for word, found in ((True, single), (False, longer)):
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                edges = np.searchsorted(segment_of(keys, segments), np.arange(segments + 1))
-                filled = np.flatnonzero(np.diff(edges))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "segment": pa.array(filled, pa.int64()),
-                        "word": pa.array([word] * len(filled), pa.bool_()),
-                        "keys": pa.array([keys[edges[s] : edges[s + 1]].tobytes() for s in filled], pa.binary()),
-                        "counts": pa.array(
-                            [counts[edges[s] : edges[s + 1]].astype(np.int64).tobytes() for s in filled], pa.binary()
-                        ),
-                    }
-                )
+                if sum(map(len, longer)) > COUNTED_TOGETHER:
+                    yield packed(True, single)
+                    yield packed(False, longer)
+                    single, longer = [], []
+        if single:
+            yield packed(True, single)
+            yield packed(False, longer)
 
     return run
 
@@ -176,8 +186,23 @@ class Part(NamedTuple):
     offsets: np.ndarray
 
 
-def parts(model: Model, broadcast_bytes: int) -> Iterator[Part]:
-    """The model in parts of at most ``broadcast_bytes``, or of one segment."""
+def load_part(model: Model, first: int, last: int) -> Part:
+    held = model.segments.where(F.col("segment").between(first, last - 1))
+    join = lambda column: b"".join(x.as_buffer() for x in column)
+    singles = held.where("word").toArrow().sort_by("segment")
+    counts = np.frombuffer(join(singles["counts"]), dtype=np.int64)
+    counts = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+    words_held = np.frombuffer(join(singles["data"]), dtype=np.uint64)
+    del singles
+    filters = held.where("not word").toArrow().sort_by("segment")
+    lengths = np.zeros(last - first, dtype=np.int64)
+    lengths[filters["segment"].to_numpy() - first] = [len(x.as_buffer()) for x in filters["data"]]
+    bits = np.frombuffer(join(filters["data"]), dtype=np.uint8)
+    return Part(first, last, words_held, counts, bits, np.append(0, np.cumsum(lengths)))
+
+
+def parts(model: Model, broadcast_bytes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of segments that make parts of at most ``broadcast_bytes``, or of one segment."""
     sizes = dict(
         model.segments.groupBy("segment").agg(F.sum(F.length("data") + F.length("counts"))).toPandas().to_numpy().tolist()
     )
@@ -187,20 +212,7 @@ def parts(model: Model, broadcast_bytes: int) -> Iterator[Part]:
         while last < model.n_segments and held + sizes.get(last, 0) <= broadcast_bytes:
             held += sizes.get(last, 0)
             last += 1
-        held_here = model.segments.where(F.col("segment").between(first, last - 1))
-        singles, filters = (held_here.where(kind).toArrow().sort_by("segment") for kind in ("word", "not word"))
-        join = lambda column: b"".join(x.as_buffer() for x in column)
-        counts = np.frombuffer(join(singles["counts"]), dtype=np.int64)
-        lengths = np.zeros(last - first, dtype=np.int64)
-        lengths[filters["segment"].to_numpy() - first] = [len(x.as_buffer()) for x in filters["data"]]
-        yield Part(
-            first,
-            last,
-            np.frombuffer(join(singles["data"]), dtype=np.uint64),
-            counts.astype(np.min_scalar_type(int(counts.max(initial=0)))),
-            np.frombuffer(join(filters["data"]), dtype=np.uint8),
-            np.append(0, np.cumsum(lengths)),
-        )
+        yield first, last
         first = last
 
 
@@ -309,9 +321,9 @@ def score(
     )
     kind = frame.schema["id"].dataType.simpleString()
     spark = documents.sparkSession
-    for part in parts(model, broadcast_bytes):
-        last = part.last == model.n_segments
-        known = spark.sparkContext.broadcast(part)
+    for first, end in parts(model, broadcast_bytes):
+        last = end == model.n_segments
+        known = spark.sparkContext.broadcast(load_part(model, first, end))
         frame = frame.mapInArrow(_pass(known, model, last, strength), f"id {kind}, {SCORES if last else RECORDS}")
         if not last:
             frame = settle(frame)
