@@ -19,6 +19,7 @@ from basketlake.llm import (
     url_filter,
 )
 from basketlake.llm.text import fold, read_table
+from basketlake.session import job
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -32,6 +33,7 @@ SITE_RULES = [
 ]
 
 
+@job
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under an n-gram model; a fifth is held out of training."""
     documents = read_table(spark, folder, "documents").withColumn("held_out", fold(F.col("doc_id"), 5) == 1)
@@ -47,6 +49,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which one of its exact copies stays."""
     groups = exact_dedup.duplicate_groups(read_table(spark, folder, "documents"))
@@ -55,18 +58,21 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, tokenised and packed into sequences; the tokenizer is read from $TOKENIZER_DIR."""
     cut = packing.pieces(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return packing.pack(cut)
 
 
+@job
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = html_text.extract(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@job
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document; the labels of a quarter are held out of training."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -77,12 +83,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its SimHash fingerprint and the group of near copies it belongs to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@job
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl policy allows each page; ``rule`` is the policy's rule, if one applies."""
     rules = [*SITE_RULES, *url_filter.COMMON_RULES]
@@ -92,6 +100,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how much of it repeats benchmark items word for word, and which items."""
     found = decontaminate.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -106,6 +115,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; a quarter is held out of training."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")

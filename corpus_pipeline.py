@@ -16,32 +16,37 @@ from pyspark.sql import functions as F
 from basketlake.llm import decontaminate, exact_dedup, language_id, packing, simhash
 from basketlake.llm.jobs import TOKENIZER
 from basketlake.llm.text import one_of_each, read_table, without
-from basketlake.session import new_work_folder
+from basketlake.session import job, new_work_folder
 
 
+@job
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents near to one of the languages that the labelled documents are in."""
     rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
     return language_id.identify(rows, language_id.train(docs)).where("not rejected").select("row.*")
 
 
+@job
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of equal texts."""
     return one_of_each(docs, exact_dedup.duplicate_groups(docs).select("doc_id", "kept"))
 
 
+@job
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of near copies by SimHash."""
     found = simhash.near_duplicates(docs)
     return one_of_each(docs, found.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+@job
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not repeat the benchmark."""
     found = decontaminate.contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without(docs, found.where("contaminated").select("doc_id"))
 
 
+@job
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their places in training sequences."""
     return packing.pack(packing.pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)))
