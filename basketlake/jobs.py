@@ -17,25 +17,26 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import reduce, wraps
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake import schemas
-from basketlake.lake import bronze, snapshots
-from basketlake.operators import affinity, audit, calendar, conform, contracts, marts, quality, recommend
+from basketlake.lake import bronze, snapshots, storage
+from basketlake.lake.buckets import LineTable
+from basketlake.operators import affinity, audit, calendar, conform, contracts, marts, quality, recommend, reconcile
+from basketlake.operators.dedupe import LANDED_AT, LINE_KEY, VERSION_TIME
 from basketlake.operators.dedupe import dedupe_latest as dedupe
-from basketlake.operators.dedupe import merge_into_current
 from basketlake.plans import cursor as cursors
 from basketlake.plans.gold import GoldSettings, build_gold, publish_gold, recommendations_from_pairs
 from basketlake.plans.load import LoadRun, LoadSettings
 from basketlake.plans.replay import land_increments
 from basketlake.plans.silver import SILVER_DATASETS, build_silver
-from basketlake.session import configure, new_work_folder, shared_folder
+from basketlake.session import job, new_work_folder
 from basketlake.sources import holidays as holiday_source
 from basketlake.sources.extract import extract_sales
-from basketlake.sources.tables import ParquetSources, read_table
+from basketlake.sources.tables import MASTER_DATASETS, ParquetSources, read_stored, read_table
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,8 @@ class JobParameters:
     ingestion_date: datetime = datetime(2026, 1, 2)
     ingested_at: datetime = datetime(2026, 1, 2, 2, 0, 0, tzinfo=timezone.utc)
     generated_at: datetime = datetime(2026, 1, 2, 3, 0, 0, tzinfo=timezone.utc)
+    known_at: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc)
+    source_kept_from: datetime = datetime(2025, 1, 1)
     country: str = "PE"
     pipeline: str = "sales_load"
     gold: GoldSettings = field(default_factory=GoldSettings)
@@ -58,48 +61,49 @@ class JobParameters:
 DEFAULTS = JobParameters()
 
 
-def job(function):
-    """Mark a job: it first applies the session settings the library relies on."""
-
-    @wraps(function)
-    def run(spark: SparkSession, root: str) -> DataFrame:
-        configure(spark)
-        return function(spark, root)
+# -- shared inputs ---------------------------------------------------------------
+def masters(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {dataset: read_table(spark, root, name) for dataset, name in MASTER_DATASETS.items()}
 
-    return run
 
+def current_lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The latest version of every invoice line, whole or with the line key and ``columns``.
 
-# -- shared inputs ---------------------------------------------------------------
-def current_lines(spark: SparkSession, root: str) -> DataFrame:
-    return dedupe(read_table(spark, root, "invoice_lines"))
+    Columns are dropped before the deduplication, since its order covers every column it is given:
+    that way the scan and the shuffle carry only what is asked for. Versions that tie on change
+    time, landing time and run are then told apart by those columns alone.
+    """
+    history = read_table(spark, root, "invoice_lines")
+    if not columns:
+        return dedupe(history)
+    lines = dedupe(history.select(*dict.fromkeys([*LINE_KEY, VERSION_TIME, LANDED_AT, "_pipeline_run_id", *columns])))
+    return lines.select(*dict.fromkeys([*LINE_KEY, *columns]))
 
 
-def classified_lines(spark: SparkSession, root: str) -> DataFrame:
-    return conform.classify_movements(conform.normalize_sales_types(current_lines(spark, root)))
+def classified_lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    lines = current_lines(spark, root, *(columns and (*columns, *conform.MEASURES)))
+    return conform.classify_movements(conform.normalize_sales_types(lines))
 
 
 GOLD_INPUT_COLUMNS = (
-    "nu_factura",
     "cd_solicitante",
     "cd_numero_material",
     "fc_movimiento",
     "ct_facturada_signo",
     "vr_venta_soles_sin_flete",
-    "movement_type",
 )
 
 
 def gold_input(spark: SparkSession, root: str) -> DataFrame:
-    """Sale lines narrowed to the columns the Gold marts read, checkpointed once.
+    """Sale lines narrowed to the columns the Gold marts read, written once.
 
-    Pairs, rules, candidates and profiles each read the sale lines; without
-    the checkpoint every branch would repeat the deduplication shuffle of the
-    whole history (column pruning makes the branches differ, so Spark cannot
-    reuse one exchange for all of them).
+    Pairs, rules, candidates and profiles each read the sale lines; otherwise
+    every branch would repeat the deduplication shuffle of the whole history
+    (column pruning makes the branches differ, so Spark cannot reuse one
+    exchange for all of them).
     """
-    shared_folder(spark)
-    lines = classified_lines(spark, root)
-    return lines.where(F.col("movement_type") == "sale").select(*GOLD_INPUT_COLUMNS).checkpoint(eager=True)
+    lines = classified_lines(spark, root, *GOLD_INPUT_COLUMNS).where(F.col("movement_type") == "sale")
+    return storage.written_once(lines.select("nu_factura", *GOLD_INPUT_COLUMNS, "movement_type"), "sale-lines")
 
 
 def holidays_for(spark: SparkSession, root: str, lines: DataFrame, p: JobParameters = DEFAULTS) -> DataFrame:
@@ -117,27 +121,22 @@ def _publish_and_read(frame: DataFrame, layer: str, dataset: str, run_id: str) -
     return snapshots.read_current(spark, lake, layer, dataset)
 
 
-def materialized_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Current lines written once to the shared checkpoint folder.
+def _silver(spark: SparkSession, root: str, p: JobParameters = DEFAULTS) -> dict[str, DataFrame]:
+    """The Silver datasets; the gate, the calendar and the fact all read lines written once."""
+    lines = storage.written_once(current_lines(spark, root), "current-lines")
+    return build_silver(spark, masters(spark, root), lines, holidays_for(spark, root, lines, p))
 
-    The quality gate, the holiday years, the calendar and the fact all read
-    them; checkpointing computes the deduplication once and cuts the lineage,
-    so a lost executor re-reads the checkpoint instead of the whole history.
-    """
-    shared_folder(spark)
-    return current_lines(spark, root).checkpoint(eager=True)
 
-
-def _silver(spark: SparkSession, root: str, p: JobParameters = DEFAULTS) -> dict[str, DataFrame]:
-    src = ParquetSources(spark, root)
-    lines = materialized_lines(spark, root)
-    return build_silver(spark, src.masters(), lines, holidays_for(spark, root, lines, p))
+def _gated_master(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    """A master table, once the source quality gate has passed."""
+    quality.require_quality(source_quality_report(spark, root))
+    return masters(spark, root)[dataset]
 
 
 # -- market basket ------------------------------------------------------------------
 @job
 def basket_items(spark: SparkSession, root: str) -> DataFrame:
-    return affinity.basket_items(classified_lines(spark, root))
+    return affinity.basket_items(classified_lines(spark, root, "cd_numero_material"))
 
 
 def _items(spark: SparkSession, root: str) -> DataFrame:
@@ -208,9 +207,8 @@ def customer_360(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    masters = ParquetSources(spark, root).masters()
     lines = conform.sale_lines_with_category(
-        current_lines(spark, root), conform.dim_product(masters["productos"], masters["jerarquia"])
+        current_lines(spark, root, *GOLD_INPUT_COLUMNS, *conform.MEASURES), dim_product(spark, root)
     )
     return _publish_and_read(marts.sales_summary(lines), "gold", "sales_summary", DEFAULTS.run_id)
 
@@ -228,7 +226,7 @@ def normalize_sales_types(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def classify_movements(spark: SparkSession, root: str) -> DataFrame:
-    return classified_lines(spark, root).select(
+    return classified_lines(spark, root, *conform.MEASURES).select(
         "nu_factura", "nu_item_factura", "ct_facturada_signo",
         "vr_neto_factura_posicion_signo", "vr_venta_soles_sin_flete", "movement_type",
     )
@@ -236,18 +234,18 @@ def classify_movements(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def dim_client(spark: SparkSession, root: str) -> DataFrame:
-    return _silver(spark, root)["dim_client"]
+    return _gated_master(spark, root, "clientes")
 
 
 @job
 def dim_recipient(spark: SparkSession, root: str) -> DataFrame:
-    return _silver(spark, root)["dim_recipient"]
+    return _gated_master(spark, root, "destinatarios")
 
 
 @job
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    masters = ParquetSources(spark, root).masters()
-    return conform.dim_product(masters["productos"], masters["jerarquia"])
+    tables = masters(spark, root)
+    return conform.dim_product(tables["productos"], tables["jerarquia"])
 
 
 @job
@@ -255,9 +253,14 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return _publish_and_read(_silver(spark, root)["fact_sales"], "silver", "fact_sales", DEFAULTS.run_id)
 
 
+def dated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Key and business date of the current lines, written once for the calendar's several passes."""
+    return storage.written_once(current_lines(spark, root, "fc_movimiento"), "dated-lines")
+
+
 @job
 def calendar_enrich(spark: SparkSession, root: str) -> DataFrame:
-    lines = conform.normalize_sales_types(current_lines(spark, root))
+    lines = dated_lines(spark, root).withColumn("fc_movimiento", F.col("fc_movimiento").cast("timestamp_ntz"))
     flagged = conform.calendar_flags(lines, holidays_for(spark, root, lines))
     return flagged.select(
         "nu_factura", "nu_item_factura", "fc_movimiento", "is_weekend", "is_holiday", "holiday_name"
@@ -266,18 +269,22 @@ def calendar_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
-    lines = current_lines(spark, root)
+    lines = dated_lines(spark, root)
     return calendar.dim_calendar(lines, holidays_for(spark, root, lines))
 
 
 @job
 def holiday_names_by_date(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.holiday_names_by_date(holiday_normalize(spark, root))
+    return calendar.holiday_names_by_date(holidays_for(spark, root, sales_dates(spark, root)))
+
+
+def sales_dates(spark: SparkSession, root: str) -> DataFrame:
+    return current_lines(spark, root, "fc_movimiento")
 
 
 @job
 def sales_years(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.sales_years(current_lines(spark, root))
+    return calendar.sales_years(sales_dates(spark, root))
 
 
 def _manifest(spark: SparkSession, rows) -> DataFrame:
@@ -312,7 +319,15 @@ def gold_layer(spark: SparkSession, root: str) -> DataFrame:
 
 # -- quality and contracts -----------------------------------------------------------------
 def _quality_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {**ParquetSources(spark, root).masters(), "ventas": current_lines(spark, root)}
+    """The sources as stored, so that lost columns show; lines are the current ones if they have a key."""
+    history = read_stored(spark, root, "invoice_lines")
+    required = [c for c in quality.REQUIRED_COLUMNS["ventas"] if c in history.columns]
+    lineage = [c for c in (LANDED_AT, "_pipeline_run_id") if c in history.columns]
+    lines = history.select(*required, *lineage)
+    return {
+        **ParquetSources(spark, root).masters(),
+        "ventas": dedupe(lines) if set(LINE_KEY) <= set(history.columns) else lines,
+    }
 
 
 @job
@@ -335,8 +350,8 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def check_hierarchy_consistency(spark: SparkSession, root: str) -> DataFrame:
-    masters = ParquetSources(spark, root).masters()
-    return quality.check_hierarchy_consistency(masters["productos"], masters["jerarquia"])
+    tables = masters(spark, root)
+    return quality.check_hierarchy_consistency(tables["productos"], tables["jerarquia"])
 
 
 @job
@@ -346,7 +361,7 @@ def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def contract_validate(spark: SparkSession, root: str) -> DataFrame:
-    return contracts.contract_validate(read_table(spark, root, "invoice_lines"), "bronze", "ventas")
+    return contracts.contract_validate(read_stored(spark, root, "invoice_lines"), "bronze", "ventas")
 
 
 @job
@@ -368,7 +383,7 @@ def run_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # -- cursor -----------------------------------------------------------------------------
 def _increment(spark: SparkSession, root: str, cursor: datetime | None) -> DataFrame:
-    return extract_sales(ParquetSources(spark, root).sales_source(), cursor)
+    return extract_sales(read_table(spark, root, "invoice_lines"), cursor)
 
 
 @job
@@ -397,14 +412,13 @@ def cursor_advance(spark: SparkSession, root: str) -> DataFrame:
 # -- sources --------------------------------------------------------------------------
 @job
 def source_full_extract(spark: SparkSession, root: str) -> DataFrame:
-    masters = ParquetSources(spark, root).masters()
     parts = [
         frame.agg(
             F.lit(name).alias("dataset"),
             F.count(F.lit(1)).alias("rows"),
             F.lit(len(frame.columns)).cast("bigint").alias("columns_read"),
         )
-        for name, frame in masters.items()
+        for name, frame in masters(spark, root).items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -417,7 +431,7 @@ def source_incremental_extract(spark: SparkSession, root: str) -> DataFrame:
 @job
 def holiday_fetch(spark: SparkSession, root: str) -> DataFrame:
     return holiday_source.choose_replies(
-        calendar.sales_years(current_lines(spark, root)),
+        calendar.sales_years(sales_dates(spark, root)),
         read_table(spark, root, "holiday_responses"),
         DEFAULTS.country,
     ).select("year", "country_code", "fetched_at", "body")
@@ -425,13 +439,24 @@ def holiday_fetch(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def holiday_normalize(spark: SparkSession, root: str) -> DataFrame:
-    return holidays_for(spark, root, current_lines(spark, root))
+    """Land the holidays of all sales years as one Bronze run and read them back."""
+    landed = bronze.add_ingestion_metadata(
+        holidays_for(spark, root, sales_dates(spark, root)),
+        run_id=DEFAULTS.run_id,
+        source_system="postgresql",
+        source_table="holidays_api",
+        extract_type="full",
+        watermark_value=None,
+        ingested_at=DEFAULTS.ingested_at,
+    )
+    location, _ = bronze.write_run(landed, new_work_folder(spark, "lake"), "feriados", DEFAULTS.run_id)
+    return bronze.read_run(spark, location, "feriados").drop(*schemas.LINEAGE_COLUMNS)
 
 
 @job
 def holiday_years_to_fetch(spark: SparkSession, root: str) -> DataFrame:
     return holiday_source.years_to_fetch(
-        calendar.sales_years(current_lines(spark, root)),
+        calendar.sales_years(sales_dates(spark, root)),
         read_table(spark, root, "holiday_responses"),
         DEFAULTS.country,
     )
@@ -496,6 +521,48 @@ def layer_publish(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# -- comparisons over time ------------------------------------------------------------------
+@job
+def late_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """Source lines that incremental runs skip until a full refresh."""
+    return reconcile.late_lines(
+        read_table(spark, root, "sales_source"),
+        read_table(spark, root, "invoice_lines"),
+        read_table(spark, root, "load_cursor"),
+        DEFAULTS.pipeline,
+    )
+
+
+@job
+def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Lines missing from the lake, deleted at the source or different in the two."""
+    source = read_table(spark, root, "sales_source")
+    return reconcile.reconcile(current_lines(spark, root), source, DEFAULTS.source_kept_from)
+
+
+@job
+def sales_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's sales as known at a past date and as known now."""
+    return reconcile.restatement(read_table(spark, root, "invoice_lines"), DEFAULTS.known_at)
+
+
+@job
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How often recommendations made at a past date came true, for each rank."""
+
+    def made(lines: DataFrame) -> DataFrame:
+        pairs = affinity.product_pairs(affinity.basket_items(lines))
+        return recommendations_from_pairs(lines, pairs, DEFAULTS.gold, DEFAULTS.generated_at)
+
+    return recommend.backtest(gold_input(spark, root), DEFAULTS.cursor, made)
+
+
+@job
+def bundle_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which third product completes two that are in the basket."""
+    return affinity.bundle_rules(_items(spark, root), DEFAULTS.gold.thresholds)
+
+
 # -- load runs ------------------------------------------------------------------------------
 def load_run(spark: SparkSession, root: str, lake: str | None = None) -> LoadRun:
     return LoadRun(
@@ -524,7 +591,7 @@ def load_rebuild(spark: SparkSession, root: str) -> DataFrame:
     first = load_run(spark, root, lake)
     first.land_sales(full_refresh=True)
     first.control.advance(
-        ParquetSources(spark, root).sales_source().agg(F.max("ts_movimiento")).first()[0]
+        read_table(spark, root, "invoice_lines").agg(F.max("ts_movimiento")).first()[0]
     )
     return load_run(spark, root, lake).run("rebuild")
 
@@ -551,7 +618,7 @@ def replay_increments(spark: SparkSession, root: str) -> DataFrame:
         .select("last_processed_at")
         .distinct()
     )
-    source = ParquetSources(spark, root).sales_source().where(F.col("ts_movimiento").isNotNull())
+    source = read_table(spark, root, "invoice_lines").select(*schemas.VENTAS_COLUMNS)
     lake = new_work_folder(spark, "lake")
     land_increments(source, cursor_values, lake)
     landed = bronze.history(spark, lake, "ventas")
@@ -563,9 +630,7 @@ def merge_increment_into_current(spark: SparkSession, root: str) -> DataFrame:
     """Merge the lines landed from 2025-07-01 into the table current before then."""
     history = read_table(spark, root, "invoice_lines")
     split = F.lit(datetime(2025, 7, 1, tzinfo=timezone.utc)).cast("timestamp")
-    lake = new_work_folder(spark, "lake")
-    snapshots.publish(dedupe(history.where(F.col("_ingested_at") < split)), lake, "silver", "current_lines", "stored")
-    stored = spark.read.schema(history.schema).parquet(snapshots.current_version(spark, lake, "silver", "current_lines")["location"])
-    merged = merge_into_current(stored, history.where(F.col("_ingested_at") >= split))
-    snapshots.publish(merged, lake, "silver", "current_lines", "merged")
-    return spark.read.schema(history.schema).parquet(snapshots.current_version(spark, lake, "silver", "current_lines")["location"])
+    table = LineTable(spark, f"{new_work_folder(spark, 'lake')}/silver/current_lines", history.schema)
+    table.upsert(history.where(F.col("_ingested_at") < split), "stored")
+    table.upsert(history.where(F.col("_ingested_at") >= split), "merged")
+    return table.read()

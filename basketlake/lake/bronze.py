@@ -2,23 +2,35 @@
 
 Every load run writes each dataset as a new folder, either
 ``bronze/<dataset>/ingestion_date=<date>/run_id=<run>`` or
-``bronze/<dataset>/run_id=<run>`` (runs without a date). A run folder is
-never rewritten: writing a run id that exists fails. The history of a
+``bronze/<dataset>/run_id=<run>`` (runs without a date). The history of a
 dataset is every run read as one table with the contract schema; the folder
 names add no columns.
+
+A run is written straight to its place, in a subfolder of its own for each
+attempt, and never moved, so object stores serve as well as file systems. The
+dataset's run log names an attempt before it is written and commits it
+afterwards; readers leave out attempts that were never committed. Writing a
+run id that is committed fails. Run folders that the log does not know, such
+as those written by other tools, count as committed.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import uuid
+from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake import schemas
 from basketlake.lake import storage
 
 
+RUN_LOG_DDL = (
+    "run_id string, location string, committed boolean, rows bigint, latest timestamp_ntz, logged_at timestamp"
+)
+
+
 class RunExistsError(FileExistsError):
     """The Bronze run folder is already there; runs are immutable."""
 
@@ -57,60 +69,76 @@ def add_ingestion_metadata(
     )
 
 
+def run_log(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
+    """Every attempt (committed false) and commit (committed true) of the dataset's runs."""
+    location = f"{bronze_root(lake, dataset)}/_runs"
+    if not storage.exists(spark, location):
+        return spark.createDataFrame([], RUN_LOG_DDL)
+    return spark.read.schema(RUN_LOG_DDL).parquet(location)
+
+
+def _log(spark: SparkSession, lake: str, dataset: str, run_id: str, location: str, observed: dict | None) -> None:
+    done = observed or {}
+    row = (run_id, location, observed is not None, done.get("rows"), done.get("latest"), datetime.now(timezone.utc))
+    spark.createDataFrame([row], RUN_LOG_DDL).coalesce(1).write.mode("append").parquet(
+        f"{bronze_root(lake, dataset)}/_runs"
+    )
+
+
+def committed_run(spark: SparkSession, lake: str, dataset: str, run_id: str) -> Row | None:
+    """The commit of a run (location, rows, latest change time), or None."""
+    return run_log(spark, lake, dataset).where((F.col("run_id") == run_id) & F.col("committed")).first()
+
+
 def write_run(
     frame: DataFrame,
     lake: str,
     dataset: str,
     run_id: str,
     ingestion_date: date | None = None,
-    metrics: dict[str, Column] | None = None,
 ) -> tuple[str, dict]:
-    """Write one Bronze run as Snappy Parquet; fails if the run exists.
+    """Write one Bronze run as Snappy Parquet; fails if the run is committed.
 
-    Returns the run's location and the observed metrics (``rows`` always,
-    plus any extra aggregate columns), gathered in the same pass as the write.
+    Returns where the run is and what the write observed: ``rows``, and
+    ``latest``, the latest change time where the dataset has one.
     """
     spark = frame.sparkSession
-    location = run_location(lake, dataset, run_id, ingestion_date)
-    if storage.exists(spark, location):
-        raise RunExistsError(f"Bronze run already exists: {location}")
-    observed = _write_observed(frame, location, metrics, mode="errorifexists")
+    folder = run_location(lake, dataset, run_id, ingestion_date)
+    logged = run_log(spark, lake, dataset).where(F.col("run_id") == run_id)
+    if committed_run(spark, lake, dataset, run_id) or (storage.exists(spark, folder) and logged.isEmpty()):
+        raise RunExistsError(f"Bronze run already exists: {folder}")
+    location = f"{folder}/attempt={uuid.uuid4().hex[:8]}"
+    _log(spark, lake, dataset, run_id, location, None)
+    observed = write_observed(frame, location)
+    _log(spark, lake, dataset, run_id, location, observed)
     return location, observed
 
 
-def _write_observed(frame: DataFrame, location: str, metrics, mode: str) -> dict:
+def write_observed(frame: DataFrame, location: str) -> dict:
+    """Write ``frame`` to a new folder; its row count and latest change time come from the same pass."""
     observation = Observation()
-    exprs = {"rows": F.count(F.lit(1))}
-    exprs.update(metrics or {})
-    observed = frame.observe(observation, *[e.alias(k) for k, e in exprs.items()])
-    observed.write.mode(mode).option("compression", "snappy").parquet(location)
+    latest = F.max("ts_movimiento") if "ts_movimiento" in frame.columns else F.lit(None).cast("timestamp_ntz")
+    observed = frame.observe(observation, F.count(F.lit(1)).alias("rows"), latest.alias("latest"))
+    observed.write.mode("errorifexists").option("compression", "snappy").parquet(location)
     return dict(observation.get)
 
 
 def stage_and_land(
-    frame: DataFrame,
-    lake: str,
-    dataset: str,
-    run_id: str,
-    ingestion_date: date | None,
-    staging: str,
-    metrics: dict[str, Column] | None = None,
+    frame: DataFrame, lake: str, dataset: str, run_id: str, ingestion_date: date | None, staging: str
 ) -> tuple[str | None, dict]:
-    """Read ``frame`` once into a staging folder, then land it as a Bronze run.
+    """Read ``frame`` once into the new folder ``staging``, then write it as a Bronze run.
 
-    The observed metrics (row count and any extras, such as the latest change
-    time) come from that single pass. An empty frame lands nothing: the
-    staging folder, made by this call, is removed and the location is None.
+    The row count and the latest change time come from that single pass over
+    the source. An empty frame writes nothing to the lake's layers, and the
+    location is None. The staging folder, made by this call, is removed.
     """
     spark = frame.sparkSession
-    location = run_location(lake, dataset, run_id, ingestion_date)
-    if storage.exists(spark, location):
-        raise RunExistsError(f"Bronze run already exists: {location}")
-    observed = _write_observed(frame, staging, metrics, mode="overwrite")
-    if not observed["rows"]:
-        storage.remove_own(spark, staging)
-        return None, observed
-    storage.rename(spark, staging, location)
+    observed = write_observed(frame, staging)
+    location = None
+    if observed["rows"]:
+        staged = spark.read.schema(frame.schema).parquet(staging)
+        location, _ = write_run(staged, lake, dataset, run_id, ingestion_date)
+    storage.remove_own(spark, staging)
     return location, observed
 
 
@@ -122,26 +150,17 @@ def history(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
     """Every landed run of a dataset, across both folder layouts, with the contract schema.
 
     The scan is recursive and ignores folder names, so runs with and without
-    an ingestion date mix freely; with no runs the result is empty.
+    an ingestion date mix freely; with no runs the result is empty. Attempts that
+    were not committed are left out.
     """
     schema = schemas.layout("bronze", dataset)
     root = bronze_root(lake, dataset)
     if not storage.exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
-
-
-def run_ids(spark: SparkSession, lake: str, dataset: str) -> list[str]:
-    """Run ids present in a dataset's folder (both layouts)."""
-    root = bronze_root(lake, dataset)
-    ids = []
-    for name in storage.child_names(spark, root):
-        if name.startswith("run_id="):
-            ids.append(name.split("=", 1)[1])
-        elif name.startswith("ingestion_date="):
-            ids += [
-                child.split("=", 1)[1]
-                for child in storage.child_names(spark, f"{root}/{name}")
-                if child.startswith("run_id=")
-            ]
-    return sorted(ids)
+    runs = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+    log = run_log(spark, lake, dataset)
+    commits = log.where("committed").select("location")
+    # Attempts that failed; there is one row for each, and they are skipped by the name of their folder.
+    for row in log.join(commits, "location", "left_anti").select("location").collect():
+        runs = runs.where(~F.col("_metadata.file_path").contains(row.location.rsplit("/", 1)[1]))
+    return runs

@@ -59,16 +59,20 @@ def publish(frame: DataFrame, lake: str, layer: str, dataset: str, run_id: str)
     return staged
 
 
-def current_version(spark: SparkSession, lake: str, layer: str, dataset: str) -> dict:
+def current_version(
+    spark: SparkSession, lake: str, layer: str, dataset: str, before_run: str | None = None
+) -> dict:
+    """The last committed version; ``before_run`` leaves out the versions of that run.
+
+    A replayed micro-batch uses it to start from the state before its first try.
+    """
     log = _commit_log(lake, layer, dataset)
     if not storage.exists(spark, log):
         raise SnapshotNotFoundError(f"{layer}.{dataset} has never been published under {lake}")
-    latest = (
-        spark.read.schema(COMMIT_LOG_DDL)
-        .parquet(log)
-        .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-        .first()
-    )
+    versions = spark.read.schema(COMMIT_LOG_DDL).parquet(log)
+    if before_run is not None:
+        versions = versions.where(~F.col("version").startswith(f"{before_run}-"))
+    latest = versions.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
     if latest is None:
         raise SnapshotNotFoundError(f"{layer}.{dataset} has no committed version")
     return latest.asDict()

@@ -7,7 +7,9 @@ The library deletes only folders it created itself in the same run.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from basketlake.session import new_work_folder
 
 
 def _path(spark: SparkSession, location: str):
@@ -22,20 +24,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
-def is_committed(spark: SparkSession, location: str) -> bool:
-    """A Spark write finished at ``location`` (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, location.rstrip("/") + "/_SUCCESS")
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder the job wrote into its final place (parents are created)."""
-    fs, src = _path(spark, source)
-    _, dst = _path(spark, target)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def remove_own(spark: SparkSession, location: str) -> None:
     """Remove a folder this run created (staging output); never used on inputs."""
     fs, path = _path(spark, location)
@@ -49,3 +37,14 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     if not fs.exists(path):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(path))
+
+
+def written_once(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a new folder of the shared work area, and read it from there.
+
+    Later plans prune columns and skip row groups as with any Parquet table, and a lost executor
+    reads it again instead of computing it.
+    """
+    location = new_work_folder(frame.sparkSession, purpose)
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)

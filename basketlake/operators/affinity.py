@@ -57,19 +57,39 @@ def product_invoice_counts(items: DataFrame) -> DataFrame:
     )
 
 
+# Products of one invoice that a task pairs with the rest of it.
+BASKET_BLOCK = 500
+
+
+def basket_blocks(items: DataFrame) -> DataFrame:
+    """Basket items with the number of blocks of their invoice and the block they belong to."""
+    size = F.count("*").over(Window.partitionBy(INVOICE))
+    known = items.where(F.col(PRODUCT).isNotNull())
+    sized = known.select(INVOICE, PRODUCT, F.ceil(size / BASKET_BLOCK).cast("int").alias("_blocks"))
+    return sized.withColumn("_block", F.pmod(F.xxhash64(PRODUCT), F.col("_blocks")).cast("int"))
+
+
 def co_occurrences(items: DataFrame) -> DataFrame:
     """(product_a, product_b, invoices_together) for every pair sharing an invoice.
 
     A self equi-join of the distinct basket items on the invoice, keeping
     a < b so each unordered pair is produced once per invoice; the count per
-    pair is a two-stage aggregate. Large invoices are split across tasks by
-    adaptive skew-join handling.
+    pair is a two-stage aggregate. The pairs of an invoice grow with the square
+    of its size, which splitting by bytes cannot see. A large invoice's products
+    are therefore dealt to blocks, and each block meets the whole invoice in a
+    task of its own.
     """
     known = items.where(F.col(PRODUCT).isNotNull())
-    left = known.select(F.col(INVOICE), F.col(PRODUCT).alias("product_a"))
-    right = known.select(F.col(INVOICE), F.col(PRODUCT).alias("product_b"))
+    size = F.count("*").over(Window.partitionBy(INVOICE))
+    sized = known.select(INVOICE, PRODUCT, F.ceil(size / BASKET_BLOCK).cast("int").alias("_blocks"))
+    left = sized.select(
+        INVOICE, F.col(PRODUCT).alias("product_a"), F.pmod(F.xxhash64(PRODUCT), F.col("_blocks")).cast("int").alias("_block")
+    )
+    right = sized.select(
+        INVOICE, F.col(PRODUCT).alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")
+    )
     return (
-        left.join(right, INVOICE)
+        left.join(right, [INVOICE, "_block"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("invoices_together"))
@@ -164,3 +184,55 @@ def top_pairs_by_lift(pairs: DataFrame, n: int = 15, min_invoices: int = 2) -> D
         "invoices_together",
         "lift",
     )
+
+
+def bundle_rules(items: DataFrame, thresholds: RuleThresholds = RuleThresholds()) -> DataFrame:
+    """Rules that complete a pair of products bought together with a third one.
+
+    Three products can only reach the minimums if each two of them do, so baskets are first cut down
+    to the pairs that do, and only these are joined to a third product. The minimums are tested on
+    whole numbers, so a value equal to its minimum passes.
+    """
+    n = total_invoices(items).cast("decimal(18,0)")
+    exact = lambda value: F.lit(str(value)).cast("decimal(18,9)")
+    enough = lambda count: (F.col(count) >= thresholds.min_pair_invoices) & (
+        F.col(count).cast("decimal(18,0)") >= exact(thresholds.min_support) * n
+    )
+    pairs = co_occurrences(items).where(enough("invoices_together"))
+    dealt = basket_blocks(items)
+    left = dealt.select(INVOICE, F.col(PRODUCT).alias("product_a"), "_block")
+    right = dealt.select(INVOICE, F.col(PRODUCT).alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"))
+    frequent = (
+        left.join(right, [INVOICE, "_block"])
+        .where("product_a < product_b")
+        .join(pairs.select("product_a", "product_b"), ["product_a", "product_b"])
+    ).select(INVOICE, "product_a", "product_b")
+    # a < b and b < c: the two pairs that share b on one invoice, then a and c must be frequent too.
+    triples = (
+        frequent.join(frequent.select(INVOICE, F.col("product_a").alias("product_b"), F.col("product_b").alias("product_c")), [INVOICE, "product_b"])
+        .groupBy("product_a", "product_b", "product_c")
+        .agg(F.count("*").alias("invoices_together"))
+        .where(enough("invoices_together"))
+    )
+    rule = lambda a, b, c: F.struct(F.col(a).alias("bought_a"), F.col(b).alias("bought_b"), F.col(c).alias("recommended_product_id"))
+    a, b, c = "product_a", "product_b", "product_c"
+    rules = triples.select("invoices_together", F.explode(F.array(rule(a, b, c), rule(a, c, b), rule(b, c, a))).alias("r")).select(
+        "r.*", "invoices_together"
+    )
+    bought = pairs.select(F.col("product_a").alias("bought_a"), F.col("product_b").alias("bought_b"), F.col("invoices_together").alias("_pair"))
+    alone = items.where(F.col(PRODUCT).isNotNull()).groupBy(F.col(PRODUCT).alias("recommended_product_id")).agg(F.count("*").alias("_alone"))
+    together = F.col("invoices_together")
+    whole = lambda name: F.col(name).cast("decimal(18,0)")
+    return (
+        rules.join(bought, ["bought_a", "bought_b"])
+        .join(alone, "recommended_product_id")
+        .where(whole("invoices_together") >= exact(thresholds.min_confidence) * whole("_pair"))
+        .withColumn("_n", n)
+        .where(whole("invoices_together") * F.col("_n") >= exact(thresholds.min_lift) * whole("_pair") * whole("_alone"))
+        .select(
+            "bought_a", "bought_b", "recommended_product_id", "invoices_together",
+            (together / F.col("_n").cast("double")).alias("support"),
+            (together / F.col("_pair")).alias("confidence"),
+            ((together / F.col("_pair")) / (F.col("_alone") / F.col("_n").cast("double"))).alias("lift"),
+        )
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketlake import schemas
 from basketlake.functions.columns import MEASURES, midnight, movement_type, nan_to_null
 from basketlake.operators.calendar import holiday_names_by_date
-from basketlake.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, left_lookup
+from basketlake.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small, left_lookup
 from basketlake.operators.quality import require_unique
 
 CLIENT_ATTRIBUTES = ("nm_nombre_1", "nm_cliente_2", "ds_ciudad", "cd_region", "cd_pais")
@@ -114,7 +114,7 @@ def fact_sales(
     recipients: DataFrame,
     products: DataFrame,
     holidays: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     dimension_rows: dict[str, int] | None = None,
 ) -> DataFrame:
     """The sales fact: typed and classified lines with dimension attributes.
@@ -130,7 +130,7 @@ def fact_sales(
         typed,
         _prefixed(clients, "cd_numero_cliente", "cd_solicitante", "client_", CLIENT_ATTRIBUTES),
         "cd_solicitante",
-        max_broadcast_rows,
+        max_broadcast_bytes,
         counts.get("clients"),
     )
     with_recipient = left_lookup(
@@ -143,7 +143,7 @@ def fact_sales(
             RECIPIENT_ATTRIBUTES,
         ),
         "cd_destinatario_mercancia",
-        max_broadcast_rows,
+        max_broadcast_bytes,
         counts.get("recipients"),
     )
     with_product = left_lookup(
@@ -152,7 +152,7 @@ def fact_sales(
             products, "cd_numero_material", "cd_numero_material", "product_", PRODUCT_ATTRIBUTES
         ),
         "cd_numero_material",
-        max_broadcast_rows,
+        max_broadcast_bytes,
         counts.get("products"),
     )
     flagged = calendar_flags(with_product, holidays)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,24 +31,30 @@ class DataContractError(DataQualityError):
     """A frame does not match the contract of its layer and dataset."""
 
 
+#: Spark types of each logical type; the first logical type that holds a Spark type names it.
+LOGICAL_TYPES: dict[str, tuple[type, ...]] = {
+    "string": (T.StringType, T.CharType, T.VarcharType),
+    "integer": (T.IntegralType,),
+    "number": (T.NumericType,),
+    "boolean": (T.BooleanType,),
+    "timestamp": (T.TimestampType, T.TimestampNTZType),
+    "date": (T.DateType, T.TimestampType, T.TimestampNTZType),
+    "array": (T.ArrayType,),
+}
+
+
 def logical_type(data_type: T.DataType) -> str:
-    if isinstance(data_type, T.StringType):
-        return "string"
-    if isinstance(data_type, T.IntegralType):
-        return "integer"
-    if isinstance(data_type, T.NumericType):
-        return "number"
-    if isinstance(data_type, T.BooleanType):
-        return "boolean"
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return "timestamp"
-    if isinstance(data_type, T.DateType):
-        return "date"
-    if isinstance(data_type, T.ArrayType):
-        return "array"
+    for name, spark_types in LOGICAL_TYPES.items():
+        if isinstance(data_type, spark_types):
+            return name
     raise ValueError(f"no logical type for {data_type.simpleString()}")
 
 
+def accepts(expected: str, data_type: T.DataType) -> bool:
+    """Whether a Spark type satisfies a logical type."""
+    return isinstance(data_type, LOGICAL_TYPES[expected])
+
+
 def load_contract(layer: str, dataset: str) -> dict[str, str]:
     """Column -> logical type for one dataset; unknown layers or datasets raise."""
     if layer not in schemas.LAYOUTS:
@@ -61,25 +67,6 @@ def load_contract(layer: str, dataset: str) -> dict[str, str]:
     }
 
 
-def accepts(expected: str, data_type: T.DataType) -> bool:
-    """Whether a Spark type satisfies a logical type."""
-    if expected == "string":
-        return isinstance(data_type, (T.StringType, T.CharType, T.VarcharType))
-    if expected == "integer":
-        return isinstance(data_type, T.IntegralType)
-    if expected == "number":
-        return isinstance(data_type, T.NumericType)
-    if expected == "boolean":
-        return isinstance(data_type, T.BooleanType)
-    if expected == "timestamp":
-        return isinstance(data_type, (T.TimestampType, T.TimestampNTZType))
-    if expected == "date":
-        return isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType))
-    if expected == "array":
-        return isinstance(data_type, T.ArrayType)
-    return False
-
-
 def contract_validate(frame: DataFrame, layer: str, dataset: str) -> DataFrame:
     """Problems of ``frame`` against its contract: (column, problem, expected, actual).
 
@@ -195,8 +182,3 @@ def contract_audit(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame
     return reduce(DataFrame.unionByName, [p.select(*AUDIT_COLUMNS) for p in parts]).select(
         "check", "dataset", "rule", F.col("violations").cast("bigint")
     )
-
-
-
-def empty_problems(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], PROBLEM_SCHEMA)

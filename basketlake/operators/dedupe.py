@@ -55,27 +55,3 @@ def dedupe_latest(history: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFram
         .where(F.col("_version_rank") == 1)
         .drop("_version_rank")
     )
-
-
-def merge_into_current(
-    current: DataFrame,
-    increment: DataFrame,
-    key: Sequence[str] = LINE_KEY,
-) -> DataFrame:
-    """Upsert landed versions into a table holding one current row per key.
-
-    Only the stored rows whose key occurs in the increment take part in the
-    version comparison; the others pass through without being shuffled by
-    the comparison (the anti join against the increment's keys is the only
-    exchange they see, and AQE broadcasts the keys when the increment is
-    small). Merging the same increment twice gives the same table.
-    """
-    increment = increment.select(*current.columns)
-    touched_keys = increment.select(*[F.col(k).alias(f"_touched_{k}") for k in key]).distinct()
-    matches = None
-    for k in key:
-        condition = F.col(k).eqNullSafe(F.col(f"_touched_{k}"))
-        matches = condition if matches is None else matches & condition
-    untouched = current.join(touched_keys, on=matches, how="left_anti")
-    contested = current.join(touched_keys, on=matches, how="left_semi").unionByName(increment)
-    return untouched.unionByName(dedupe_latest(contested, key))

@@ -1,9 +1,8 @@
 """Joins against lookup tables whose size is checked before broadcasting.
 
-A lookup side is broadcast only when a cheap count (a Parquet footer read for
-a master table, or a few rows for a derived lookup) proves it small; beyond
-the bound the join stays a shuffle join and adaptive execution decides at run
-time from the measured size.
+A lookup side is broadcast only when its row count times the width of its
+columns proves it small; beyond the bound the join stays a shuffle join and
+adaptive execution decides at run time from the measured size.
 """
 
 from __future__ import annotations
@@ -12,33 +11,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows above which a lookup side is never broadcast by this helper.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Estimated bytes above which a lookup side is never broadcast by this helper.
+DEFAULT_BROADCAST_BYTES = 64 << 20
+# Bytes taken for a value of a type without a fixed width.
+VARIABLE_WIDTH = 64
+
+
+def row_bytes(frame: DataFrame) -> int:
+    """Estimated bytes of one row: 8 for each fixed-width value, more for text and arrays."""
+    variable = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+    return sum(VARIABLE_WIDTH if isinstance(f.dataType, variable) else 8 for f in frame.schema.fields)
 
 
 def broadcast_if_small(
     lookup: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
     rows_upper_bound: int | None = None,
 ) -> DataFrame:
-    """Mark ``lookup`` for broadcast when it holds at most ``max_rows`` rows.
+    """Mark ``lookup`` for broadcast when it is estimated at ``max_bytes`` or less.
 
     ``rows_upper_bound`` lets a caller pass a bound it already knows (for
     example the row count of the table a unique-key join came from), which
     saves the count.
     """
-    bound = rows_upper_bound if rows_upper_bound is not None else lookup.count()
-    return F.broadcast(lookup) if bound <= max_rows else lookup
+    rows = rows_upper_bound if rows_upper_bound is not None else lookup.count()
+    return F.broadcast(lookup) if rows * row_bytes(lookup) <= max_bytes else lookup
 
 
 def left_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str] | Column,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
     rows_upper_bound: int | None = None,
 ) -> DataFrame:
     """Left join of a fact to a lookup keyed uniquely on ``on``."""
-    side = broadcast_if_small(lookup, max_rows, rows_upper_bound)
+    side = broadcast_if_small(lookup, max_bytes, rows_upper_bound)
     return facts.join(side, on=on, how="left")

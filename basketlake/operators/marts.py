@@ -54,24 +54,22 @@ def customer_profiles(fact: DataFrame) -> DataFrame:
     )
 
 
-def customer_360(fact: DataFrame, recs: DataFrame) -> DataFrame:
-    """Profiles plus the number of recommendations each customer has (0 if none).
-
-    Both sides are grouped by customer, so the join reuses that partitioning.
-    """
+def with_recommendation_counts(profiles: DataFrame, recs: DataFrame) -> DataFrame:
+    """Profiles plus the number of recommendations each customer has (0 if none)."""
     counts = recs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_recs"))
-    return (
-        customer_profiles(fact)
-        .join(counts, "customer_id", "left")
-        .select(
-            "customer_id",
-            "first_purchase_date",
-            "last_purchase_date",
-            F.col("invoice_count").cast("bigint"),
-            F.col("products_purchased").cast("bigint"),
-            "total_quantity",
-            "total_revenue",
-            "average_invoice_value",
-            F.coalesce(F.col("_recs"), F.lit(0)).cast("bigint").alias("recommended_products_count"),
-        )
+    return profiles.join(counts, "customer_id", "left").select(
+        "customer_id",
+        "first_purchase_date",
+        "last_purchase_date",
+        F.col("invoice_count").cast("bigint"),
+        F.col("products_purchased").cast("bigint"),
+        "total_quantity",
+        "total_revenue",
+        "average_invoice_value",
+        F.coalesce(F.col("_recs"), F.lit(0)).cast("bigint").alias("recommended_products_count"),
     )
+
+
+def customer_360(fact: DataFrame, recs: DataFrame) -> DataFrame:
+    """One profile per customer; both sides are grouped by customer, so the join reuses that partitioning."""
+    return with_recommendation_counts(customer_profiles(fact), recs)

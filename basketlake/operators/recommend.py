@@ -42,6 +42,10 @@ def recommendation_candidates(owned: DataFrame, rules: DataFrame) -> DataFrame:
     triggered = owned.join(
         rules, owned["product_id"] == rules["supporting_product_id"], "inner"
     ).drop("product_id")
+    return without_owned(triggered, owned)
+
+
+def without_owned(triggered: DataFrame, owned: DataFrame) -> DataFrame:
     owned_again = owned.select(
         F.col("customer_id").alias("_owner"), F.col("product_id").alias("_owned_product")
     )
@@ -61,6 +65,30 @@ def recommendation_candidates(owned: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def top_recommendations(
+    owned: DataFrame, rules: DataFrame, generated_at: datetime, top_k: int = 10, score_decimals: int | None = 9
+) -> DataFrame:
+    """Recommendations straight from purchases and rules, without all candidates.
+
+    A product can only be recommended through a rule that stands at most at place ``top_k`` plus the
+    number of products the customer owns among the rules of its supporting product: of the rules
+    before it at most that many are lost to owned products, and the rest give ``top_k`` products that
+    rank higher. Rules beyond the largest such place are dropped before the join, and each purchase
+    then takes only its own share, so a popular product does not carry all its rules to all buyers.
+    """
+    score = recommendation_score("confidence", "lift", "invoices_together")
+    rank_score = F.round(score, score_decimals) if score_decimals is not None else score
+    place = Window.partitionBy("supporting_product_id").orderBy(rank_score.desc(), F.col("recommended_product_id"))
+    sizes = owned.groupBy("customer_id").agg((F.count("*") + top_k).alias("_reach"))
+    reach = F.coalesce(sizes.agg(F.max("_reach")).scalar(), F.lit(0))
+    placed = rules.withColumn("_place", F.row_number().over(place)).where(F.col("_place") <= reach)
+    triggered = owned.join(sizes, "customer_id").join(
+        placed, (F.col("product_id") == F.col("supporting_product_id")) & (F.col("_place") <= F.col("_reach"))
+    )
+    left = without_owned(triggered.drop("product_id", "_place", "_reach"), owned)
+    return recommendations(left, generated_at, top_k, score_decimals)
+
+
 def recommendations(
     candidates: DataFrame,
     generated_at: datetime,
@@ -123,3 +151,22 @@ def recommendation_coverage(recs: DataFrame, profiles: DataFrame) -> DataFrame:
             with_recs.cast("double") / F.col("profiled_customers"),
         ).alias("share"),
     )
+
+
+def backtest(lines: DataFrame, cut: datetime, recommend_from) -> DataFrame:
+    """How often customers went on to buy what each rank would have suggested at a past date.
+
+    ``recommend_from(lines)`` makes the recommendations from the sale lines before ``cut``; customers
+    with a sale from then on are judged, and a product counts once however often it was bought.
+    """
+    date = F.lit(cut).cast("timestamp_ntz")
+    later = lines.where(is_sale() & (F.col("fc_movimiento") >= date))
+    judged = later.select(F.col(CUSTOMER).alias("customer_id")).distinct()
+    bought = purchases(later).select("customer_id", F.col("product_id").alias("recommended_product_id"), F.lit(1).alias("_hit"))
+    made = recommend_from(lines.where(F.col("fc_movimiento") < date)).join(judged, "customer_id", "left_semi")
+    return (
+        made.join(bought, ["customer_id", "recommended_product_id"], "left")
+        .groupBy("recommendation_rank")
+        .agg(F.count("*").alias("customers"), F.count("_hit").alias("hits"))
+        .withColumn("hit_rate", F.col("hits") / F.col("customers"))
+    )

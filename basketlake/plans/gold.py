@@ -33,9 +33,12 @@ class GoldSettings:
 
 def recommendations_from_pairs(fact: DataFrame, pairs: DataFrame, settings: GoldSettings, generated_at: datetime) -> DataFrame:
     rules = affinity.association_rules(pairs, settings.thresholds)
-    candidates = recommend.recommendation_candidates(recommend.purchases(fact), rules)
-    return recommend.recommendations(
-        candidates, generated_at, settings.max_recommendations_per_customer, settings.score_decimals
+    return recommend.top_recommendations(
+        recommend.purchases(fact),
+        rules,
+        generated_at,
+        settings.max_recommendations_per_customer,
+        settings.score_decimals,
     )
 
 

@@ -1,7 +1,7 @@
 """The scheduled load run of the sales lake.
 
 One run: read the cursor, extract the sales lines changed after it (or all
-of them in a full refresh), land them and the masters in Bronze with lineage,
+of them in a full refresh), check and land them and the masters in Bronze with lineage,
 deduplicate the whole Bronze sales history, fetch the holidays of every
 sales year, build and publish Silver and then Gold, and finally advance the
 cursor. The increment is read from the source once, into a staging folder;
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,9 @@ from basketlake.operators.calendar import sales_years
 from basketlake.plans.cursor import DEFAULT_PIPELINE, ControlTable
 from basketlake.plans.gold import GoldSettings, publish_gold
 from basketlake.plans.silver import SILVER_DATASETS, build_silver
-from basketlake.session import shared_folder
 from basketlake.sources import holidays as holiday_source
 from basketlake.sources.extract import extract_sales
+from basketlake.sources.tables import Sources, as_declared
 
 MANIFEST_DDL = "layer string, dataset string, rows bigint"
 MASTER_SOURCE_TABLES = {
@@ -54,19 +54,6 @@ class LoadSettings:
     gold: GoldSettings = field(default_factory=GoldSettings)
 
 
-class Sources:
-    """What a load run reads: masters, the sales source and stored holiday replies."""
-
-    def masters(self) -> dict[str, DataFrame]:
-        raise NotImplementedError
-
-    def sales_source(self) -> DataFrame:
-        raise NotImplementedError
-
-    def holiday_responses(self) -> DataFrame:
-        raise NotImplementedError
-
-
 @dataclass
 class LandedIncrement:
     rows: int
@@ -111,33 +98,36 @@ class LoadRun:
             ingested_at=self.started_at,
         )
 
-    def land_sales(self, full_refresh: bool = False) -> LandedIncrement:
-        """Extract and land the sales increment; lands nothing when it is empty."""
-        cursor = self.control.read(self.settings.pipeline)
-        increment = extract_sales(self.sources.sales_source(), None if full_refresh else cursor)
+    def land_sales(self, full_refresh: bool = False, dates: tuple[date, date] | None = None) -> LandedIncrement:
+        """Extract and land the sales increment; lands nothing when it is empty.
+
+        With ``dates`` the increment is every line with a business date from the first to the last,
+        whatever its change time.
+        """
+        cursor = None if dates else self.control.read(self.settings.pipeline)
+        after = None if full_refresh else cursor
+        source = self.sources.sales_source(after)
         extract_type = "full" if (full_refresh or cursor is None) else "incremental"
         watermark = None if cursor is None else str(cursor)
-        landed = self._lineage(increment, self.settings.sales_table, extract_type, watermark)
-        validate_frame(landed, "bronze", "ventas")
-        staging = f"{self.lake}/_staging/{self.run_id}/ventas"
+        stamped = lambda frame: self._lineage(frame, self.settings.sales_table, extract_type, watermark)
+        validate_frame(stamped(source), "bronze", "ventas")
+        increment = extract_sales(as_declared(source, schemas.VENTAS_DDL, "ventas"), after)
+        if dates:
+            increment = increment.where(F.col("fc_movimiento").between(*map(F.lit, dates)))
+        staging = f"{self.lake}/_staging-{self.run_id}"
         location, observed = bronze.stage_and_land(
-            landed,
-            self.lake,
-            "ventas",
-            self.run_id,
-            self.started_at.date(),
-            staging,
-            {"candidate": F.max("ts_movimiento")},
+            stamped(increment), self.lake, "ventas", self.run_id, self.started_at.date(), staging
         )
         rows = int(observed["rows"])
         manifest = [("bronze", "ventas", rows)] if location else []
-        return LandedIncrement(rows, observed.get("candidate"), manifest)
+        return LandedIncrement(rows, observed["latest"], manifest)
 
     def land_masters(self) -> list[tuple[str, str, int]]:
         manifest = []
         for name, frame in self.sources.masters().items():
-            landed = self._lineage(frame, MASTER_SOURCE_TABLES[name], "full", None)
-            validate_frame(landed, "bronze", name)
+            stamped = lambda frame, name=name: self._lineage(frame, MASTER_SOURCE_TABLES[name], "full", None)
+            validate_frame(stamped(frame), "bronze", name)
+            landed = stamped(as_declared(frame, schemas.SOURCE_DDL[name], name))
             _, observed = bronze.write_run(landed, self.lake, name, self.run_id, self.started_at.date())
             manifest.append(("bronze", name, int(observed["rows"])))
         return manifest
@@ -145,12 +135,10 @@ class LoadRun:
     # -- Silver and Gold --------------------------------------------------------
     def current_lines(self) -> DataFrame:
         history = bronze.history(self.spark, self.lake, "ventas")
-        if not bronze.run_ids(self.spark, self.lake, "ventas"):
+        if history.isEmpty():
             raise EmptyHistoryError(f"no Bronze sales history under {self.lake}")
-        shared_folder(self.spark)
-        # Read by the gate, the holiday years, the calendar and the fact:
-        # deduplicate once and cut the lineage at a reliable checkpoint.
-        return dedupe_latest(history).checkpoint(eager=True)
+        # Read by the gate, the holiday years, the calendar and the fact.
+        return storage.written_once(dedupe_latest(history), "current-lines")
 
     def holidays(self, lines: DataFrame) -> DataFrame:
         chosen = holiday_source.choose_replies(
@@ -182,14 +170,19 @@ class LoadRun:
         return [("gold", name, int(info["rows"])) for name, info in staged.items()]
 
     # -- The whole run ----------------------------------------------------------
-    def run(self, mode: str = "incremental") -> DataFrame:
-        """Run the job; ``mode`` is 'incremental', 'full_refresh' or 'rebuild'.
+    def run(self, mode: str = "incremental", dates: tuple[date, date] | None = None) -> DataFrame:
+        """Run the job; ``mode`` is 'incremental', 'full_refresh', 'rebuild' or 'backfill'.
+
+        A backfill lands the lines of a range of business dates again. Give it a pipeline name of its
+        own in the settings, so that the cursor of the scheduled load stays where it is.
 
         Returns the manifest (layer, dataset, rows) of what was published.
         """
-        if mode not in ("incremental", "full_refresh", "rebuild"):
+        if mode not in ("incremental", "full_refresh", "rebuild", "backfill"):
             raise ValueError(f"unknown load mode: {mode}")
-        increment = self.land_sales(full_refresh=mode == "full_refresh")
+        if (mode == "backfill") != (dates is not None):
+            raise ValueError("a backfill, and only a backfill, takes a range of dates")
+        increment = self.land_sales(mode == "full_refresh", dates)
         manifest = list(increment.manifest)
         if increment.rows == 0 and mode != "rebuild":
             return self.manifest(manifest)
@@ -207,7 +200,3 @@ class LoadRun:
 
     def manifest(self, rows: list[tuple[str, str, int]]) -> DataFrame:
         return self.spark.createDataFrame(rows, MANIFEST_DDL)
-
-
-def lake_has_runs(spark: SparkSession, lake: str) -> bool:
-    return bool(storage.child_names(spark, f"{lake.rstrip('/')}/bronze"))

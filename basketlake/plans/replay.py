@@ -1,29 +1,48 @@
 """Replay a recorded sequence of cursors as one Bronze run per increment.
 
-Given the committed cursors c1 < ... < ck of a pipeline, increment i holds
-the source rows with c(i-1) < ts_movimiento <= ci. Every row is assigned to
-its increment in a single pass with a binary search over the sorted cursors
-(``Bucketizer`` on negated microsecond times, which turns the half-open
-intervals (c(i-1), ci] into the bucketizer's [a, b) ones), and all increments
-are landed by one write partitioned by run id, so the number of cursors
-costs neither extra scans nor a join.
+Given the committed cursors c1 < ... < ck of a pipeline, increment i holds the
+source rows with c(i-1) < ts_movimiento <= ci. Increments are landed in order,
+some at a time: one pass over the rows of their time span writes each to its own
+run folder, and their cursors are committed once those runs are in place, so a
+committed cursor never stands for rows that are missing.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake import schemas
 from basketlake.lake import bronze
 from basketlake.plans.cursor import DEFAULT_PIPELINE
 
+RUNS_AT_ONCE = 200
 
-def _micros(column: str) -> F.Column:
-    return F.unix_micros(F.col(column).cast("timestamp"))
+
+def increments(cursors: DataFrame) -> DataFrame:
+    """(number, after, until) for each distinct cursor in order; the first has no ``after``.
+
+    The log holds one row for each run ever made, few enough for one sort.
+    """
+    order = Window.orderBy("until")
+    times = cursors.toDF("until").where("until is not null").distinct()
+    return times.select(F.row_number().over(order).alias("number"), F.lag("until").over(order).alias("after"), "until")
+
+
+def assign(source: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows of ``source`` with the increment they belong to; later rows and rows without a time drop out.
+
+    Each increment is listed under the days it spans, so the range lookup is an equi-join on the day.
+    """
+    first = F.least(F.col("until"), source.agg(F.min("ts_movimiento")).scalar())
+    days = F.sequence(F.to_date(F.coalesce("after", first)), F.to_date("until"))
+    listed = runs.withColumn("day", F.explode(days))
+    inside = (F.col("ts_movimiento") <= F.col("until")) & (
+        F.col("after").isNull() | (F.col("ts_movimiento") > F.col("after"))
+    )
+    return source.withColumn("day", F.to_date("ts_movimiento")).join(listed, "day").where(inside).drop("day")
 
 
 def land_increments(
@@ -33,45 +52,37 @@ def land_increments(
     run_prefix: str = "replay",
     pipeline: str = DEFAULT_PIPELINE,
     ingested_at: datetime | None = None,
-) -> list[datetime]:
-    """Land one Bronze run per cursor interval and append the cursor commits.
-
-    ``cursors`` has one column of distinct committed times. They are brought
-    to the driver: one value per committed run, the size of the commit log.
-    Returns the sorted cursors.
-    """
+    runs_at_once: int = RUNS_AT_ONCE,
+) -> int:
+    """Land one Bronze run per cursor interval, each followed by its cursor commit; returns their number."""
     spark = source.sparkSession
-    values = sorted(row[0] for row in cursors.collect())
-    if not values:
-        return []
     ingested_at = ingested_at or datetime.now(timezone.utc)
-    epoch = datetime(1970, 1, 1)
-    negated = sorted(-float((v - epoch) // timedelta(microseconds=1)) for v in values)
-    splits = [float("-inf")] + negated + [float("inf")]
-    # Bucket 0 holds rows after ck; bucket b (1..k) holds c(k-b) < ts <= c(k-b+1),
-    # that is increment k - b (counting from 0).
-    k = len(values)
-    rows = source.withColumn("_neg_micros", -_micros("ts_movimiento").cast("double"))
-    bucketed = Bucketizer(
-        splits=splits, inputCol="_neg_micros", outputCol="_bucket", handleInvalid="skip"
-    ).transform(rows.where(F.col("ts_movimiento").isNotNull()))
-    position = F.lit(k) - F.col("_bucket").cast("int")
-    run_id = F.format_string(f"{run_prefix}-%05d", position + 1)
-    labels = F.array(*[F.lit(str(v)) for v in values])
-    previous = F.when(position > 0, F.element_at(labels, position)).otherwise(F.lit(None).cast("string"))
-    landed = bucketed.where(F.col("_bucket") >= 1).select(
-        *schemas.VENTAS_COLUMNS,
-        F.lit(ingested_at).cast("timestamp").alias("_ingested_at"),
-        run_id.alias("_pipeline_run_id"),
-        F.lit("postgresql").alias("_source_system"),
-        F.lit("source.ventas").alias("_source_table"),
-        F.when(position == 0, F.lit("full")).otherwise(F.lit("incremental")).alias("_extract_type"),
-        previous.alias("_watermark_value"),
-        run_id.alias("run_id"),
-    )
-    landed.write.mode("errorifexists").partitionBy("run_id").parquet(bronze.bronze_root(lake, "ventas"))
-    commits = [(pipeline, v, ingested_at) for v in values]
-    spark.createDataFrame(commits, schemas.CURSOR_LOG_DDL).coalesce(1).write.mode("append").parquet(
-        f"{lake.rstrip('/')}/_control/cursor"
-    )
-    return values
+    runs = increments(cursors).persist()
+    total = runs.count()
+    for start in range(0, total, runs_at_once):
+        part = runs.where(F.col("number").between(start + 1, start + runs_at_once))
+        low, high = part.agg(F.min("after"), F.max("until")).first()
+        rows = source.where(F.col("ts_movimiento") <= F.lit(high))
+        if start:
+            rows = rows.where(F.col("ts_movimiento") > F.lit(low))
+        run_id = F.format_string(f"{run_prefix}-%05d", "number")
+        landed = assign(rows, part).select(
+            *schemas.VENTAS_COLUMNS,
+            F.lit(ingested_at).cast("timestamp").alias("_ingested_at"),
+            run_id.alias("_pipeline_run_id"),
+            F.lit("postgresql").alias("_source_system"),
+            F.lit("source.ventas").alias("_source_table"),
+            F.when(F.col("after").isNull(), "full").otherwise("incremental").alias("_extract_type"),
+            F.col("after").cast("string").alias("_watermark_value"),
+            run_id.alias("run_id"),
+        )
+        by_run = landed.repartition("run_id")  # one file for each run
+        by_run.write.mode("append").partitionBy("run_id").parquet(bronze.bronze_root(lake, "ventas"))
+        commits = part.orderBy("until").select(
+            F.lit(pipeline).alias("pipeline_name"),
+            F.col("until").alias("last_processed_at"),
+            F.current_timestamp().alias("updated_at"),
+        )
+        commits.coalesce(1).write.mode("append").parquet(f"{lake.rstrip('/')}/_control/cursor")
+    runs.unpersist()
+    return total

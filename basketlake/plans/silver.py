@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlake import schemas
 from basketlake.operators import calendar, conform
-from basketlake.operators.joins import DEFAULT_BROADCAST_ROWS
+from basketlake.operators.joins import DEFAULT_BROADCAST_BYTES
 from basketlake.operators.quality import require_quality, source_quality_report
 
 SILVER_DATASETS = ("dim_client", "dim_recipient", "dim_product", "dim_calendar", "fact_sales")
@@ -27,7 +27,7 @@ def build_silver(
     lines: DataFrame,
     holidays: DataFrame,
     check: bool = True,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> dict[str, DataFrame]:
     """The five Silver datasets as lazy frames, after the quality gate passed.
 
@@ -45,7 +45,7 @@ def build_silver(
         "products": masters["productos"].count(),
     }
     fact = conform.fact_sales(
-        lines, clients, recipients, product, holidays, max_broadcast_rows, rows
+        lines, clients, recipients, product, holidays, max_broadcast_bytes, rows
     )
     return {
         "dim_client": clients,

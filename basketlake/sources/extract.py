@@ -21,8 +21,3 @@ def extract_sales(source: DataFrame, cursor: datetime | None) -> DataFrame:
     if cursor is None:
         return lines
     return lines.where(F.col("ts_movimiento") > F.lit(cursor).cast("timestamp_ntz"))
-
-
-def extract_summary(masters: dict[str, DataFrame]) -> list[tuple[str, int, int]]:
-    """(dataset, rows, columns_read) of each master table read whole."""
-    return [(name, frame.count(), len(frame.columns)) for name, frame in masters.items()]

@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake import schemas
+from basketlake.lake import storage
 
 DEFAULT_COUNTRY = "PE"
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 HOLIDAY_RECORD = (
-    "array<struct<date:string, localName:string, name:string, countryCode:string, "
-    "global:boolean, counties:array<string>>>"
+    "date string, localName string, name string, countryCode string, global boolean, counties array<string>"
 )
 
 
@@ -36,8 +36,10 @@ class HolidayDataError(ValueError):
 
 
 def _is_json_array(body: F.Column) -> F.Column:
-    # json_array_length is null for anything that is not a valid JSON array.
-    return F.json_array_length(body).isNotNull()
+    # Parsers stop at the end of the first value, so text after the array only fails inside another one.
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    one_value = F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
+    return one_value & F.ltrim(F.translate(body, "\r\n\t", "   ")).startswith("[")
 
 
 def usable_replies(replies: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -77,8 +79,9 @@ def years_to_fetch(
 def http_fetcher(base_url: str, timeout: float = 20.0, retries: int = 3, backoff: float = 0.5):
     """A fetcher that asks ``{base_url}/{year}/{country}`` over HTTP.
 
-    Retries on 429 and 5xx answers with exponential backoff; every attempt's
-    final answer is returned as a stored reply row.
+    Retries on 429 and 5xx answers and on failed connections with exponential
+    backoff. The last answer is returned as a reply row; without any answer the
+    row has status 0 and the reason as its body.
     """
 
     def fetch(year: int, country: str) -> dict:
@@ -90,7 +93,9 @@ def http_fetcher(base_url: str, timeout: float = 20.0, retries: int = 3, backoff
                     status, body = response.status, response.read().decode("utf-8")
             except urllib.error.HTTPError as error:
                 status, body = error.code, error.read().decode("utf-8", "replace")
-            if status not in RETRY_STATUSES or attempt == retries:
+            except OSError as error:  # refused, reset or timed out
+                status, body = 0, str(error)
+            if status not in (0, *RETRY_STATUSES) or attempt == retries:
                 break
             time.sleep(backoff * (2**attempt))
         return {
@@ -134,21 +139,24 @@ def choose_replies(
 ) -> DataFrame:
     """The reply used for each needed year, fetching and storing missing years.
 
-    Fails when a needed year still has no usable reply. The list of missing
+    Replies stored at ``store_path`` by earlier calls are read first, so no year
+    is asked for again; only good replies are stored. Fails when a needed year still has no usable reply. The list of missing
     years is at most the number of calendar years with sales, so it is
     brought to the driver to decide whether the service must be asked.
     """
+    spark, layout = replies.sparkSession, schemas.struct(schemas.HOLIDAY_RESPONSES_DDL)
+    given = replies
+    if store_path is not None and storage.exists(spark, store_path):
+        replies = given.unionByName(spark.read.schema(layout).parquet(store_path))
     missing = [row.year for row in years_to_fetch(needed_years, replies, country).collect()]
     if missing and fetcher is not None:
-        spark = replies.sparkSession
         asked = spark.createDataFrame([(y,) for y in missing], "year bigint")
         fetched = fetch_replies(asked, fetcher, country)
         if store_path is not None:
-            fetched.write.mode("append").parquet(store_path)
-            fetched = spark.read.schema(schemas.struct(schemas.HOLIDAY_RESPONSES_DDL)).parquet(
-                store_path
-            )
-        replies = replies.unionByName(fetched)
+            good = (F.col("http_status") == 200) & _is_json_array(F.col("body"))
+            fetched.where(good).write.mode("append").parquet(store_path)
+            fetched = spark.read.schema(layout).parquet(store_path)
+        replies = given.unionByName(fetched)
         missing = [row.year for row in years_to_fetch(needed_years, replies, country).collect()]
     if missing:
         raise HolidayDataError(f"no usable holiday reply for years {sorted(missing)}")
@@ -160,13 +168,14 @@ def normalize_holidays(chosen: DataFrame) -> DataFrame:
     """One row per distinct (date, name) across the chosen reply bodies.
 
     The first record in body order (earlier year first) supplies the other
-    fields. A record without ``date`` or ``name`` fails the job, and so does a
-    date that is not ``yyyy-MM-dd``.
+    fields. Each element is parsed on its own, so that one that is no object, or
+    lacks ``date`` or ``name``, fails the job instead of emptying the whole year;
+    so does a date that is not ``yyyy-MM-dd``.
     """
     records = chosen.select(
         "year",
-        F.posexplode(F.from_json("body", HOLIDAY_RECORD)).alias("position", "record"),
-    )
+        F.posexplode(F.from_json("body", "array<string>")).alias("position", "element"),
+    ).withColumn("record", F.from_json("element", HOLIDAY_RECORD))
     checked = records.select(
         "year",
         "position",

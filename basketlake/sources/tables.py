@@ -1,7 +1,8 @@
 """Readers for the source tables of the sales lake.
 
-Each source is read with its declared schema, so a change upstream surfaces
-as a read error or a contract problem rather than as silently inferred types.
+A source is read with the columns and types it is stored with, so the quality
+and contract checks see a lost, new or retyped column. ``read_table`` then gives
+it its declared layout and fails, naming the columns, when one is missing.
 Table identifiers are checked before they reach a path or a JDBC query.
 """
 
@@ -9,9 +10,13 @@ from __future__ import annotations
 
 import re
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlake import schemas
+from basketlake.operators.quality import require_columns
 
 # Source table names as stored, with the declared layout of each.
 SOURCE_TABLES = {
@@ -20,6 +25,7 @@ SOURCE_TABLES = {
     "materials": schemas.PRODUCTOS_DDL,
     "material_hierarchy": schemas.JERARQUIA_DDL,
     "invoice_lines": schemas.VENTAS_DDL + ", " + schemas.LINEAGE_DDL,
+    "sales_source": schemas.VENTAS_DDL,
     "holiday_responses": schemas.HOLIDAY_RESPONSES_DDL,
     "load_cursor": schemas.CURSOR_LOG_DDL,
 }
@@ -42,63 +48,104 @@ def safe_identifier(name: str) -> str:
     return name
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table stored as Parquet under ``root`` with its declared schema."""
-    safe_identifier(name)
-    ddl = SOURCE_TABLES[name]
-    return spark.read.schema(schemas.struct(ddl)).parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    schema_name: str,
-    table: str,
-    ddl: str,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Read a table from a relational source with a fixed column list.
-
-    The projection names exactly the declared columns, so the read neither
-    infers nor widens the layout; ``customSchema`` pins the Spark types.
-    """
-    columns = ", ".join(schemas.columns(ddl))
-    query = f"SELECT {columns} FROM {safe_identifier(schema_name)}.{safe_identifier(table)}"
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("query", query)
-        .option("customSchema", ddl)
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One source table stored as Parquet under ``root``, with the columns it really has."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{safe_identifier(name)}.parquet")
+
+
+def as_declared(frame: DataFrame, ddl: str, name: str) -> DataFrame:
+    """The declared columns in order, each with its declared type; a missing one fails."""
+    declared = schemas.struct(ddl)
+    require_columns(frame, declared.names, name)
+    stored = {f.name: f.dataType for f in frame.schema.fields}
+    return frame.select(
+        *[
+            F.col(f.name) if stored[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in declared.fields
+        ]
     )
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
 
 
-class ParquetSources:
-    """The source tables of one load, stored as Parquet files under a folder."""
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One source table stored as Parquet under ``root``, in its declared layout."""
+    return as_declared(read_stored(spark, root, name), SOURCE_TABLES[safe_identifier(name)], name)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+class Sources:
+    """What a load run reads. Tables come as stored; the run checks them before it uses them."""
 
     def masters(self) -> dict[str, DataFrame]:
         """The four master tables under their Bronze dataset names."""
-        return {dataset: self.table(name) for dataset, name in MASTER_DATASETS.items()}
+        raise NotImplementedError
+
+    def sales_source(self, after: datetime | None = None) -> DataFrame:
+        """The sales lines; a source may already leave out lines not changed after ``after``."""
+        raise NotImplementedError
 
-    def sales_history(self) -> DataFrame:
-        """Landed sales history (source columns plus lineage)."""
-        return self.table("invoice_lines")
+    def holiday_responses(self) -> DataFrame:
+        raise NotImplementedError
 
-    def sales_source(self) -> DataFrame:
-        """The 21 source columns of the sales lines."""
-        return self.table("invoice_lines").select(*schemas.VENTAS_COLUMNS)
+
+class ParquetSources(Sources):
+    """The source tables of one load, stored as Parquet files under a folder."""
+
+    def __init__(self, spark: SparkSession, root: str, sales_table: str = "invoice_lines"):
+        self.spark = spark
+        self.root = root
+        self.sales_table = sales_table
+
+    def masters(self) -> dict[str, DataFrame]:
+        return {dataset: read_stored(self.spark, self.root, name) for dataset, name in MASTER_DATASETS.items()}
+
+    def sales_source(self, after: datetime | None = None) -> DataFrame:
+        """A landed history can stand for the sales source; its lineage columns are left out."""
+        return read_stored(self.spark, self.root, self.sales_table).drop(*schemas.LINEAGE_COLUMNS)
 
     def holiday_responses(self) -> DataFrame:
-        return self.table("holiday_responses")
+        return read_table(self.spark, self.root, "holiday_responses")
+
+
+class RelationalSources(Sources):
+    """The source tables of one load in a relational database, read over JDBC.
+
+    Sales lines are read in parallel: ``partitions`` connections take a range of business dates
+    each, and the cursor is part of every query. Masters are small and take one connection each.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        schema_name: str,
+        holiday_responses: DataFrame,
+        first_date: str,
+        last_date: str,
+        partitions: int = 32,
+        properties: dict[str, str] | None = None,
+    ):
+        self.spark = spark
+        self.stored_replies = holiday_responses
+        self.connection = {"url": url, **(properties or {})}
+        self.schema_name = safe_identifier(schema_name)
+        self.ranges = {
+            "partitionColumn": "fc_movimiento",
+            "lowerBound": first_date,
+            "upperBound": last_date,
+            "numPartitions": str(partitions),
+        }
+
+    def options(self, table: str, after: datetime | None = None, ranges: bool = False) -> dict[str, str]:
+        """JDBC options that read ``table``, only lines changed after ``after`` if given."""
+        source = f"{self.schema_name}.{safe_identifier(table)}"
+        if after is not None:
+            source = f"(SELECT * FROM {source} WHERE ts_movimiento > TIMESTAMP '{after:%Y-%m-%d %H:%M:%S.%f}') AS changed"
+        return {**self.connection, "dbtable": source, **(self.ranges if ranges else {})}
 
-    def cursor_log(self) -> DataFrame:
-        return self.table("load_cursor")
+    def masters(self) -> dict[str, DataFrame]:
+        return {name: self.spark.read.format("jdbc").options(**self.options(name)).load() for name in MASTER_DATASETS}
+
+    def sales_source(self, after: datetime | None = None) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self.options("ventas", after, ranges=True)).load()
+
+    def holiday_responses(self) -> DataFrame:
+        return self.stored_replies

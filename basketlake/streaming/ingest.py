@@ -3,22 +3,22 @@
 New files in a source folder are read as a stream; each micro-batch becomes
 one Bronze run with lineage. The run id is derived from the query's batch id,
 so a batch replayed after a restart maps to the same run: a run that was
-already committed is skipped, and a batch interrupted mid-write left only a
-staging folder, which the replay overwrites before moving it into place.
-Together with the checkpoint of consumed files this lands every source row
-exactly once. The cursor commit log advances after each batch.
+already committed is not written again, and an attempt interrupted mid-write
+was never committed, so readers do not see it. Together with the checkpoint of
+consumed files this lands every source row exactly once. The cursor commit log
+advances after each batch, from the run's commit if the batch is replayed.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlake import schemas
-from basketlake.lake import bronze, storage
+from basketlake.lake import bronze
 from basketlake.plans.cursor import DEFAULT_PIPELINE, ControlTable
 from basketlake.sources.extract import extract_sales
 
@@ -43,8 +43,9 @@ def land_batch(
     """Land one micro-batch as a Bronze run, once, then advance the cursor."""
     spark = batch.sparkSession
     run_id = f"{run_prefix}-{batch_id:08d}"
-    location = bronze.run_location(lake, "ventas", run_id)
-    if storage.is_committed(spark, location):
+    landed_before = bronze.committed_run(spark, lake, "ventas", run_id)
+    if landed_before is not None:
+        control.advance(landed_before.latest, pipeline)
         return
     previous = control.read(pipeline)
     landed = bronze.add_ingestion_metadata(
@@ -56,11 +57,9 @@ def land_batch(
         watermark_value=None if previous is None else str(previous),
         ingested_at=datetime.now(timezone.utc),
     )
-    staging = f"{lake.rstrip('/')}/_staging/{run_id}/ventas"
-    _, observed = bronze.stage_and_land(
-        landed, lake, "ventas", run_id, None, staging, {"candidate": F.max("ts_movimiento")}
-    )
-    control.advance(observed.get("candidate"), pipeline)
+    staging = f"{lake.rstrip('/')}/_staging-{run_id}-{uuid.uuid4().hex[:8]}"
+    _, observed = bronze.stage_and_land(landed, lake, "ventas", run_id, None, staging)
+    control.advance(observed["latest"], pipeline)
 
 
 def start_landing(

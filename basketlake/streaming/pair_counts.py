@@ -1,0 +1,83 @@
+"""Invoice counts of pairs and products, kept up to date from the invoices a batch changed.
+
+Three counts are stored: invoices for each pair, for each product, and in total (the product null).
+A batch adds the counts of the changed invoices as they are now and takes off those as they were
+before, so the self-join of baskets covers the changed invoices only. Support and lift depend on the
+total and are worked out from the stored counts when they are published.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from basketlake.lake import snapshots
+from basketlake.operators import affinity, conform
+
+PAIR_COUNTS = "pair_counts"
+PRODUCT_COUNTS = "product_counts"
+PAIR_DDL = "product_a string, product_b string, invoices bigint"
+PRODUCT_DDL = "product_id string, invoices bigint"
+
+
+def _items(lines: DataFrame) -> DataFrame:
+    return affinity.basket_items(conform.classify_movements(conform.normalize_sales_types(lines)))
+
+
+def _pairs(items: DataFrame, sign: int) -> DataFrame:
+    return affinity.co_occurrences(items).select(
+        "product_a", "product_b", (F.lit(sign) * F.col("invoices_together")).alias("invoices")
+    )
+
+
+def _products(items: DataFrame, sign: int) -> DataFrame:
+    """Signed invoice counts of products, and of all invoices under the product null."""
+    known = items.where(F.col(affinity.PRODUCT).isNotNull()).select(F.col(affinity.PRODUCT).alias("product_id"))
+    invoices = items.select(affinity.INVOICE).distinct().select(F.lit(None).cast("string").alias("product_id"))
+    return known.unionByName(invoices).groupBy("product_id").agg((F.lit(sign) * F.count("*")).alias("invoices"))
+
+
+def _stored(spark: SparkSession, lake: str, dataset: str, ddl: str, before_run: str | None = None) -> DataFrame:
+    try:
+        location = snapshots.current_version(spark, lake, "gold", dataset, before_run)["location"]
+    except snapshots.SnapshotNotFoundError:
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(location)
+
+
+def update_counts(previous: DataFrame, current: DataFrame, batch: DataFrame, lake: str, run: str) -> None:
+    """Publish the counts after a batch; a replayed run starts from those before its first try.
+
+    ``previous`` and ``current`` are the current lines before and after the batch.
+    """
+    spark = batch.sparkSession
+    changed = batch.select(affinity.INVOICE).distinct()
+    before, after = (_items(lines.join(changed, affinity.INVOICE, "left_semi")) for lines in (previous, current))
+    for dataset, ddl, counted in ((PAIR_COUNTS, PAIR_DDL, _pairs), (PRODUCT_COUNTS, PRODUCT_DDL, _products)):
+        old = _stored(spark, lake, dataset, ddl, run)
+        keys = [c for c in old.columns if c != "invoices"]
+        total = old.unionByName(counted(before, -1)).unionByName(counted(after, 1))
+        merged = total.groupBy(*keys).agg(F.sum("invoices").alias("invoices")).where("invoices <> 0")
+        snapshots.publish(merged, lake, "gold", dataset, run)
+
+
+def pair_metrics(spark: SparkSession, lake: str) -> DataFrame:
+    """Every pair with its counts, support, confidences and lift, from the stored counts."""
+    pairs = _stored(spark, lake, PAIR_COUNTS, PAIR_DDL)
+    products = _stored(spark, lake, PRODUCT_COUNTS, PRODUCT_DDL)
+    total = products.where("product_id is null").agg(F.coalesce(F.sum("invoices"), F.lit(0))).scalar()
+    known = products.where("product_id is not null")
+    together, n = F.col("invoices_together").cast("double"), F.col("total_invoices")
+    return (
+        pairs.withColumnRenamed("invoices", "invoices_together")
+        .join(known.toDF("product_a", "invoices_a"), "product_a")
+        .join(known.toDF("product_b", "invoices_b"), "product_b")
+        .withColumn("total_invoices", total)
+        .select(
+            "product_a", "product_b", "invoices_together", "invoices_a", "invoices_b", "total_invoices",
+            (together / n).alias("support"),
+            (together / F.col("invoices_a")).alias("confidence_a_to_b"),
+            (together / F.col("invoices_b")).alias("confidence_b_to_a"),
+            ((together / n) / ((F.col("invoices_a") / n) * (F.col("invoices_b") / n))).alias("lift"),
+        )
+    )

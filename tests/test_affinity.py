@@ -98,3 +98,14 @@ def test_no_sales_gives_empty_pairs_with_schema(spark):
     assert pairs.count() == 0
     assert pairs.columns[:3] == ["product_a", "product_b", "invoices_together"]
     assert pairs.where(F.col("lift").isNull()).count() == 0
+
+
+def test_a_very_large_basket_gives_all_pairs_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "BASKET_BLOCK", 40)
+    rows = [("F1", f"P{i:03d}") for i in range(300)] + [("F2", "P001"), ("F2", "P002"), ("F3", None)]
+    items = spark.createDataFrame(rows, "nu_factura string, cd_numero_material string")
+    found = {(r.product_a, r.product_b): r.invoices_together for r in affinity.co_occurrences(items).collect()}
+    expected = {(a[1], b[1]): 1 for a, b in itertools.combinations(rows[:300], 2)} | {("P001", "P002"): 2}
+    assert found == expected
+    blocks = affinity.basket_blocks(items).where("nu_factura = 'F1'").groupBy("_block").count().collect()
+    assert len(blocks) == 8 and max(r["count"] for r in blocks) < 80

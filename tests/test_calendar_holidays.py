@@ -85,8 +85,43 @@ def test_fetcher_asks_once_and_stores(spark, tmp_path):
     assert sorted(r.year for r in chosen.collect()) == [2024, 2025]
     assert spark.read.parquet(store).count() == 1
 
+    def closed_service(year, country):
+        raise AssertionError("a stored year was asked for again")
+
+    again = holidays.choose_replies(years, replies(spark), "PE", closed_service, store)
+    assert sorted(r.year for r in again.collect()) == [2024, 2025]
+
+
+@pytest.mark.parametrize(
+    "text, good",
+    [("[]", True), (' \n[{"a": "]"}]', True), ("[1] junk", False), ("[1],[2]", False), ("{}", False), ("", False), ("7", False), ("[1", False)],
+)
+def test_only_a_whole_json_array_is_a_reply(spark, text, good):
+    reply = spark.createDataFrame([("PE", 2025, "u", datetime(2026, 1, 1, tzinfo=timezone.utc), 200, text)], REPLIES)
+    assert (holidays.usable_replies(reply).count() == 1) is good
+
+
+def test_failed_connections_are_retried(monkeypatch):
+    asked = []
+
+    def refuse(url, timeout):
+        asked.append(url)
+        raise ConnectionRefusedError("refused")
+
+    monkeypatch.setattr(holidays.urllib.request, "urlopen", refuse)
+    reply = holidays.http_fetcher("http://service.invalid", retries=2, backoff=0)(2025, "pe")
+    assert len(asked) == 3 and (reply["http_status"], reply["body"]) == (0, "refused")
+
 
 def test_record_without_name_fails(spark):
     chosen = spark.createDataFrame([(2025, body({"date": "2025-01-01"}))], "year bigint, body string")
     with pytest.raises(Exception, match="without date or name"):
         holidays.normalize_holidays(chosen).collect()
+
+
+def test_one_bad_element_fails_instead_of_emptying_the_year(spark):
+    good = {"date": "2025-01-01", "name": "A"}
+    for bad in (7, "text", None, [good], {"name": "B"}):
+        chosen = spark.createDataFrame([(2025, body(good, bad))], "year bigint, body string")
+        with pytest.raises(Exception, match="without date or name"):
+            holidays.normalize_holidays(chosen).collect()

@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -14,22 +15,42 @@ LOG = schemas.CURSOR_LOG_DDL
 def test_bronze_run_is_immutable_and_history_spans_layouts(spark, lake):
     frame = lines_frame(spark, [sale_line("F1", 1, "C", "A")])
     location, observed = bronze.write_run(frame, lake, "ventas", "run-1", date(2026, 8, 17))
-    assert location.endswith("ventas/ingestion_date=2026-08-17/run_id=run-1") and observed["rows"] == 1
+    assert "/ventas/ingestion_date=2026-08-17/run_id=run-1/" in location and observed["rows"] == 1
     with pytest.raises(bronze.RunExistsError):
         bronze.write_run(frame, lake, "ventas", "run-1", date(2026, 8, 17))
-    bronze.write_run(lines_frame(spark, [sale_line("F2", 1, "C", "B")]), lake, "ventas", "legacy")
+    other = bronze.run_location(lake, "ventas", "legacy")
+    lines_frame(spark, [sale_line("F2", 1, "C", "B")]).write.parquet(other)
+    with pytest.raises(bronze.RunExistsError):
+        bronze.write_run(frame, lake, "ventas", "legacy")
     history = bronze.history(spark, lake, "ventas")
     assert history.columns == schemas.BRONZE_VENTAS_COLUMNS
     assert sorted(r.nu_factura for r in history.collect()) == ["F1", "F2"]
     assert bronze.history(spark, lake, "feriados").count() == 0
-    assert bronze.run_ids(spark, lake, "ventas") == ["legacy", "run-1"]
+
+
+def test_attempt_without_commit_is_invisible_until_a_replay_completes_it(spark, lake, monkeypatch):
+    frame = lines_frame(spark, [sale_line("F1", 1, "C", "A")])
+    write = bronze.write_observed
+
+    def stops_after_writing(*args):
+        write(*args)
+        raise OSError("stopped by the test")
+
+    monkeypatch.setattr(bronze, "write_observed", stops_after_writing)
+    with pytest.raises(OSError):
+        bronze.write_run(frame, lake, "ventas", "run-1")
+    assert spark.read.option("recursiveFileLookup", "true").parquet(bronze.run_location(lake, "ventas", "run-1")).count() == 1
+    assert bronze.history(spark, lake, "ventas").count() == 0
+    monkeypatch.undo()
+    bronze.write_run(frame, lake, "ventas", "run-1")
+    assert bronze.history(spark, lake, "ventas").count() == 1
 
 
 def test_empty_increment_lands_nothing(spark, lake):
     frame = lines_frame(spark, [sale_line("F1", 1, "C", "A")]).limit(0)
-    location, observed = bronze.stage_and_land(frame, lake, "ventas", "r", None, f"{lake}/_staging/r")
+    location, observed = bronze.stage_and_land(frame, lake, "ventas", "r", None, f"{lake}/_staging-r")
     assert location is None and observed["rows"] == 0
-    assert bronze.run_ids(spark, lake, "ventas") == []
+    assert not any(files for _, _, files in os.walk(lake))
 
 
 def test_snapshot_switches_whole_versions(spark, lake):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlake import jobs
 from basketlake.lake import snapshots, storage
-from basketlake.operators.dedupe import dedupe_latest
+from basketlake.operators.contracts import DataContractError
 from basketlake.plans.load import EmptyHistoryError, LoadRun
 from basketlake.sources.tables import ParquetSources
 from oracle import assert_same_rows
@@ -26,8 +26,8 @@ class LimitedSources(ParquetSources):
         super().__init__(spark, root)
         self.until = until
 
-    def sales_source(self):
-        source = super().sales_source()
+    def sales_source(self, after=None):
+        source = super().sales_source(after)
         return source if self.until is None else source.where(F.col("ts_movimiento") <= self.until)
 
 
@@ -65,3 +65,35 @@ def test_rebuild_on_empty_lake_fails_clearly(spark, root, tmp_path):
     sources = LimitedSources(spark, root, datetime(1900, 1, 1))
     with pytest.raises(EmptyHistoryError):
         LoadRun(spark, sources, str(tmp_path / "empty")).run("rebuild")
+
+
+class ChangedSources(ParquetSources):
+    """The sources after the sales table lost a column, got a new one and changed the type of a third."""
+
+    def sales_source(self, after=None):
+        source = super().sales_source(after).drop("cd_solicitante")
+        return source.withColumn("extra", F.lit(1)).withColumn("nu_item_factura", F.lit("ten"))
+
+
+def test_changed_source_fails_the_load_and_leaves_the_lake(spark, root, tmp_path):
+    lake = str(tmp_path / "lake")
+    LoadRun(spark, LimitedSources(spark, root, datetime(2024, 1, 1)), lake).run()
+    before = {n: snapshots.current_version(spark, lake, "gold", n)["version"] for n in ("product_pairs", "customer_360")}
+    stopped = LoadRun(spark, ChangedSources(spark, root), lake)
+    cursor = stopped.control.read()
+    with pytest.raises(DataContractError, match="missing cd_solicitante.*unexpected extra.*wrong_type nu_item_factura"):
+        stopped.run()
+    assert stopped.control.read() == cursor
+    assert {n: snapshots.current_version(spark, lake, "gold", n)["version"] for n in before} == before
+
+
+def test_full_refresh_and_rebuild_publish_the_same_lake(spark, root, tmp_path):
+    lake = str(tmp_path / "lake")
+    first = LoadRun(spark, ParquetSources(spark, root), lake)
+    counts = manifest(first.run())
+    cursor = first.control.read()
+    refreshed = manifest(LoadRun(spark, ParquetSources(spark, root), lake).run("full_refresh"))
+    rebuilt = manifest(LoadRun(spark, ParquetSources(spark, root), lake).run("rebuild"))
+    assert refreshed == counts
+    assert rebuilt == {k: v for k, v in counts.items() if k[0] != "bronze"}
+    assert first.control.read() == cursor

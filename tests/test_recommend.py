@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import datetime, timezone
 
 from basketlake.operators import affinity, marts, recommend
@@ -75,3 +76,17 @@ def test_profiles_and_summary_keep_the_rules(spark):
     assert "C2" not in by_customer  # zero-value lines are not sales
     profiles = marts.customer_360(fact, fact.sparkSession.createDataFrame([], "customer_id string")).collect()
     assert [(p.customer_id, p.invoice_count, p.recommended_products_count) for p in profiles] == [("C1", 1, 0)]
+
+
+def test_dropping_far_rules_changes_nothing_with_ties_present(spark):
+    draw = random.Random(4)
+    rules = spark.createDataFrame(
+        [(s, r, draw.randrange(2, 5), 0.5, draw.choice([0.5, 0.25]), draw.choice([1.0, 2.0])) for s in range(12) for r in range(30) if s != r],
+        "supporting_product_id string, recommended_product_id string, invoices_together long, support double, confidence double, lift double",
+    )
+    owned = spark.createDataFrame(
+        sorted({(f"C{draw.randrange(9)}", str(draw.randrange(14))) for _ in range(50)}), "customer_id string, product_id string"
+    )
+    at = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    whole = recommend.recommendations(recommend.recommendation_candidates(owned, rules), at, 3)
+    assert sorted(map(str, recommend.top_recommendations(owned, rules, at, 3).collect())) == sorted(map(str, whole.collect()))
