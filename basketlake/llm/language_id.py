@@ -22,7 +22,7 @@ from basketlake.llm.words import Block, blocks
 BINS = 4096
 CENTROIDS = 4
 SAMPLE_ROWS = 600
-MIN_COSINE = 0.08
+MIN_COSINE = 0.06
 UNKNOWN = "und"
 _ROWS = 512
 #: Bytes of ASCII that are not letters all count as one space.
@@ -42,7 +42,7 @@ def ngram_counts(block: Block) -> np.ndarray:
             continue
         code = sum(letters[i : last + i] << np.uint32(8 * i) for i in range(n)) + np.uint32(n << 24)
         spaces = sum((letters[i : last + i] == 0x20).astype(np.uint8) for i in range(n))
-        whole = (text[:last] == text[n - 1 :]) & (spaces < n - 1)
+        whole = (text[:last] == text[n - 1 :]) & (spaces < 2)  # words on their own, with their edges
         bins = (code[whole] * np.uint32(0x9E3779B1)) >> np.uint32(20)
         counts += np.bincount(text[:last][whole] * BINS + bins, minlength=len(counts))
     return counts.reshape(-1, BINS)

@@ -31,6 +31,8 @@ BROADCAST_BYTES = 256 << 20
 COUNTED_TOGETHER = 2_000_000
 BITS_PER_ENTRY = 12
 PROBES = 4
+#: The different words that follow a history grow as this power of how often it occurs.
+FOLLOWERS_POWER = 0.8
 #: Smallest count of each level; an n-gram is taken to have the smallest count of its level.
 LEVELS = np.append(0, np.unique(np.round(2.0 ** (np.arange(120) / 2)).astype(np.int64)))
 END = np.uint64(0x5851F42D4C957F2D)
@@ -73,7 +75,8 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
 
 
 def _bit(keys: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
-    return mix(keys + np.uint64(level * PROBES + probe + 1) * END) % size
+    shift = np.uint64((level * PROBES + probe + 1) * int(END) % 2**64)
+    return mix(keys + shift) % size
 
 
 def _tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -257,7 +260,8 @@ def _scores(text: Tokens, found: np.ndarray, model: Model, strength: float) -> d
     history[starts] = model.texts
     for n in range(model.order - 1):
         count = LEVELS[found["levels"][:, n]]
-        smooth = (count + strength * chance) / (np.maximum(history, count) + strength)
+        weight = strength * np.maximum(history, 1.0) ** FOLLOWERS_POWER
+        smooth = (count + weight * chance) / (np.maximum(history, count) + weight)
         chance = np.where(text.position >= n, smooth, chance)
         history = np.append(0, count[:-1])
     return {
@@ -305,15 +309,15 @@ def score(
     model: Model,
     id_column: str = "doc_id",
     text_column: str = "text",
-    strength: float = 20.0,
+    strength: float = 5.0,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per document: its id, n_tokens, n_known, base_score, score.
 
     Tokens are the words between ASCII white space, A-Z lower-cased, then one end. ``base_score``
     is the log10 probability under smoothed word counts; ``score`` is that under the n-gram model,
-    where each order is smoothed towards the next lower one as if it had ``strength`` more
-    occurrences of the history. A null or empty text has only its end. Repeated rows and ids are
+    where each order is smoothed towards the next lower one. Its share grows with ``strength`` and
+    with the number of words that may follow the history. A null or empty text has only its end. Repeated rows and ids are
     scored each; an empty table gives no rows; other columns are ignored.
     """
     frame = documents.select(

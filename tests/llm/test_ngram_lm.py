@@ -15,7 +15,7 @@ def words(text):
     return [*(text or "").encode().lower().split(), None]
 
 
-def exact_scores(training, texts, strength=20.0):
+def exact_scores(training, texts, strength=5.0):
     """The model with exact counts, in which a pair counts as the smallest count of its level."""
     single = Counter(w for t in training for w in words(t))
     pairs = Counter(p for t in training for p in zip([None, *words(t)], words(t)))
@@ -26,7 +26,8 @@ def exact_scores(training, texts, strength=20.0):
             chance = (single[word] + 0.5) / (total + 0.5 * (distinct + 1))
             held = max(level for level in ngram_lm.LEVELS.tolist() if level <= pairs[before, word])
             base += math.log10(chance)
-            score += math.log10((held + strength * chance) / (max(single[before], held) + strength))
+            weight = strength * max(single[before], 1) ** 0.8
+            score += math.log10((held + weight * chance) / (max(single[before], held) + weight))
         yield len(words(text)), sum(single[w] > 0 for w in words(text)), base, score
 
 
