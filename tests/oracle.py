@@ -16,6 +16,7 @@ SOURCE_TABLES = (
     "materials",
     "material_hierarchy",
     "invoice_lines",
+    "sales_source",
     "holiday_responses",
     "load_cursor",
 )

@@ -1,5 +1,6 @@
 import itertools
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -109,3 +110,21 @@ def test_a_very_large_basket_gives_all_pairs_over_several_tasks(spark, monkeypat
     assert found == expected
     blocks = affinity.basket_blocks(items).where("nu_factura = 'F1'").groupBy("_block").count().collect()
     assert len(blocks) == 8 and max(r["count"] for r in blocks) < 80
+
+
+def test_bundle_rules_match_brute_force(spark):
+    draw = random.Random(2)
+    baskets = {f"F{i}": {draw.choice("ABCDEFG") for _ in range(draw.randrange(1, 6))} for i in range(40)}
+    rows = [(f, p) for f, basket in baskets.items() for p in basket] + [("N1", None), ("N2", None)]
+    minimums = affinity.RuleThresholds(2, 0.05, 0.4, 1.0)
+    total, holding = len(baskets) + 2, lambda *wanted: sum(set(wanted) <= basket for basket in baskets.values())
+    expected = {}
+    for three in itertools.combinations("ABCDEFG", 3):
+        for third in three:
+            a, b = (p for p in three if p != third)
+            together, pair, alone = holding(*three), holding(a, b), holding(third)
+            if together >= 2 and 20 * together >= total and 5 * together >= 2 * pair and together * total >= pair * alone:
+                expected[a, b, third] = (together, together / total, together / pair, (together / pair) / (alone / total))
+    found = affinity.bundle_rules(spark.createDataFrame(rows, "nu_factura string, cd_numero_material string"), minimums).collect()
+    assert {tuple(r)[:3]: tuple(r)[3:4] for r in found} == {k: v[:1] for k, v in expected.items()} and expected
+    assert all(math.isclose(x, y) for r in found for x, y in zip(tuple(r)[4:], expected[tuple(r)[:3]][1:]))

@@ -1,6 +1,6 @@
 import math
 import random
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from basketlake.operators import affinity, marts, recommend
 from basketlake.operators.affinity import RuleThresholds
@@ -90,3 +90,23 @@ def test_dropping_far_rules_changes_nothing_with_ties_present(spark):
     at = datetime(2026, 1, 1, tzinfo=timezone.utc)
     whole = recommend.recommendations(recommend.recommendation_candidates(owned, rules), at, 3)
     assert sorted(map(str, recommend.top_recommendations(owned, rules, at, 3).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_backtest_judges_customers_who_bought_later(spark):
+    day = lambda number: date(2025, 6, number)
+    late = date(2025, 7, 1)
+    fact = sale_fact(spark, [
+        sale_line("I1", 1, "C1", "A", day=day(1)), sale_line("I1", 2, "C1", "B", day=day(1)), sale_line("I1", 3, "C1", "D", day=day(1)),
+        sale_line("I2", 1, "C2", "A", day=day(2)), sale_line("I2", 2, "C2", "B", day=day(2)), sale_line("I2", 3, "C2", "D", day=day(2)),
+        sale_line("I3", 1, "C3", "A", day=day(3)), sale_line("I4", 1, "C4", "A", day=day(4)), sale_line("I5", 1, "C5", "A", day=day(4)),
+        sale_line("I6", 1, "C3", "B", day=late), sale_line("I7", 1, "C3", "B", day=late), sale_line("I8", 1, "C4", "Z", day=late),
+        sale_line("I9", 1, "C5", "B", day=None),
+    ])
+
+    def made(lines):
+        pairs = affinity.product_pairs(affinity.basket_items(lines))
+        rules = affinity.association_rules(pairs, RuleThresholds(2, 0.0, 0.0, 0.0))
+        return recommend.top_recommendations(recommend.purchases(lines), rules, GENERATED, 10)
+
+    found = {r.recommendation_rank: (r.customers, r.hits, r.hit_rate) for r in recommend.backtest(fact, datetime(2025, 7, 1), made).collect()}
+    assert found == {1: (2, 1, 0.5), 2: (2, 0, 0.0)}
