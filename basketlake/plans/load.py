@@ -114,10 +114,11 @@ class LoadRun:
         increment = extract_sales(as_declared(source, schemas.VENTAS_DDL, "ventas"), after)
         if dates:
             increment = increment.where(F.col("fc_movimiento").between(*map(F.lit, dates)))
-        staging = f"{self.lake}/_staging-{self.run_id}"
-        location, observed = bronze.stage_and_land(
-            stamped(increment), self.lake, "ventas", self.run_id, self.started_at.date(), staging
-        )
+        place = (self.lake, "ventas", self.run_id, self.started_at.date())
+        if after is None and dates is None and not increment.isEmpty():
+            location, observed = bronze.write_run(stamped(increment), *place)  # the whole source, so never staged
+        else:
+            location, observed = bronze.stage_and_land(stamped(increment), *place, f"{self.lake}/_staging-{self.run_id}")
         rows = int(observed["rows"])
         manifest = [("bronze", "ventas", rows)] if location else []
         return LandedIncrement(rows, observed["latest"], manifest)
