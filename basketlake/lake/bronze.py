@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake import schemas

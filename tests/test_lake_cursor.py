@@ -2,7 +2,6 @@ import os
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketlake import schemas
 from basketlake.lake import bronze, snapshots
