@@ -2,10 +2,10 @@
 
 The parser's events are cut into lines, one for each block of the page. A line's ratio is its
 number of characters for each tag in it; the ratios are smoothed along the page with a Gaussian,
-and lines above a share of their standard deviation form the content clusters. A cluster stands for
-the article around it, so short paragraphs next to long ones stay; without an article element it
-stands for the lines from its first to its last. Lines inside menus, adverts and the like take part
-in the ratios but are never content.
+and lines above a share of their standard deviation form the content clusters, wherever they lie. A
+cluster inside an article element stands for the whole article, so short paragraphs next to long ones
+stay; clusters outside of articles stand for the lines from the first to the last of them. Lines
+inside menus, adverts and the like take part in the ratios but are never content.
 """
 
 from __future__ import annotations
@@ -144,13 +144,10 @@ def main_text(html: str) -> str:
     content = content_lines(ratios) & free
     if not content.any():
         content = free & (ratios == ratios[free].max())
-    if roots[free].any():
-        found = np.unique(roots[content & (roots > 0)])
-        kept = np.isin(roots, found) if len(found) else roots > 0
-    else:
-        places = np.flatnonzero(content)
-        kept = np.arange(len(free)) <= places[-1]
-        kept[: places[0]] = False
+    kept = content | np.isin(roots, roots[content & (roots > 0)])
+    outside = roots == 0
+    if len(places := np.flatnonzero(content & outside)):
+        kept[places[0] : places[-1]] |= outside[places[0] : places[-1]]
     return " ".join(t for t, keep in zip(page.texts, kept & free, strict=True) if keep)
 
 

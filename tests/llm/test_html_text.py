@@ -26,6 +26,9 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
         ("<div><a>1</a><a>2</a><a>3</a></div><div><p>Long text in a page without an article.</p><p>Ok.</p><p>Another long text at its end.</p></div>"
          "<div><a>4</a><a>5</a><a>6</a><a>7</a><a>8</a></div><div><a>4</a><a>5</a><a>6</a><a>7</a><a>8</a></div><div><a>9</a></div>",
          "Long text in a page without an article. Ok. Another long text at its end."),
+        ("<div><p>The main text of this page lies in a plain element.</p><p>It goes on for one more paragraph.</p></div>"
+         "<article><a>1</a><a>2</a><a>3</a><a>4</a></article>",
+         "The main text of this page lies in a plain element. It goes on for one more paragraph."),
         ("<article>" + "<p>word</p>" * 50_000 + "</article>", " ".join(["word"] * 50_000)),
         ("<b>" * 3000 + "deep", "deep"),
     ],
