@@ -3,9 +3,10 @@
 The parser's events are cut into lines, one for each block of the page. A line's ratio is its
 number of characters for each tag in it; the ratios are smoothed along the page with a Gaussian,
 and lines above a share of their standard deviation form the content clusters, wherever they lie. A
-cluster inside an article element stands for the whole article, so short paragraphs next to long ones
-stay; clusters outside of articles stand for the lines from the first to the last of them. Lines
-inside menus, adverts and the like take part in the ratios but are never content.
+cluster inside an article element stands for the whole article. Elsewhere it stands for all lines
+beside it in the same parent element and for headings just before them, and the lines between two
+clusters stay too, so short titles and paragraphs are kept with the long ones. Lines inside menus,
+adverts and the like take part in the ratios but are never content.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Blocks of running text; their lines lie beside those of the element around them.
+FLOW = HEADINGS | frozenset("address blockquote caption dd details dl dt figcaption figure hr li ol p pre summary table tbody tfoot thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the main text.
 BOILERPLATE = frozenset(
@@ -43,30 +48,45 @@ SIGMA = 1.0
 THRESHOLD = 0.5
 
 
+class Place(NamedTuple):
+    """Where a line lies: the number of its ``article``, of the element that ``holds`` it and of the one ``around`` that."""
+
+    name: str = ""
+    boilerplate: bool = False
+    article: int = 0
+    holds: int = 0
+    around: int = 0
+    heading: bool = False
+    link: bool = False
+
+
 class Lines(HTMLParser):
-    """Lines of a page: ``texts``, ``tags`` in each, whether it is ``open`` to be content, and its ``roots``."""
+    """Lines of a page: ``texts``, ``tags`` in each and ``places``.
+
+    A line right in a div or the like is a paragraph of its own, beside those around the div, unless
+    it is made of links alone.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.texts: list[str] = []
         self.tags: list[int] = []
-        self.open: list[bool] = []
-        self.roots: list[int] = []
+        self.places: list[Place] = []
         self._parts: list[str] = []
         self._count = 0
-        #: Open elements as (name, inside boilerplate, number of the article around).
-        self._stack: list[tuple[str, bool, int]] = [("", False, 0)]
-        self._articles = 0
+        self._plain = False
+        self._stack = [Place()]
+        self._elements = 0
 
     def end_line(self) -> None:
         if text := SPACE.sub(" ", "".join(self._parts)).strip():
-            _, boilerplate, root = self._stack[-1]
+            place = self._stack[-1]
             self.texts.append(text)
             self.tags.append(self._count)
-            self.open.append(not boilerplate)
-            self.roots.append(root)
+            self.places.append(place if self._plain else place._replace(around=place.holds))
             self._count = 0
         self._parts.clear()
+        self._plain = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -77,10 +97,14 @@ class Lines(HTMLParser):
         if tag in VOID:
             self._parts.append(" " if tag == "br" else "")
             return
-        _, boilerplate, root = self._stack[-1]
+        _, boilerplate, root, holds, around, heading, link = self._stack[-1]
+        self._elements += 1
         if tag in ROOTS and not root:
-            self._articles += 1
-            root = self._articles
+            root = self._elements
+        if tag in FLOW:
+            around, heading = holds, tag in HEADINGS
+        elif tag in BLOCKS:
+            holds, around, heading = self._elements, holds, False
         named = dict(attrs)
         marks = {x for key in ("class", "id") for x in re.split(r"[^a-z0-9]+", (named.get(key) or "").lower())}
         hidden = (
@@ -92,12 +116,12 @@ class Lines(HTMLParser):
         )
         if hidden and not boilerplate:
             self.end_line()
-        self._stack.append((tag, boilerplate or hidden, root))
+        self._stack.append(Place(tag, boilerplate or hidden, root, holds, around, heading, link or tag == "a"))
 
     def _close_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, and a new list item the one before."""
         for depth in range(len(self._stack) - 1, 0, -1):
-            name = self._stack[depth][0]
+            name = self._stack[depth].name
             if name == "p" or (name == tag == "li"):
                 del self._stack[depth:]
                 return
@@ -109,14 +133,16 @@ class Lines(HTMLParser):
             self.end_line()
         self._count += 1
         for depth in range(len(self._stack) - 1, 0, -1):
-            if self._stack[depth][0] == tag:
-                if self._stack[depth][1] and not self._stack[depth - 1][1]:
+            if self._stack[depth].name == tag:
+                if self._stack[depth].boilerplate and not self._stack[depth - 1].boilerplate:
                     self.end_line()
                 del self._stack[depth:]
                 return
 
     def handle_data(self, data: str) -> None:
         self._parts.append(data)
+        if not self._plain and not self._stack[-1].link:
+            self._plain = not data.isspace()
 
 
 def content_lines(ratios: np.ndarray, sigma: float = SIGMA, threshold: float = THRESHOLD) -> np.ndarray:
@@ -137,17 +163,23 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not any(page.open):
+    if all(place.boilerplate for place in page.places):
         return ""
-    free, roots = np.array(page.open), np.array(page.roots)
+    _, hidden, roots, holds, around, headings, _ = map(np.array, zip(*page.places, strict=True))
+    free = ~hidden
     ratios = np.array([len(t) for t in page.texts]) / np.maximum(1, page.tags)
     content = content_lines(ratios) & free
     if not content.any():
         content = free & (ratios == ratios[free].max())
     kept = content | np.isin(roots, roots[content & (roots > 0)])
-    outside = roots == 0
+    outside = free & (roots == 0)
     if len(places := np.flatnonzero(content & outside)):
         kept[places[0] : places[-1]] |= outside[places[0] : places[-1]]
+        near = np.union1d(holds[places], around[places])
+        kept |= outside & (np.isin(holds, near) | np.isin(around, near))
+        lines = np.flatnonzero(outside)
+        for line, following in zip(lines[-2::-1], lines[:0:-1], strict=True):
+            kept[line] |= headings[line] & kept[following]
     return " ".join(t for t, keep in zip(page.texts, kept & free, strict=True) if keep)
 
 

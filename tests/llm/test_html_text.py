@@ -29,6 +29,10 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
         ("<div><p>The main text of this page lies in a plain element.</p><p>It goes on for one more paragraph.</p></div>"
          "<article><a>1</a><a>2</a><a>3</a><a>4</a></article>",
          "The main text of this page lies in a plain element. It goes on for one more paragraph."),
+        (f"<div><a>1</a><a>2</a><a>3</a></div><h1>Short title</h1><p>{'long ' * 60}</p><p>{'text ' * 60}</p><p>Ok.</p><div><a>4</a><a>5</a></div>",
+         f"Short title {'long ' * 60}{'text ' * 60}Ok."),
+        (f"<section><div><h1>Title</h1></div><div>Intro.</div><div>{'long ' * 60}</div><div>Ok.</div></section><div><p><a>4</a><a>5</a></p></div>",
+         f"Title Intro. {'long ' * 60}Ok."),
         ("<article>" + "<p>word</p>" * 50_000 + "</article>", " ".join(["word"] * 50_000)),
         ("<b>" * 3000 + "deep", "deep"),
     ],
