@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -36,20 +37,36 @@ BOILERPLATE = frozenset(
     "aside button canvas dialog footer form head iframe input menu nav noscript object script select style svg template textarea".split()
 )
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
-#: Words in a class or id that mark an element as boilerplate.
+#: Class names and ids that mark an element as boilerplate, alone or put together (``cookie-notice``).
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus menu modal nav"
     " navbar navigation newsletter notice notices popup promo related respond share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Words that such a name may have besides.
+NEUTRAL = frozenset(
+    "area articles bar block box buttons container inner item items links list main posts section site stories top widget wrap wrapper".split()
+)
 ROOTS = frozenset(("article", "main"))
-PAGE = frozenset(("html", "body", "main"))
+#: Elements that no class name hides.
+PAGE = frozenset(("html", "body", "main", "article"))
 SPACE = re.compile(r"\s+")
 SIGMA = 1.0
 THRESHOLD = 0.5
 
 
+@lru_cache(1 << 14)
+def is_mark(name: str) -> bool:
+    """Whether a whole class name says boilerplate; ``has-sidebar`` or ``category-social`` do not."""
+    parts = re.findall(r"[^\W_]+", name.lower())
+    return not MARKS.isdisjoint(parts) and all(p in MARKS or p in NEUTRAL or p.isdigit() for p in parts)
+
+
 class Place(NamedTuple):
-    """Where a line lies: the number of its ``article``, of the element that ``holds`` it and of the one ``around`` that."""
+    """Where a line lies: the number of its ``article``, of the element that ``holds`` it and of the one ``around`` that.
+
+    ``mark`` is the number of the innermost element around it whose class name says boilerplate, and
+    ``story`` whether an article element, not only a main element, is around it.
+    """
 
     name: str = ""
     boilerplate: bool = False
@@ -58,6 +75,8 @@ class Place(NamedTuple):
     around: int = 0
     heading: bool = False
     link: bool = False
+    mark: int = 0
+    story: bool = False
 
 
 class Lines(HTMLParser):
@@ -74,6 +93,8 @@ class Lines(HTMLParser):
         self.places: list[Place] = []
         self._parts: list[str] = []
         self._count = 0
+        #: For each mark the one around it and whether it lies in an article; number 0 is the page.
+        self._marks = [(0, True)]
         self._plain = False
         self._stack = [Place()]
         self._elements = 0
@@ -97,7 +118,7 @@ class Lines(HTMLParser):
         if tag in VOID:
             self._parts.append(" " if tag == "br" else "")
             return
-        _, boilerplate, root, holds, around, heading, link = self._stack[-1]
+        _, boilerplate, root, holds, around, heading, link, mark, story = self._stack[-1]
         self._elements += 1
         if tag in ROOTS and not root:
             root = self._elements
@@ -106,17 +127,19 @@ class Lines(HTMLParser):
         elif tag in BLOCKS:
             holds, around, heading = self._elements, holds, False
         named = dict(attrs)
-        marks = {x for key in ("class", "id") for x in re.split(r"[^a-z0-9]+", (named.get(key) or "").lower())}
         hidden = (
             tag in BOILERPLATE
             or (tag == "header" and not root)
             or (named.get("role") or "").lower() in ROLES
             or "hidden" in named
-            or (tag not in PAGE and not MARKS.isdisjoint(marks))
         )
-        if hidden and not boilerplate:
+        marked = tag not in PAGE and any(is_mark(x) for key in ("class", "id") for x in (named.get(key) or "").split())
+        if (hidden or marked) and not boilerplate:
             self.end_line()
-        self._stack.append(Place(tag, boilerplate or hidden, root, holds, around, heading, link or tag == "a"))
+            if marked:
+                self._marks.append((mark, story))
+                mark = len(self._marks) - 1
+        self._stack.append(Place(tag, boilerplate or hidden, root, holds, around, heading, link or tag == "a", mark, story or tag == "article"))
 
     def _close_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, and a new list item the one before."""
@@ -134,7 +157,8 @@ class Lines(HTMLParser):
         self._count += 1
         for depth in range(len(self._stack) - 1, 0, -1):
             if self._stack[depth].name == tag:
-                if self._stack[depth].boilerplate and not self._stack[depth - 1].boilerplate:
+                inner, outer = self._stack[depth], self._stack[depth - 1]
+                if (inner.boilerplate, inner.mark) != (outer.boilerplate, outer.mark):
                     self.end_line()
                 del self._stack[depth:]
                 return
@@ -144,6 +168,26 @@ class Lines(HTMLParser):
         if not self._plain and not self._stack[-1].link:
             self._plain = not data.isspace()
 
+    def free(self) -> np.ndarray:
+        """Which lines may be content.
+
+        A class name does not hide an element that holds most of the page's text, unless there is an
+        article apart from it: long comments below a short article stay hidden.
+        """
+        sizes, stories = [0] * len(self._marks), [0] * len(self._marks)
+        for text, place in zip(self.texts, self.places, strict=True):
+            if not place.boilerplate:
+                sizes[place.mark] += len(text)
+                stories[place.mark] += len(text) * place.story
+        for mark in range(len(self._marks) - 1, 0, -1):
+            sizes[self._marks[mark][0]] += sizes[mark]
+            stories[self._marks[mark][0]] += stories[mark]
+        hides = [False]
+        for mark, (around, in_story) in enumerate(self._marks[1:], 1):
+            most = 2 * sizes[mark] > sizes[0] and (in_story or stories[mark] == stories[0])
+            hides.append(hides[around] or not most)
+        return np.array([not (place.boilerplate or hides[place.mark]) for place in self.places], dtype=bool)
+
 
 def content_lines(ratios: np.ndarray, sigma: float = SIGMA, threshold: float = THRESHOLD) -> np.ndarray:
     """Which lines are in a content cluster: those above the threshold both smoothed and by themselves.
@@ -163,10 +207,10 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if all(place.boilerplate for place in page.places):
+    free = page.free()
+    if not free.any():
         return ""
-    _, hidden, roots, holds, around, headings, _ = map(np.array, zip(*page.places, strict=True))
-    free = ~hidden
+    roots, holds, around, headings = np.array([(p.article, p.holds, p.around, p.heading) for p in page.places]).T
     ratios = np.array([len(t) for t in page.texts]) / np.maximum(1, page.tags)
     content = content_lines(ratios) & free
     if not content.any():
@@ -179,7 +223,7 @@ def main_text(html: str) -> str:
         kept |= outside & (np.isin(holds, near) | np.isin(around, near))
         lines = np.flatnonzero(outside)
         for line, following in zip(lines[-2::-1], lines[:0:-1], strict=True):
-            kept[line] |= headings[line] & kept[following]
+            kept[line] |= headings[line] and kept[following]
     return " ".join(t for t, keep in zip(page.texts, kept & free, strict=True) if keep)
 
 

@@ -33,6 +33,10 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
          f"Short title {'long ' * 60}{'text ' * 60}Ok."),
         (f"<section><div><h1>Title</h1></div><div>Intro.</div><div>{'long ' * 60}</div><div>Ok.</div></section><div><p><a>4</a><a>5</a></p></div>",
          f"Title Intro. {'long ' * 60}Ok."),
+        ('<div class="has-sidebar"><article class="post category-social"><p>Text.</p></article><div class="sidebar">Other.</div></div>', "Text."),
+        ('<article class="social"><p>Text.</p><div class="ad-box">Buy.</div></article>', "Text."),
+        ('<div id="sidebar"><p>All text of the page is in here.</p><p class="share">Send it.</p></div><p>x</p>', "All text of the page is in here."),
+        ('<article><p>Short.</p></article><div class="comments"><p>A reader says much more than the article does.</p></div>', "Short."),
         ("<article>" + "<p>word</p>" * 50_000 + "</article>", " ".join(["word"] * 50_000)),
         ("<b>" * 3000 + "deep", "deep"),
     ],
