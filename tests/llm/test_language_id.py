@@ -17,6 +17,21 @@ def test_nearest_language_and_rejection(spark):
     assert foreign.rejected and foreign.lang_pred in ("a", "b")
 
 
+def test_unlearned_languages_are_rejected(spark, data_dir):
+    model = language_id.train(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet"))
+    #: The last two are made up for the test: letters without meaning.
+    foreign = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. " * 5,
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        " ".join(f"{i * i * 7919:x}{i * 104729:x}qz" for i in range(1, 300)),
+        "xqzv kjwq pfgh zzkx wvbq jjkp qqxz vwkz hxqj bzkf",
+    ]
+    known = ["the", "the of and to", "der die und", "que la de", "le la et les"]
+    found = language_id.identify(spark.createDataFrame(list(enumerate(foreign + known)), "doc_id int, text string"), model)
+    assert [r.rejected for r in found.orderBy("doc_id").collect()] == [True] * len(foreign) + [False] * len(known)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language_id.train(none)
