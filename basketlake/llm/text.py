@@ -41,6 +41,23 @@ def sized_broadcast(frame: DataFrame, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= rows else frame
 
 
+def with_row_key(
+    documents: DataFrame, smallest: bool = False, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The documents with a column ``_row``, never null, that only rows with the same id and text share.
+
+    It is the id if no id is null or repeated. Otherwise it sorts like the id, and a null id comes
+    after all others in a search for the largest key or, if asked, for the ``smallest``.
+    """
+    name = F.col(id_column)
+    unclear = documents.groupBy(name).agg(F.count("*").alias("_rows")).where(name.isNull() | (F.col("_rows") > 1))
+    if unclear.isEmpty():
+        return documents.withColumn("_row", name)
+    return documents.withColumn(
+        "_row", F.struct((name.isNull() == F.lit(smallest)).alias("rank"), name.alias("id"), F.xxhash64(text_column).alias("text"))
+    )
+
+
 def without(documents: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Documents whose id is not among ``ids`` (one column, named alike); null ids stay."""
     return documents.join(sized_broadcast(settle(ids.where(F.col(id_column).isNotNull()).distinct())), id_column, "left_anti")

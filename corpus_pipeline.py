@@ -1,7 +1,8 @@
 """Make training sequences from raw documents, one written stage after the other.
 
 Every stage takes the documents its predecessor kept and returns them with the same columns; the
-last returns the pieces of the packed sequences. Texts that are null or have no letter leave in the
+last returns the pieces of the packed sequences. Each row is judged by its own text, also if its id is
+null or stands for several texts. Texts that are null or have no letter leave in the
 first stage. Extra columns pass through; an empty table passes every stage.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlake.llm import decontaminate, exact_dedup, language_id, packing, simhash
 from basketlake.llm.jobs import TOKENIZER
-from basketlake.llm.text import one_of_each, read_table, without
+from basketlake.llm.text import one_of_each, read_table, with_row_key, without
 from basketlake.session import job, new_work_folder
 
 
@@ -29,21 +30,26 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 @job
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of equal texts."""
-    return one_of_each(docs, exact_dedup.duplicate_groups(docs).select("doc_id", "kept"))
+    rows = with_row_key(docs)
+    found = exact_dedup.duplicate_groups(rows, "_row")
+    return one_of_each(rows, found.select(F.col("doc_id").alias("_row"), "kept"), "_row").select(docs.columns)
 
 
 @job
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of near copies by SimHash."""
-    found = simhash.near_duplicates(docs)
-    return one_of_each(docs, found.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    rows = with_row_key(docs, smallest=True)
+    found = simhash.near_duplicates(rows, "_row")
+    kept = F.col("doc_id") == F.col("component_id")
+    return one_of_each(rows, found.select(F.col("doc_id").alias("_row"), kept.alias("kept")), "_row").select(docs.columns)
 
 
 @job
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not repeat the benchmark."""
-    found = decontaminate.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return without(docs, found.where("contaminated").select("doc_id"))
+    rows = with_row_key(docs)
+    found = decontaminate.contamination(rows, read_table(spark, sf_dir, "benchmark"), "_row")
+    return without(rows, found.where("contaminated").select("_row"), "_row").select(docs.columns)
 
 
 @job

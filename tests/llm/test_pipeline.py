@@ -40,6 +40,20 @@ def test_stages_take_odd_rows(spark, data_dir):
         corpus_pipeline.packed(spark, docs, "").collect()
 
 
+def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    quoted = max((r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()), key=len)
+    clean = " ".join(f"word{i}" for i in range(60))
+    other = " ".join(f"thing{i * i}" for i in range(60))
+    exact = spark.createDataFrame([(None, clean), (None, clean.upper()), (3, clean), (None, other), (None, other), (3, quoted)], "doc_id long, text string")
+    rows = lambda frame: sorted(map(tuple, frame.collect()), key=str)
+    assert rows(corpus_pipeline.exact_copies(spark, exact, folder)) == sorted([(3, clean), (None, other), (3, quoted)], key=str)
+    near = spark.createDataFrame([(None, clean), (None, clean.replace(" ", "  ")), (4, clean + " "), (4, other)], "doc_id long, text string")
+    assert rows(corpus_pipeline.near_copies(spark, near, folder)) == sorted([(4, clean + " "), (4, other)], key=str)
+    mixed = spark.createDataFrame([(None, quoted), (None, clean), (5, quoted), (5, other)], "doc_id long, text string")
+    assert rows(corpus_pipeline.clean_of_benchmarks(spark, mixed, folder)) == sorted([(None, clean), (5, other)], key=str)
+
+
 def test_run_writes_every_stage(spark, data_dir):
     found = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert found.count() > 0 and {"sequence_id", "offset"} <= set(found.columns)
