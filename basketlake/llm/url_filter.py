@@ -52,7 +52,7 @@ class Rule(NamedTuple):
 COMMON_RULES = [
     Rule("/cgi-bin/", "block"),
     Rule("/wp-admin/", "block"),
-    Rule("/wp-login.php?", "block"),
+    Rule("/wp-login.php", "block"),
     Rule("||doubleclick.net/", "block"),
     Rule("||googlesyndication.com/", "block"),
 ]

@@ -46,3 +46,16 @@ def test_index_never_misses_a_rule(spark, data_dir):
 
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], "page_id long, url string"), []).count() == 0
+
+
+def test_every_common_rule_blocks_a_page(spark):
+    urls = {
+        "/cgi-bin/": "http://a.net/cgi-bin/x",
+        "/wp-admin/": "http://a.net/wp-admin/",
+        "/wp-login.php": "http://a.net/blog/wp-login.php?redirect_to=x",
+        "||doubleclick.net/": "http://ad.doubleclick.net/x",
+        "||googlesyndication.com/": "http://googlesyndication.com/x",
+    }
+    pages = spark.createDataFrame(list(urls.items()), "page_id string, url string")
+    found = judge(pages, COMMON_RULES).collect()
+    assert {(r.page_id, r.pattern, r.verdict) for r in found} == {(r.pattern, r.pattern, "block") for r in COMMON_RULES}
