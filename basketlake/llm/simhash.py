@@ -1,7 +1,6 @@
-"""Near duplicates by SimHash fingerprints, linked through multi-index hashing.
+"""Near duplicates by SimHash fingerprints, linked through the values one bit away.
 
-A fingerprint is looked up under every value of a small Hamming ball (one bit) in each of its
-segments, the other segments unchanged. Both of two fingerprints do so and meet half-way, so all
+A fingerprint is looked up under itself and every value that differs from it in one bit. Both of two fingerprints do so and meet half-way, so all
 pairs within two bits share a key, and a key holds at most 65 different fingerprints however many
 near copies there are. Found matches are verified by their complete distance. Copies with one
 fingerprint take part once.
@@ -64,14 +63,9 @@ def fingerprints(
     return frame.mapInArrow(run, f"doc_id {kind}, fingerprint long")
 
 
-def links(nodes: DataFrame, segments: int = 4) -> DataFrame:
+def links(nodes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all rows of (node, fingerprint) within two bits of each other."""
-    width = 64 // segments
-    balls = [
-        F.array(*[F.lit((1 << bit) - (1 << 64 if bit == 63 else 0)) for bit in range(s * width, (s + 1) * width)])
-        for s in range(segments)
-    ]
-    flips = F.concat(F.array(F.lit(0).cast("long")), *balls)
+    flips = F.array(*[F.lit(flip).cast("long") for flip in (0, *(1 << bit for bit in range(63)), -(1 << 63))])
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Each row becomes 65, so the few partitions of a small table are dealt out first.
     table = nodes.repartition(tasks).select("node", "fingerprint", F.explode(flips).alias("flip")).select(
