@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.llm import (
+    bpe,
     decontaminate,
     exact_dedup,
     html_text,
@@ -124,3 +125,16 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(documents.drop("lang"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
     )
+
+
+@job
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to; see $TOKENIZER_DIR."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    encoded = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), file).drop("text")
+    return bpe.decode(encoded, file).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
