@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from basketlake.llm.words import parts
+
 REMEMBERED_WORDS = 400_000
 BLOCK_CHARS = 2 << 20
 _NO_PAIR = np.iinfo(np.int64).max
-_SPACE = re.compile(r"[ \t-\r]")
 
 
 class Merges:
@@ -98,10 +99,10 @@ class Coder:
         if len(texts) != len(words):  # a word holds the separator
             texts = [normalize(word.decode()) for word in words]
         starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(texts))
-        owner = np.searchsorted(starts, [span[0] for _, span in parts], "right") - 1
-        letters = np.frombuffer("".join(part for part, _ in parts).encode("utf-32-le"), dtype=np.uint32)
-        sizes = np.array([len(part) for part, _ in parts], dtype=np.int64)
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(texts))
+        owner = np.searchsorted(starts, [span[0] for _, span in split], "right") - 1
+        letters = np.frombuffer("".join(part for part, _ in split).encode("utf-32-le"), dtype=np.uint32)
+        sizes = np.array([len(part) for part, _ in split], dtype=np.int64)
         symbols = self.inner[letters]
         ends = np.cumsum(sizes) - 1
         symbols[ends] = self.last[letters[ends]]
@@ -125,12 +126,12 @@ class Coder:
     def decode(self, ids: bytes) -> str:
         """The tokens of the ids, joined by spaces; ids that are not in the vocabulary are left out."""
         numbers = np.frombuffer(ids, dtype="<u4")
-        parts = []
+        found = []
         for first in range(0, len(numbers), BLOCK_CHARS):
             part = numbers[first : first + BLOCK_CHARS]
             names = self.names[part[part < len(self.names)]]
-            parts.append(" ".join(names[names != None]))  # noqa: E711
-        return " ".join(filter(None, parts))
+            found.append(" ".join(filter(None, names)))
+        return " ".join(filter(None, found))
 
 
 @lru_cache(maxsize=1)
@@ -139,16 +140,6 @@ def coder(content: str) -> Coder:
     return Coder(content)
 
 
-def _cut(text: str) -> Iterator[str]:
-    """A long text in parts that end at white space."""
-    first = 0
-    while first < len(text):
-        space = _SPACE.search(text, first + BLOCK_CHARS)
-        end = space.end() if space else len(text)
-        yield text[first:end]
-        first = end
-
-
 def encode_all(known: Coder, texts: Iterable[str]) -> Iterator[bytes]:
     """The ids of each text; short texts are encoded together, long ones part by part."""
     waiting, size = [], 0
@@ -156,7 +147,7 @@ def encode_all(known: Coder, texts: Iterable[str]) -> Iterator[bytes]:
         if len(text) > BLOCK_CHARS:
             yield from known.encode(waiting)
             waiting, size = [], 0
-            yield b"".join(known.encode([part])[0] for part in _cut(text))
+            yield b"".join(known.encode([part])[0] for part in parts(text, BLOCK_CHARS))
             continue
         waiting.append(text)
         size += len(text)

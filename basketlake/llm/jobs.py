@@ -11,6 +11,7 @@ from basketlake.llm import (
     bpe,
     decontaminate,
     exact_dedup,
+    filter_audit,
     html_text,
     language_id,
     ngram_lm,
@@ -138,3 +139,13 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+@job
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five corpus filters removes from each source, in every order of the filters."""
+    marks = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    )
+    judged = filter_audit.judge(read_table(spark, folder, "documents"))
+    return filter_audit.interactions(judged.join(marks, "doc_id", "left"))

@@ -7,6 +7,7 @@ a text longer than a block is a block of its own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 BLOCK_BYTES = 2 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
+_SPACE = re.compile(r"[ \t-\r]")
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
@@ -41,6 +43,16 @@ class Block(NamedTuple):
     offsets: np.ndarray
 
 
+def parts(text: str, size: int = BLOCK_BYTES) -> Iterator[str]:
+    """A text in parts of about ``size`` characters that end at ASCII white space, so no word is cut."""
+    first = 0
+    while first < len(text):
+        space = _SPACE.search(text, first + size)
+        end = space.end() if space else len(text)
+        yield text[first:end]
+        first = end
+
+
 class Words(NamedTuple):
     """Words in order: byte spans, and for text i the words counts[:i].sum() and on."""
 
