@@ -18,6 +18,7 @@ from basketlake.llm import (
     packing,
     quality,
     simhash,
+    source_audit,
     url_filter,
 )
 from basketlake.llm.text import fold, read_table
@@ -149,3 +150,9 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     )
     judged = filter_audit.judge(read_table(spark, folder, "documents"))
     return filter_audit.interactions(judged.join(marks, "doc_id", "left"))
+
+
+@job
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which terms mark each source."""
+    return source_audit.divergence(read_table(spark, folder, "documents"))

@@ -53,6 +53,23 @@ def parts(text: str, size: int = BLOCK_BYTES) -> Iterator[str]:
         first = end
 
 
+def cut(block: Block, size: int = 4 * BLOCK_BYTES) -> Iterator[Block]:
+    """The block itself, or if it is one text over ``size`` bytes, parts of it that end at ASCII white space."""
+    if len(block.data) <= size or len(block.offsets) > 2:
+        yield block
+        return
+    first = 0
+    while first < len(block.data):
+        end, space = first + size, []
+        while end < len(block.data) and not len(space):
+            window = block.data[end : end + 65536]
+            space = np.flatnonzero(~NOT_SPACE[window])
+            end += int(space[0]) + 1 if len(space) else len(window)
+        data = block.data[first:end]
+        yield Block(block.first, data, np.array([0, len(data)]))
+        first = end
+
+
 class Words(NamedTuple):
     """Words in order: byte spans, and for text i the words counts[:i].sum() and on."""
 
