@@ -590,6 +590,7 @@ def load_rebuild(spark: SparkSession, root: str) -> DataFrame:
     lake = new_work_folder(spark, "lake")
     first = load_run(spark, root, lake)
     first.land_sales(full_refresh=True)
+    first.bronze.commit()
     first.control.advance(
         read_table(spark, root, "invoice_lines").agg(F.max("ts_movimiento")).first()[0]
     )

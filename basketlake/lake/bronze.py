@@ -6,29 +6,29 @@ Every load run writes each dataset as a new folder, either
 dataset is every run read as one table with the contract schema; the folder
 names add no columns.
 
-A run is written straight to its place, in a subfolder of its own for each
-attempt, and never moved, so object stores serve as well as file systems. The
-dataset's run log names an attempt before it is written and commits it
-afterwards; readers leave out attempts that were never committed. Writing a
-run id that is committed fails. Run folders that the log does not know, such
-as those written by other tools, count as committed.
+A run may hold several datasets. Each is written straight to its place, in a
+subfolder of the run's attempt, and never moved, so object stores serve as well
+as file systems. One small file commits all datasets of the run at once: until
+then readers leave the attempt out, and a run that stopped shows none of them.
+The log of runs is only listed, never read as a whole. Writing a run id that is
+committed fails. Run folders that the log does not know, such as those written
+by other tools, count as committed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from datetime import date, datetime, timezone
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake import schemas
 from basketlake.lake import storage
 
-
-RUN_LOG_DDL = (
-    "run_id string, location string, committed boolean, rows bigint, latest timestamp_ntz, logged_at timestamp"
-)
+_BEGUN, _COMMITTED = ".begun", ".json"
 
 
 class RunExistsError(FileExistsError):
@@ -69,49 +69,87 @@ def add_ingestion_metadata(
     )
 
 
-def run_log(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
-    """Every attempt (committed false) and commit (committed true) of the dataset's runs."""
-    location = f"{bronze_root(lake, dataset)}/_runs"
-    if not storage.exists(spark, location):
-        return spark.createDataFrame([], RUN_LOG_DDL)
-    return spark.read.schema(RUN_LOG_DDL).parquet(location)
+def _log_folder(lake: str) -> str:
+    return f"{lake.rstrip('/')}/bronze/_runs"
 
 
-def _log(spark: SparkSession, lake: str, dataset: str, run_id: str, location: str, observed: dict | None) -> None:
-    done = observed or {}
-    row = (run_id, location, observed is not None, done.get("rows"), done.get("latest"), datetime.now(timezone.utc))
-    spark.createDataFrame([row], RUN_LOG_DDL).coalesce(1).write.mode("append").parquet(
-        f"{bronze_root(lake, dataset)}/_runs"
-    )
+def _attempts(spark: SparkSession, lake: str, ending: str) -> dict[str, str]:
+    """Attempts in the log that have a file with this ending, each with its run id."""
+    names = [n.removesuffix(ending) for n in storage.child_names(spark, _log_folder(lake)) if n.endswith(ending)]
+    return {name.rsplit("~", 1)[1]: name.rsplit("~", 1)[0] for name in names}
 
 
-def committed_run(spark: SparkSession, lake: str, dataset: str, run_id: str) -> Row | None:
-    """The commit of a run (location, rows, latest change time), or None."""
-    return run_log(spark, lake, dataset).where((F.col("run_id") == run_id) & F.col("committed")).first()
+def committed_run(spark: SparkSession, lake: str, dataset: str, run_id: str) -> dict | None:
+    """The commit of a run for a dataset (``location``, ``rows``, and ``latest``, its latest change time), or None."""
+    for attempt, run in _attempts(spark, lake, _COMMITTED).items():
+        if run == run_id:
+            found = json.loads(storage.read_small(spark, f"{_log_folder(lake)}/{run}~{attempt}{_COMMITTED}"))
+            if dataset in found:
+                latest = found[dataset]["latest"]
+                return found[dataset] | {"latest": latest and datetime.fromisoformat(latest)}
+    return None
 
 
-def write_run(
-    frame: DataFrame,
-    lake: str,
-    dataset: str,
-    run_id: str,
-    ingestion_date: date | None = None,
-) -> tuple[str, dict]:
-    """Write one Bronze run as Snappy Parquet; fails if the run is committed.
+class BronzeRun:
+    """One load run's datasets, written one by one and made visible together."""
 
-    Returns where the run is and what the write observed: ``rows``, and
-    ``latest``, the latest change time where the dataset has one.
-    """
-    spark = frame.sparkSession
-    folder = run_location(lake, dataset, run_id, ingestion_date)
-    logged = run_log(spark, lake, dataset).where(F.col("run_id") == run_id)
-    if committed_run(spark, lake, dataset, run_id) or (storage.exists(spark, folder) and logged.isEmpty()):
-        raise RunExistsError(f"Bronze run already exists: {folder}")
-    location = f"{folder}/attempt={uuid.uuid4().hex[:8]}"
-    _log(spark, lake, dataset, run_id, location, None)
-    observed = write_observed(frame, location)
-    _log(spark, lake, dataset, run_id, location, observed)
-    return location, observed
+    def __init__(self, spark: SparkSession, lake: str, run_id: str, ingestion_date: date | None = None):
+        self.spark, self.lake, self.run_id, self.ingestion_date = spark, lake, run_id, ingestion_date
+        self.attempt = uuid.uuid4().hex[:8]
+        self.written: dict[str, dict] = {}
+
+    def _log_file(self, ending: str) -> str:
+        return f"{_log_folder(self.lake)}/{self.run_id}~{self.attempt}{ending}"
+
+    def write(self, frames: dict[str, DataFrame]) -> dict[str, dict]:
+        """Write datasets of the run as Snappy Parquet, side by side; fails if the run is committed with one of them.
+
+        Returns for each its ``location`` and what the write observed: ``rows``, and ``latest``, the latest
+        change time where the dataset has one.
+        """
+        begun = _attempts(self.spark, self.lake, _BEGUN)
+        for dataset in frames:
+            folder = run_location(self.lake, dataset, self.run_id, self.ingestion_date)
+            unknown = self.run_id not in begun.values() and storage.exists(self.spark, folder)
+            if unknown or committed_run(self.spark, self.lake, dataset, self.run_id):
+                raise RunExistsError(f"Bronze run already exists: {folder}")
+        if self.attempt not in begun:
+            storage.write_small(self.spark, self._log_file(_BEGUN), "")
+
+        def write_one(dataset: str) -> dict:
+            folder = run_location(self.lake, dataset, self.run_id, self.ingestion_date)
+            location = f"{folder}/attempt={self.attempt}"
+            return {"location": location} | write_observed(frames[dataset], location)
+
+        with ThreadPoolExecutor(len(frames)) as pool:
+            found = dict(zip(frames, pool.map(write_one, frames), strict=True))
+        self.written |= found
+        return found
+
+    def commit(self) -> None:
+        """Show readers all datasets written so far; the run is complete with this."""
+        if self.written:
+            storage.write_small(self.spark, self._log_file(_COMMITTED), json.dumps(self.written, default=str))
+
+    def abandon(self) -> None:
+        """Remove what this attempt has written, which no reader has seen."""
+        for info in self.written.values():
+            storage.remove_own(self.spark, info["location"])
+        storage.remove_own(self.spark, self._log_file(_BEGUN))
+        self.written = {}
+
+
+def write_run(
+    frame: DataFrame, lake: str, dataset: str, run_id: str, ingestion_date: date | None = None
+) -> tuple[str | None, dict]:
+    """Write and commit a run of one dataset; an empty one leaves nothing, and its location is None."""
+    run = BronzeRun(frame.sparkSession, lake, run_id, ingestion_date)
+    observed = run.write({dataset: frame})[dataset]
+    if not observed["rows"]:
+        run.abandon()
+        return None, observed
+    run.commit()
+    return observed["location"], observed
 
 
 def write_observed(frame: DataFrame, location: str) -> dict:
@@ -123,44 +161,23 @@ def write_observed(frame: DataFrame, location: str) -> dict:
     return dict(observation.get)
 
 
-def stage_and_land(
-    frame: DataFrame, lake: str, dataset: str, run_id: str, ingestion_date: date | None, staging: str
-) -> tuple[str | None, dict]:
-    """Read ``frame`` once into the new folder ``staging``, then write it as a Bronze run.
-
-    The row count and the latest change time come from that single pass over
-    the source. An empty frame writes nothing to the lake's layers, and the
-    location is None. The staging folder, made by this call, is removed.
-    """
-    spark = frame.sparkSession
-    observed = write_observed(frame, staging)
-    location = None
-    if observed["rows"]:
-        staged = spark.read.schema(frame.schema).parquet(staging)
-        location, _ = write_run(staged, lake, dataset, run_id, ingestion_date)
-    storage.remove_own(spark, staging)
-    return location, observed
-
-
 def read_run(spark: SparkSession, location: str, dataset: str) -> DataFrame:
     return spark.read.schema(schemas.layout("bronze", dataset)).parquet(location)
 
 
-def history(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
+def history(spark: SparkSession, lake: str, dataset: str, own: BronzeRun | None = None) -> DataFrame:
     """Every landed run of a dataset, across both folder layouts, with the contract schema.
 
     The scan is recursive and ignores folder names, so runs with and without
     an ingestion date mix freely; with no runs the result is empty. Attempts that
-    were not committed are left out.
+    were not committed are left out, but for the run that asks (``own``).
     """
     schema = schemas.layout("bronze", dataset)
     root = bronze_root(lake, dataset)
     if not storage.exists(spark, root):
         return spark.createDataFrame([], schema)
     runs = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
-    log = run_log(spark, lake, dataset)
-    commits = log.where("committed").select("location")
-    # Attempts that failed; there is one row for each, and they are skipped by the name of their folder.
-    for row in log.join(commits, "location", "left_anti").select("location").collect():
-        runs = runs.where(~F.col("_metadata.file_path").contains(row.location.rsplit("/", 1)[1]))
-    return runs
+    open_attempts = _attempts(spark, lake, _BEGUN).keys() - _attempts(spark, lake, _COMMITTED).keys() - {own and own.attempt}
+    if not open_attempts:
+        return runs
+    return runs.where(~F.regexp_extract("_metadata.file_path", "/attempt=([^/]+)/", 1).isin(sorted(open_attempts)))

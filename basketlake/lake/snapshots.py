@@ -1,24 +1,21 @@
 """Silver and Gold snapshots with an atomic switch to the new version.
 
 A publish writes the new data to its own version folder, away from the
-current one, and only after that write has succeeded appends one row to the
-dataset's commit log. Readers resolve the current version from the log, so
-they see the old version or the new one, never a mix; earlier versions stay
-readable and are never deleted by the library.
+current one, and only after that write has succeeded commits it. Readers see
+the old version or the new one, never a mix; earlier versions stay readable
+and are never deleted by the library. A dataset that is kept in parts
+(:class:`~basketlake.lake.versions.PartTable`) is read in the same way.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake import schemas
-from basketlake.lake import storage
-
-COMMIT_LOG_DDL = "version string, location string, rows bigint, committed_at timestamp"
+from basketlake.lake.versions import Commits, read_parts
 
 
 class SnapshotNotFoundError(FileNotFoundError):
@@ -29,8 +26,8 @@ def dataset_root(lake: str, layer: str, dataset: str) -> str:
     return f"{lake.rstrip('/')}/{layer}/{dataset}"
 
 
-def _commit_log(lake: str, layer: str, dataset: str) -> str:
-    return f"{dataset_root(lake, layer, dataset)}/_commits"
+def _commits(spark: SparkSession, lake: str, layer: str, dataset: str) -> Commits:
+    return Commits(spark, f"{dataset_root(lake, layer, dataset)}/_commits")
 
 
 def stage(frame: DataFrame, lake: str, layer: str, dataset: str, run_id: str) -> dict:
@@ -41,15 +38,13 @@ def stage(frame: DataFrame, lake: str, layer: str, dataset: str, run_id: str) ->
     frame.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
         "errorifexists"
     ).option("compression", "snappy").parquet(location)
-    return {"version": version, "location": location, "rows": observation.get["rows"]}
+    return {"run": run_id, "version": version, "location": location, "rows": observation.get["rows"]}
 
 
 def commit(spark: SparkSession, lake: str, layer: str, dataset: str, staged: dict) -> None:
-    """Make a staged version current by appending it to the commit log."""
-    row = [(staged["version"], staged["location"], staged["rows"], datetime.now(timezone.utc))]
-    spark.createDataFrame(row, COMMIT_LOG_DDL).coalesce(1).write.mode("append").parquet(
-        _commit_log(lake, layer, dataset)
-    )
+    """Make a staged version current."""
+    whole = {"location": staged["location"], "rows": staged["rows"]}
+    _commits(spark, lake, layer, dataset).append(staged["run"], {"version": staged["version"], "parts": {"all": whole}})
 
 
 def publish(frame: DataFrame, lake: str, layer: str, dataset: str, run_id: str) -> dict:
@@ -59,30 +54,19 @@ def publish(frame: DataFrame, lake: str, layer: str, dataset: str, run_id: str)
     return staged
 
 
-def current_version(
-    spark: SparkSession, lake: str, layer: str, dataset: str, before_run: str | None = None
-) -> dict:
-    """The last committed version; ``before_run`` leaves out the versions of that run.
-
-    A replayed micro-batch uses it to start from the state before its first try.
-    """
-    log = _commit_log(lake, layer, dataset)
-    if not storage.exists(spark, log):
-        raise SnapshotNotFoundError(f"{layer}.{dataset} has never been published under {lake}")
-    versions = spark.read.schema(COMMIT_LOG_DDL).parquet(log)
-    if before_run is not None:
-        versions = versions.where(~F.col("version").startswith(f"{before_run}-"))
-    latest = versions.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+def current_version(spark: SparkSession, lake: str, layer: str, dataset: str) -> dict:
+    """The last committed version: its name, run, time and where its parts are."""
+    latest = _commits(spark, lake, layer, dataset).last()
     if latest is None:
-        raise SnapshotNotFoundError(f"{layer}.{dataset} has no committed version")
-    return latest.asDict()
+        raise SnapshotNotFoundError(f"{layer}.{dataset} has never been published under {lake}")
+    return latest
 
 
 def read_current(spark: SparkSession, lake: str, layer: str, dataset: str) -> DataFrame:
     """The current snapshot of a dataset, with its stored schema when it is a known one."""
-    location = current_version(spark, lake, layer, dataset)["location"]
+    parts = current_version(spark, lake, layer, dataset)["parts"]
     try:
         schema = schemas.layout(layer, dataset)
     except KeyError:
-        return spark.read.parquet(location)
-    return spark.read.schema(schema).parquet(location)
+        schema = None
+    return read_parts(spark, parts, schema)

@@ -7,6 +7,8 @@ The library deletes only folders it created itself in the same run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.session import new_work_folder
@@ -32,11 +34,13 @@ def remove_own(spark: SparkSession, location: str) -> None:
 
 
 def child_names(spark: SparkSession, location: str) -> list[str]:
-    """Names of the entries directly under ``location`` (empty if it does not exist)."""
+    """Names of the entries directly under ``location`` (empty if it does not exist), fetched in one call."""
     fs, path = _path(spark, location)
     if not fs.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(path))
+    _, entries = _path(spark, f"{location}/*")
+    paths = spark.sparkContext._jvm.org.apache.spark.deploy.SparkHadoopUtil.get().globPath(entries)
+    return sorted(name.rsplit("/", 1)[1] for name in paths.mkString("\n").splitlines())
 
 
 def written_once(frame: DataFrame, purpose: str) -> DataFrame:
@@ -48,3 +52,27 @@ def written_once(frame: DataFrame, purpose: str) -> DataFrame:
     location = new_work_folder(frame.sparkSession, purpose)
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def write_small(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text as a new file that readers see whole or not at all."""
+    fs, path = _path(spark, location)
+    if fs.exists(path):
+        raise FileExistsError(location)
+    _, unfinished = _path(spark, f"{path.getParent().toString()}/.{path.getName()}-{uuid.uuid4().hex[:8]}")
+    out = fs.create(unfinished)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if not fs.rename(unfinished, path):
+        raise FileExistsError(location)
+
+
+def read_small(spark: SparkSession, location: str) -> str:
+    fs, path = _path(spark, location)
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

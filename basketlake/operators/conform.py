@@ -162,7 +162,10 @@ def fact_sales(
 
 def sale_lines_with_category(lines: DataFrame, products: DataFrame, **kwargs) -> DataFrame:
     """Typed, classified lines with the product's level-1 category (for summaries)."""
-    typed = classify_movements(normalize_sales_types(lines))
+    return with_category(classify_movements(normalize_sales_types(lines)), products, **kwargs)
+
+
+def with_category(typed: DataFrame, products: DataFrame, **kwargs) -> DataFrame:
     category = _prefixed(
         products, "cd_numero_material", "cd_numero_material", "product_",
         ("ds_jerarquia_nivel_1", "cd_grupo_mercancias"),

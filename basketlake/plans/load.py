@@ -4,9 +4,10 @@ One run: read the cursor, extract the sales lines changed after it (or all
 of them in a full refresh), check and land them and the masters in Bronze with lineage,
 deduplicate the whole Bronze sales history, fetch the holidays of every
 sales year, build and publish Silver and then Gold, and finally advance the
-cursor. The increment is read from the source once, into a staging folder;
-its emptiness and the new cursor come from that same pass. An empty
-increment writes nothing and leaves the cursor, unless a rebuild is forced.
+cursor. The increment is read from the source once, straight into Bronze;
+its emptiness and the new cursor come from that same pass. All datasets of the
+run are committed together. An empty increment leaves nothing behind and the
+cursor where it is, unless a rebuild is forced.
 The cursor moves only after every write has succeeded, so a failed run is
 simply run again: replayed Bronze rows are absorbed by the deduplication.
 """
@@ -85,6 +86,7 @@ class LoadRun:
         self.started_at = started_at or datetime.now(timezone.utc)
         self.generated_at = generated_at or self.started_at
         self.fetcher = fetcher
+        self.bronze = bronze.BronzeRun(spark, self.lake, self.run_id, self.started_at.date())
 
     # -- Bronze ---------------------------------------------------------------
     def _lineage(self, frame: DataFrame, table: str, extract_type: str, watermark: str | None) -> DataFrame:
@@ -114,28 +116,23 @@ class LoadRun:
         increment = extract_sales(as_declared(source, schemas.VENTAS_DDL, "ventas"), after)
         if dates:
             increment = increment.where(F.col("fc_movimiento").between(*map(F.lit, dates)))
-        place = (self.lake, "ventas", self.run_id, self.started_at.date())
-        if after is None and dates is None and not increment.isEmpty():
-            location, observed = bronze.write_run(stamped(increment), *place)  # the whole source, so never staged
-        else:
-            location, observed = bronze.stage_and_land(stamped(increment), *place, f"{self.lake}/_staging-{self.run_id}")
+        observed = self.bronze.write({"ventas": stamped(increment)})["ventas"]
         rows = int(observed["rows"])
-        manifest = [("bronze", "ventas", rows)] if location else []
-        return LandedIncrement(rows, observed["latest"], manifest)
+        if not rows:
+            self.bronze.abandon()
+        return LandedIncrement(rows, observed["latest"], [("bronze", "ventas", rows)] if rows else [])
 
     def land_masters(self) -> list[tuple[str, str, int]]:
-        manifest = []
+        landed = {}
         for name, frame in self.sources.masters().items():
             stamped = lambda frame, name=name: self._lineage(frame, MASTER_SOURCE_TABLES[name], "full", None)
             validate_frame(stamped(frame), "bronze", name)
-            landed = stamped(as_declared(frame, schemas.SOURCE_DDL[name], name))
-            _, observed = bronze.write_run(landed, self.lake, name, self.run_id, self.started_at.date())
-            manifest.append(("bronze", name, int(observed["rows"])))
-        return manifest
+            landed[name] = stamped(as_declared(frame, schemas.SOURCE_DDL[name], name))
+        return [("bronze", name, int(observed["rows"])) for name, observed in self.bronze.write(landed).items()]
 
     # -- Silver and Gold --------------------------------------------------------
     def current_lines(self) -> DataFrame:
-        history = bronze.history(self.spark, self.lake, "ventas")
+        history = bronze.history(self.spark, self.lake, "ventas", self.bronze)
         if history.isEmpty():
             raise EmptyHistoryError(f"no Bronze sales history under {self.lake}")
         # Read by the gate, the holiday years, the calendar and the fact.
@@ -154,8 +151,7 @@ class LoadRun:
     def land_holidays(self, holidays: DataFrame) -> list[tuple[str, str, int]]:
         landed = self._lineage(holidays, "holidays_api", "full", None)
         validate_frame(landed, "bronze", "feriados")
-        _, observed = bronze.write_run(landed, self.lake, "feriados", self.run_id, self.started_at.date())
-        return [("bronze", "feriados", int(observed["rows"]))]
+        return [("bronze", "feriados", int(self.bronze.write({"feriados": landed})["feriados"]["rows"]))]
 
     def publish_silver(self, lines: DataFrame, holidays: DataFrame) -> list[tuple[str, str, int]]:
         frames = build_silver(self.spark, self.sources.masters(), lines, holidays)
@@ -193,6 +189,7 @@ class LoadRun:
         holidays = self.holidays(lines)
         if increment.rows:
             manifest += self.land_holidays(holidays)
+            self.bronze.commit()
         manifest += self.publish_silver(lines, holidays)
         manifest += self.publish_gold()
         if increment.rows:

@@ -11,7 +11,6 @@ advances after each batch, from the run's commit if the batch is replayed.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +44,7 @@ def land_batch(
     run_id = f"{run_prefix}-{batch_id:08d}"
     landed_before = bronze.committed_run(spark, lake, "ventas", run_id)
     if landed_before is not None:
-        control.advance(landed_before.latest, pipeline)
+        control.advance(landed_before["latest"], pipeline)
         return
     previous = control.read(pipeline)
     landed = bronze.add_ingestion_metadata(
@@ -57,8 +56,7 @@ def land_batch(
         watermark_value=None if previous is None else str(previous),
         ingested_at=datetime.now(timezone.utc),
     )
-    staging = f"{lake.rstrip('/')}/_staging-{run_id}-{uuid.uuid4().hex[:8]}"
-    _, observed = bronze.stage_and_land(landed, lake, "ventas", run_id, None, staging)
+    _, observed = bronze.write_run(landed, lake, "ventas", run_id)
     control.advance(observed["latest"], pipeline)
 
 

@@ -47,7 +47,7 @@ def test_attempt_without_commit_is_invisible_until_a_replay_completes_it(spark,
 
 def test_empty_increment_lands_nothing(spark, lake):
     frame = lines_frame(spark, [sale_line("F1", 1, "C", "A")]).limit(0)
-    location, observed = bronze.stage_and_land(frame, lake, "ventas", "r", None, f"{lake}/_staging-r")
+    location, observed = bronze.write_run(frame, lake, "ventas", "r")
     assert location is None and observed["rows"] == 0
     assert not any(files for _, _, files in os.walk(lake))
 

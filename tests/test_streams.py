@@ -1,19 +1,20 @@
 """Micro-batches stopped after any write and replayed give the uninterrupted result."""
 
 import random
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
-from basketlake.lake import bronze, buckets, snapshots
+from basketlake.lake import bronze, buckets, snapshots, storage
 from basketlake.lake.buckets import LineTable
+from basketlake.lake.versions import Commits
 from basketlake.operators import affinity, conform, marts
 from basketlake.operators.dedupe import dedupe_latest
 from basketlake.plans.cursor import ControlTable
 from basketlake.plans.gold import GoldSettings, recommendations_from_pairs
 from basketlake.streaming.current import maintain_batch, read_current_lines
 from basketlake.streaming.ingest import land_batch
-from basketlake.streaming.pair_counts import pair_metrics
+from basketlake.streaming.counts import pair_metrics
 from builders import lines_frame, sale_line
 from oracle import assert_same_rows
 
@@ -75,13 +76,13 @@ def batch_marts(spark, rows, products):
     }
 
 
-@pytest.mark.parametrize("stop_at", [0, 5], ids=["after the lines", "after the profiles"])
+@pytest.mark.parametrize("stop_at", [0, 6], ids=["after the lines", "after the purchases"])
 def test_marts_follow_shuffled_batches_and_survive_a_stop_after_any_write(spark, lake, products, monkeypatch, stop_at):
-    monkeypatch.setattr(buckets, "BUCKETS", 3)
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 15)
     rows = versions()
     random.Random(stop_at).shuffle(rows)
     batches = [rows[:40], rows[40:70], rows[70:]]
-    publish, upsert, done = snapshots.publish, LineTable.upsert, []
+    append, done = Commits.append, []
 
     def once(write):
         def run(*args):
@@ -96,12 +97,10 @@ def test_marts_follow_shuffled_batches_and_survive_a_stop_after_any_write(spark,
     for number, part in enumerate(batches):
         frame = lines_frame(spark, part)
         if number == 1:
-            monkeypatch.setattr(snapshots, "publish", once(publish))
-            monkeypatch.setattr(LineTable, "upsert", once(upsert))
+            monkeypatch.setattr(Commits, "append", once(append))
             with pytest.raises(StoppedByTest):
                 maintain_batch(frame, number, lake, MARTS, products)
-            monkeypatch.setattr(snapshots, "publish", publish)
-            monkeypatch.setattr(LineTable, "upsert", upsert)
+            monkeypatch.setattr(Commits, "append", append)
         maintain_batch(frame, number, lake, MARTS, products)
     assert sorted(map(str, read_current_lines(spark, lake).collect())) == sorted(
         map(str, dedupe_latest(lines_frame(spark, rows)).collect())
@@ -113,13 +112,63 @@ def test_marts_follow_shuffled_batches_and_survive_a_stop_after_any_write(spark,
     assert len(totals) == 1
 
 
-def test_small_batch_leaves_other_buckets_unwritten(spark, lake):
-    table = LineTable(spark, f"{lake}/lines", lines_frame(spark, []).schema, buckets=16)
+def test_one_invoice_reads_and_writes_one_bucket(spark, lake):
+    table = LineTable(spark, f"{lake}/lines", lines_frame(spark, []).schema, bucket_rows=40)
     table.upsert(lines_frame(spark, [sale_line(f"F{i}", 1, "C", "P") for i in range(100)]), "first")
-    before = table.files()
+    before = table.parts()
+    assert len(before) == 4 and sum(info["rows"] for info in before.values()) == 100
     late = lines_frame(spark, [sale_line("F7", 1, "C", "Q", ts=datetime(2027, 1, 1)), sale_line("F7", 1, "C", "R", ts=datetime(2020, 1, 1))])
     touched = table.upsert(late, "second")
     assert len(touched) == 1
-    assert {b for b, path in table.files().items() if path != before[b]} == set(touched)
-    assert {r.cd_numero_material for r in table.read().where("nu_factura = 'F7'").collect()} == {"Q"}
-    assert table.read().count() == 100 == table.read("second").count()
+    assert {b for b, info in table.parts().items() if info != before.get(b)} == set(touched)
+    found = table.rows_of(late.select("nu_factura").distinct())
+    assert [r.cd_numero_material for r in found.collect()] == ["Q"]
+    assert all(table.parts()[touched[0]]["location"] in file for file in found.inputFiles() if "_commits" not in file)
+    assert table.read().count() == 100 == table.read(before_run="second").count()
+
+
+def test_buckets_split_as_the_table_grows_and_lose_no_line(spark, lake):
+    table = LineTable(spark, f"{lake}/lines", lines_frame(spark, []).schema, bucket_rows=20)
+    rows = [sale_line(f"F{i}", line, "C", "P") for i in range(120) for line in (1, 2)]
+    sizes = []
+    for number, (start, end) in enumerate([(0, 8), (4, 60), (50, 240)]):
+        table.upsert(lines_frame(spark, rows[start:end]), f"run-{number}")
+        parts = table.parts()
+        sizes.append(len(parts))
+        assert sum(info["rows"] for info in parts.values()) == table.read().count() == end
+    assert sizes[0] == 1 < sizes[1] < sizes[2]
+    keys = sorted((r.nu_factura, r.nu_item_factura) for r in table.read().collect())
+    assert keys == sorted((f"F{i}", line) for i in range(120) for line in (1, 2))
+    for name, info in parts.items():
+        if info["location"]:
+            assert set(table.touched(spark.read.parquet(info["location"]))) == {name}
+
+
+def test_a_batch_of_one_day_writes_the_bucket_of_that_day(spark, lake, products, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 3)
+    rows = [sale_line(f"F{i}", 1, "C", "P", day=date(2026, 1, 1 + i)) for i in range(12)]
+    maintain_batch(lines_frame(spark, rows), 0, lake, ("sales_summary",), products)
+    before = snapshots.current_version(spark, lake, "gold", "sales_summary")["parts"]
+    assert len(before) == 4
+    corrected = [sale_line("F2", 1, "C", "P", day=date(2026, 1, 3), quantity=7.0, ts=datetime(2027, 1, 1))]
+    maintain_batch(lines_frame(spark, corrected), 1, lake, ("sales_summary",), products)
+    after = snapshots.current_version(spark, lake, "gold", "sales_summary")["parts"]
+    changed = [info["location"] for part, info in after.items() if info != before.get(part) and info["location"]]
+    kept = [info["location"] for part, info in after.items() if info == before.get(part)]
+    assert len(kept) == 3
+    assert datetime(2026, 1, 3) in [r.date for r in spark.read.parquet(*changed).collect()]
+    found = snapshots.read_current(spark, lake, "gold", "sales_summary")
+    assert sorted((r.date.day, r.quantity) for r in found.collect()) == [(d, 7.0 if d == 3 else 1.0) for d in range(1, 13)]
+
+
+def test_the_newest_of_many_commits_is_found_by_opening_one(spark, tmp_path, monkeypatch):
+    commits = Commits(spark, str(tmp_path / "log"))
+    assert commits.last() is None
+    for number in range(1, 301):
+        commits.append(f"run-{number}", {"state": number}, number)
+    opened, read = [], storage.read_small
+    monkeypatch.setattr(storage, "read_small", lambda *args: opened.append(1) or read(*args))
+    assert commits.last()["state"] == 300 and len(opened) == 1
+    assert commits.last("run-300")["state"] == 299
+    with pytest.raises(FileExistsError):
+        commits.append("late", {}, 300)
