@@ -24,6 +24,7 @@ class Commits:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._known = 0
 
     def _file(self, number: int) -> str:
         return f"{self.folder}/{number:012d}.json"
@@ -31,12 +32,12 @@ class Commits:
     def newest(self) -> int:
         """The number of the newest commit, 0 if there is none."""
         there = lambda number: storage.exists(self.spark, self._file(number))
-        low, high = 0, 1
-        while there(high):
-            low, high = high, 2 * high
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if there(middle) else (low, middle)
+        low, step = self._known, 1
+        while there(low + step):
+            low, step = low + step, 2 * step
+        while step := step // 2:
+            low += step if there(low + step) else 0
+        self._known = low
         return low
 
     def last(self, before_run: str | None = None) -> dict | None:

@@ -1,6 +1,6 @@
 """The load cursor: an append-only commit log of the latest processed change time.
 
-Each commit appends (pipeline_name, last_processed_at, updated_at). The
+Each commit names a pipeline and the time it has come to. The
 current cursor of a pipeline is its greatest committed value, so a late,
 stale commit never moves it back, and advancing writes a row only when the
 candidate is strictly later. Times without zone are UTC wall-clock times.
@@ -13,8 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake import schemas
-from basketlake.lake import storage
+from basketlake.lake.versions import Commits
 
 DEFAULT_PIPELINE = "sales_load"
 
@@ -57,35 +56,34 @@ def cursor_advance(log: DataFrame, pipeline: str, candidate: DataFrame) -> DataF
 
 
 class ControlTable:
-    """The cursor commit log of a lake, optionally on top of an inherited read-only log."""
+    """The committed cursors of a lake, optionally on top of an inherited read-only log."""
 
     def __init__(self, spark: SparkSession, location: str, inherited: DataFrame | None = None):
-        self.spark = spark
-        self.location = location
+        self.commits = Commits(spark, location)
         self.inherited = inherited
+        self._before: dict[str, datetime | None] = {}
 
-    def log(self) -> DataFrame:
-        schema = schemas.struct(schemas.CURSOR_LOG_DDL)
-        own = (
-            self.spark.read.schema(schema).parquet(self.location)
-            if storage.exists(self.spark, self.location)
-            else self.spark.createDataFrame([], schema)
-        )
-        return own if self.inherited is None else self.inherited.unionByName(own)
+    def _inherited(self, pipeline: str) -> datetime | None:
+        if self.inherited is not None and pipeline not in self._before:
+            row = cursor_read(self.inherited.where(F.col("pipeline_name") == pipeline)).first()
+            self._before[pipeline] = row and row["last_processed_at"]
+        return self._before.get(pipeline)
+
+    def _own(self) -> dict[str, str]:
+        commit = self.commits.last()
+        return commit["cursors"] if commit else {}
 
     def read(self, pipeline: str = DEFAULT_PIPELINE) -> datetime | None:
         """The pipeline's current cursor, or None on a first run."""
-        row = cursor_read(self.log().where(F.col("pipeline_name") == pipeline)).first()
-        return None if row is None else row["last_processed_at"]
+        own = self._own().get(pipeline)
+        times = [self._inherited(pipeline), own and datetime.fromisoformat(own)]
+        return max(filter(None, times), default=None)
 
     def advance(self, candidate: datetime | None, pipeline: str = DEFAULT_PIPELINE) -> bool:
-        """Append a commit when ``candidate`` is later than the cursor; returns whether it moved."""
+        """Commit ``candidate`` when it is later than the cursor; returns whether it moved."""
         candidate = as_utc_naive(candidate)
         current = self.read(pipeline)
         if candidate is None or (current is not None and candidate <= current):
             return False
-        row = [(pipeline, candidate, datetime.now(timezone.utc))]
-        self.spark.createDataFrame(row, schemas.CURSOR_LOG_DDL).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.location)
+        self.commits.append(pipeline, {"cursors": self._own() | {pipeline: candidate.isoformat()}})
         return True

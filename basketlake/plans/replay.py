@@ -3,7 +3,7 @@
 Given the committed cursors c1 < ... < ck of a pipeline, increment i holds the
 source rows with c(i-1) < ts_movimiento <= ci. Increments are landed in order,
 some at a time: one pass over the rows of their time span writes each to its own
-run folder, and their cursors are committed once those runs are in place, so a
+run folder. Then their cursors are committed one by one, each for its own run, so a
 committed cursor never stands for rows that are missing.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlake import schemas
 from basketlake.lake import bronze
-from basketlake.plans.cursor import DEFAULT_PIPELINE
+from basketlake.plans.cursor import DEFAULT_PIPELINE, ControlTable
 
 RUNS_AT_ONCE = 200
 
@@ -57,6 +57,7 @@ def land_increments(
     """Land one Bronze run per cursor interval, each followed by its cursor commit; returns their number."""
     spark = source.sparkSession
     ingested_at = ingested_at or datetime.now(timezone.utc)
+    control = ControlTable(spark, f"{lake.rstrip('/')}/_control/cursor")
     runs = increments(cursors).persist()
     total = runs.count()
     for start in range(0, total, runs_at_once):
@@ -78,11 +79,7 @@ def land_increments(
         )
         by_run = landed.repartition("run_id")  # one file for each run
         by_run.write.mode("append").partitionBy("run_id").parquet(bronze.bronze_root(lake, "ventas"))
-        commits = part.orderBy("until").select(
-            F.lit(pipeline).alias("pipeline_name"),
-            F.col("until").alias("last_processed_at"),
-            F.current_timestamp().alias("updated_at"),
-        )
-        commits.coalesce(1).write.mode("append").parquet(f"{lake.rstrip('/')}/_control/cursor")
+        for row in part.orderBy("until").collect():
+            control.advance(row.until, pipeline)
     runs.unpersist()
     return total

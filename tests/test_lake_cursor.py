@@ -87,4 +87,4 @@ def test_cursor_advance_forward_only(spark, tmp_path):
     assert control.advance(datetime(2026, 1, 2)) is False
     assert control.advance(datetime(2026, 1, 4)) is True
     assert control.read() == datetime(2026, 1, 4)
-    assert spark.read.parquet(str(tmp_path / "control")).count() == 1
+    assert control.commits.newest() == 1
