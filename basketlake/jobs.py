@@ -170,14 +170,18 @@ def top_pairs_by_lift(spark: SparkSession, root: str) -> DataFrame:
 @job
 def recommendation_candidates(spark: SparkSession, root: str) -> DataFrame:
     lines = gold_input(spark, root)
-    rules = affinity.association_rules(affinity.product_pairs(affinity.basket_items(lines)), DEFAULTS.gold.thresholds)
+    rules = affinity.association_rules(_stored_pairs(lines), DEFAULTS.gold.thresholds)
     return recommend.recommendation_candidates(recommend.purchases(lines), rules)
 
 
+def _stored_pairs(lines: DataFrame) -> DataFrame:
+    """The pairs of sale lines, written once: recommending reads their rules and the rules' numbers."""
+    return storage.written_once(affinity.product_pairs(affinity.basket_items(lines)), "pairs")
+
+
 def _recommendations(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     lines = gold_input(spark, root) if lines is None else lines
-    pairs = affinity.product_pairs(affinity.basket_items(lines))
-    return recommendations_from_pairs(lines, pairs, DEFAULTS.gold, DEFAULTS.generated_at)
+    return recommendations_from_pairs(lines, _stored_pairs(lines), DEFAULTS.gold, DEFAULTS.generated_at)
 
 
 @job
@@ -551,8 +555,7 @@ def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How often recommendations made at a past date came true, for each rank."""
 
     def made(lines: DataFrame) -> DataFrame:
-        pairs = affinity.product_pairs(affinity.basket_items(lines))
-        return recommendations_from_pairs(lines, pairs, DEFAULTS.gold, DEFAULTS.generated_at)
+        return recommendations_from_pairs(lines, _stored_pairs(lines), DEFAULTS.gold, DEFAULTS.generated_at)
 
     return recommend.backtest(gold_input(spark, root), DEFAULTS.cursor, made)
 

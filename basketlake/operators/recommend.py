@@ -31,18 +31,49 @@ def purchases(fact: DataFrame) -> DataFrame:
     )
 
 
+#: Candidates that one block of a product's buyers and rules makes, and the most rules of a block.
+BLOCK_CANDIDATES = 1_000_000
+BLOCK_RULES = 1_000
+
+
 def recommendation_candidates(owned: DataFrame, rules: DataFrame) -> DataFrame:
     """Each purchase joined to the rules it triggers, minus products already owned.
 
-    The rules are joined on the supporting product (skewed popular products
-    are split by adaptive execution); the owned products are removed with a
-    left anti join on (customer, product), so the result comes out hash
-    partitioned by (customer_id, recommended_product_id).
+    The owned products are removed with a left anti join on (customer, product),
+    so the result comes out hash partitioned by (customer_id,
+    recommended_product_id).
     """
-    triggered = owned.join(
-        rules, owned["product_id"] == rules["supporting_product_id"], "inner"
-    ).drop("product_id")
-    return without_owned(triggered, owned)
+    return without_owned(triggered_rules(owned, rules), owned)
+
+
+def triggered_rules(owned: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rules with every customer who bought their supporting product.
+
+    All buyers of a product meet all its rules, so a popular product makes far more rows than splitting
+    its input by bytes can see. Its buyers and its rules are dealt to blocks, sized from their numbers,
+    and each pair of blocks meets in a task of its own; most products are a single block. The products
+    with more are broadcast: each makes over a million candidates, so they are few beside the result.
+    """
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("_buyers"))
+    sizes = rules.groupBy(F.col("supporting_product_id").alias("product_id")).agg(F.count("*").alias("_rules")).join(buyers, "product_id")
+    crowded = sizes.where(F.col("_buyers") * F.col("_rules") > BLOCK_CANDIDATES).select(
+        "product_id",
+        F.ceil(F.col("_rules") / BLOCK_RULES).alias("_rule_blocks"),
+        F.ceil(F.col("_buyers") * F.least("_rules", F.lit(BLOCK_RULES)) / BLOCK_CANDIDATES).alias("_buyer_blocks"),
+    ).withColumnRenamed("product_id", "_crowded")
+
+    def dealt(frame: DataFrame, product: str, other: str, own_blocks: str, own: str, other_blocks: str, met: str) -> DataFrame:
+        """Each row in one block of its own side, once for each block of the other side."""
+        blocks = frame.join(F.broadcast(crowded), F.col(product) == F.col("_crowded"), "left").fillna(1, [own_blocks, other_blocks])
+        return blocks.withColumns(
+            {own: F.pmod(F.xxhash64(other), own_blocks), met: F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1))}
+        ).drop("_crowded", own_blocks, other_blocks)
+
+    left = dealt(owned, "product_id", "customer_id", "_buyer_blocks", "_buyer_block", "_rule_blocks", "_rule_block")
+    right = dealt(rules, "supporting_product_id", "recommended_product_id", "_rule_blocks", "_rule_block", "_buyer_blocks", "_buyer_block")
+    return left.withColumnRenamed("product_id", "supporting_product_id").join(
+        right, ["supporting_product_id", "_buyer_block", "_rule_block"]
+    )
 
 
 def without_owned(triggered: DataFrame, owned: DataFrame) -> DataFrame:

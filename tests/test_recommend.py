@@ -92,6 +92,21 @@ def test_dropping_far_rules_changes_nothing_with_ties_present(spark):
     assert sorted(map(str, recommend.top_recommendations(owned, rules, at, 3).collect())) == sorted(map(str, whole.collect()))
 
 
+def test_a_popular_product_is_spread_over_blocks_and_loses_no_candidate(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK_CANDIDATES", 500)
+    monkeypatch.setattr(recommend, "BLOCK_RULES", 25)
+    rules = spark.createDataFrame(
+        [("HOT", f"R{r}", 2, 0.1, 0.5, 2.0) for r in range(100)] + [("RARE", "R1", 2, 0.1, 0.5, 2.0)],
+        "supporting_product_id string, recommended_product_id string, invoices_together bigint, support double, confidence double, lift double",
+    )
+    owned = spark.createDataFrame([(f"C{c}", p) for c in range(200) for p in ("HOT", "RARE")[: 1 + c % 2]], "customer_id string, product_id string")
+    triggered = recommend.triggered_rules(owned, rules)
+    blocks = triggered.groupBy("supporting_product_id", "_buyer_block", "_rule_block").count().collect()
+    assert len(blocks) == 10 * 4 + 1 and max(b["count"] for b in blocks) < 2 * 500
+    found = sorted((r.customer_id, r.supporting_product_id, r.recommended_product_id) for r in triggered.collect())
+    assert found == sorted([(f"C{c}", "HOT", f"R{r}") for c in range(200) for r in range(100)] + [(f"C{c}", "RARE", "R1") for c in range(1, 200, 2)])
+
+
 def test_backtest_judges_customers_who_bought_later(spark):
     day = lambda number: date(2025, 6, number)
     late = date(2025, 7, 1)
