@@ -3,7 +3,12 @@
 Training counts words exactly and longer n-grams approximately. An n-gram whose count reaches
 level q of ``LEVELS`` is in the Bloom filter q times, each time with the level mixed into its
 hash; a reader probes level 1, 2, ... until one is missing. The filter never reports less than
-the level stored, and more only by a false positive (about 0.7 % of the absent n-grams).
+the level stored, and more only by a false positive.
+
+Any word of the vocabulary may falsely seem to follow a history, so even rare errors would outweigh the
+true followers of a rare word. Level 1 therefore takes more probes than the others, about one absent
+n-gram in 11,000 passes it, and what is found after a history counts only by the share that its
+occurrences have beside the expected false ones. So the chances of all next words sum to one at most.
 
 Memory is bounded at every size: n-grams are dealt by hash into segments of about
 ``SEGMENT_BYTES`` of text, each counted and turned into bits by one task, and the segments are
@@ -29,8 +34,11 @@ from basketlake.llm.words import NOT_SPACE, Block, blocks, hashes, mix, words
 SEGMENT_BYTES = 16 << 20
 BROADCAST_BYTES = 256 << 20
 COUNTED_TOGETHER = 2_000_000
-BITS_PER_ENTRY = 12
+BITS_PER_PROBE = 2
+#: Probes of level 1, which absent n-grams must pass, and of each further level.
+FIRST_PROBES = 10
 PROBES = 4
+FILLED = 1 - np.exp(-1 / BITS_PER_PROBE)
 #: The different words that follow a history grow as this power of how often it occurs.
 FOLLOWERS_POWER = 0.8
 #: Smallest count of each level; an n-gram is taken to have the smallest count of its level.
@@ -74,8 +82,12 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
 
 
+def _probes(level: int) -> range:
+    return range(FIRST_PROBES if level == 1 else PROBES)
+
+
 def _bit(keys: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
-    shift = np.uint64((level * PROBES + probe + 1) * int(END) % 2**64)
+    shift = np.uint64((level * FIRST_PROBES + probe + 1) * int(END) % 2**64)
     return mix(keys + shift) % size
 
 
@@ -132,11 +144,12 @@ def _build(table: pa.Table) -> pa.Table:
     data, distinct, total = keys, len(keys), int(counts.sum())
     if not word:
         levels = np.searchsorted(LEVELS, counts, "right") - 1
-        size = np.uint64(max(64, int(levels.sum()) * BITS_PER_ENTRY) // 8 * 8)
+        probes = len(levels) * FIRST_PROBES + int(levels.sum() - len(levels)) * PROBES
+        size = np.uint64(max(64, probes * BITS_PER_PROBE) // 8 * 8)
         bits = np.zeros(int(size), dtype=bool)
         for level in range(1, int(levels.max()) + 1):
             held = keys[levels >= level]
-            for probe in range(PROBES):
+            for probe in _probes(level):
                 bits[_bit(held, level, probe, size)] = True
         data, counts = np.packbits(bits), counts[:0]
     return pa.table(
@@ -228,7 +241,7 @@ def level_of(keys: np.ndarray, part: Part, segments: int) -> np.ndarray:
     size = (part.offsets[segment[live] - part.first + 1] - start) * 8
     live, start, size = live[size > 0], start[size > 0], size[size > 0].astype(np.uint64)
     for level in range(1, len(LEVELS)):
-        for probe in range(PROBES):
+        for probe in _probes(level):
             bit = _bit(keys[live], level, probe, size).astype(np.int64)
             hit = (part.bits[start + (bit >> 3)] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
             live, start, size = live[hit], start[hit], size[hit]
@@ -252,6 +265,20 @@ def _known(text: Tokens, part: Part, model: Model, found: np.ndarray) -> None:
         found["levels"][:, n] |= np.where(whole, level_of(keys, part, model.n_segments), 0).astype(np.uint8)
 
 
+def next_chance(
+    levels: np.ndarray, history: np.ndarray, chance: np.ndarray, distinct: int, strength: float
+) -> np.ndarray:
+    """Chance of a word after a history that occurs ``history`` times, smoothed towards its lower-order ``chance``.
+
+    ``levels`` is what the filter finds for history and word. Each true follower is reported a level too high
+    at times, and ``distinct`` words each seem to follow now and then; both are taken off on average.
+    """
+    falsely_found = distinct * FILLED**FIRST_PROBES
+    count = LEVELS[levels] * (1 - FILLED**PROBES) * history / (history + falsely_found)
+    weight = strength * np.maximum(history, 1.0) ** FOLLOWERS_POWER
+    return (count + weight * chance) / (np.maximum(history, count) + weight)
+
+
 def _scores(text: Tokens, found: np.ndarray, model: Model, strength: float) -> dict[str, np.ndarray]:
     starts = text.offsets[:-1]
     chance = (found["count"] + 0.5) / (model.total + 0.5 * (model.distinct + 1))
@@ -259,11 +286,9 @@ def _scores(text: Tokens, found: np.ndarray, model: Model, strength: float) -> d
     history = np.append(model.texts, found["count"][:-1])
     history[starts] = model.texts
     for n in range(model.order - 1):
-        count = LEVELS[found["levels"][:, n]]
-        weight = strength * np.maximum(history, 1.0) ** FOLLOWERS_POWER
-        smooth = (count + weight * chance) / (np.maximum(history, count) + weight)
-        chance = np.where(text.position >= n, smooth, chance)
-        history = np.append(0, count[:-1])
+        levels = found["levels"][:, n]
+        chance = np.where(text.position >= n, next_chance(levels, history, chance, model.distinct, strength), chance)
+        history = np.append(0, LEVELS[levels][:-1])
     return {
         "n_tokens": np.diff(text.offsets),
         "n_known": np.add.reduceat((found["count"] > 0).astype(np.int64), starts),

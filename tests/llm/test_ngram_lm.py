@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketlake.llm import jobs, ngram_lm
@@ -24,10 +25,12 @@ def exact_scores(training, texts, strength=5.0):
         base = score = 0.0
         for before, word in zip([None, *words(text)], words(text)):
             chance = (single[word] + 0.5) / (total + 0.5 * (distinct + 1))
+            seen = single[before]
             held = max(level for level in ngram_lm.LEVELS.tolist() if level <= pairs[before, word])
+            held *= (1 - ngram_lm.FILLED**4) * seen / (seen + distinct * ngram_lm.FILLED**10)
             base += math.log10(chance)
-            weight = strength * max(single[before], 1) ** 0.8
-            score += math.log10((held + weight * chance) / (max(single[before], held) + weight))
+            weight = strength * max(seen, 1) ** 0.8
+            score += math.log10((held + weight * chance) / (max(seen, held) + weight))
         yield len(words(text)), sum(single[w] > 0 for w in words(text)), base, score
 
 
@@ -43,6 +46,26 @@ def test_scores_match_exact_counts_in_one_pass_and_in_several(spark, monkeypatch
         np.testing.assert_allclose([r[1:] for r in found], expected, rtol=1e-9)
 
 
+def test_chances_of_all_next_words_sum_to_one_at_most(spark):
+    vocabulary = [f"w{n}" for n in range(100_000)]
+    followers = {"once": 1, "middling": 40, "frequent": 5000}
+    texts = [" ".join(vocabulary[n : n + 500]) for n in range(0, len(vocabulary), 500)]
+    texts += [f"{word} {vocabulary[7 * n % 3000]}" for word, times in followers.items() for n in range(times)]
+    model = ngram_lm.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    part = ngram_lm.load_part(model, 0, model.n_segments)
+    after = ngram_lm.tokens(next(ngram_lm.blocks(pa.array([" ".join([*vocabulary, *followers])])))).hashes
+    counts = np.append(np.ones(len(vocabulary)), [*followers.values(), len(texts)])
+    counts[:3000] += np.bincount([7 * n % 3000 for times in followers.values() for n in range(times)], minlength=3000)
+    chance = (counts + 0.5) / (model.total + 0.5 * (model.distinct + 1))
+    for word, times in followers.items():
+        place = len(vocabulary) + list(followers).index(word)
+        before = after[place : place + 1]
+        levels = ngram_lm.level_of(ngram_lm.mix(before * np.uint64(3) + after), part, model.n_segments)
+        found = ngram_lm.next_chance(levels, np.full(len(after), float(times)), chance, model.distinct, 5.0)
+        assert 0.5 < found.sum() <= 1.01
+        assert found[levels > 0].sum() > 2 * chance[levels > 0].sum()
+
+
 def test_trigrams_raise_the_score_of_a_copy(spark):
     text = "one two three four five six seven eight"
     rows = [(0, text), (1, "two one four three six five eight seven")] + [(i, f"one two {i} three four") for i in range(2, 60)]
