@@ -16,7 +16,7 @@ so they never change which lines exist or their measures.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,8 @@ class JobParameters:
     generated_at: datetime = datetime(2026, 1, 2, 3, 0, 0, tzinfo=timezone.utc)
     known_at: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc)
     source_kept_from: datetime = datetime(2025, 1, 1)
+    compared_with: datetime = datetime(2025, 12, 1)
+    today: date = date(2026, 1, 1)
     country: str = "PE"
     pipeline: str = "sales_load"
     gold: GoldSettings = field(default_factory=GoldSettings)
@@ -566,6 +568,25 @@ def bundle_rules(spark: SparkSession, root: str) -> DataFrame:
     return affinity.bundle_rules(_items(spark, root), DEFAULTS.gold.thresholds)
 
 
+@job
+def reorder_due(spark: SparkSession, root: str) -> DataFrame:
+    """Products that customers buy repeatedly, and when their next order is due."""
+    lines = classified_lines(spark, root, "cd_solicitante", "cd_numero_material", "fc_movimiento")
+    return recommend.reorder_due(lines, DEFAULTS.today)
+
+
+@job
+def recommendation_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the recommendations since a version published from the sales before a date."""
+    lines, lake = gold_input(spark, root), new_work_folder(spark, "lake")
+    dataset = ("gold", "cross_sell_recommendations")
+    known = lines.where(F.col("fc_movimiento") < F.lit(DEFAULTS.compared_with))
+    snapshots.publish(_recommendations(spark, root, known), lake, *dataset, "earlier")
+    earlier = snapshots.read_current(spark, lake, *dataset)
+    snapshots.publish(_recommendations(spark, root, lines), lake, *dataset, "later")
+    return recommend.changes(earlier, snapshots.read_current(spark, lake, *dataset), recommend.purchases(lines))
+
+
 # -- load runs ------------------------------------------------------------------------------
 def load_run(spark: SparkSession, root: str, lake: str | None = None) -> LoadRun:
     return LoadRun(

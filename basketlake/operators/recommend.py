@@ -11,7 +11,7 @@ product id. Scores are compared after rounding to ``score_decimals``.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -201,3 +201,50 @@ def backtest(lines: DataFrame, cut: datetime, recommend_from) -> DataFrame:
         .agg(F.count("*").alias("customers"), F.count("_hit").alias("hits"))
         .withColumn("hit_rate", F.col("hits") / F.col("customers"))
     )
+
+
+def changes(earlier: DataFrame, later: DataFrame, bought: DataFrame) -> DataFrame:
+    """What changed in each customer's recommendations between two published versions.
+
+    A product is ``new``, ``moved`` to another rank, ``bought`` meanwhile (``bought`` has all purchases by
+    now) or ``dropped``. An equal rank is no change.
+    """
+    key = ["customer_id", "recommended_product_id"]
+    ranks = lambda recs, name: recs.select(*key, F.col("recommendation_rank").alias(name))
+    owned = bought.select("customer_id", F.col("product_id").alias("recommended_product_id"), F.lit(True).alias("_owned")).distinct()
+    change = (
+        F.when(F.col("old_rank").isNull(), "new")
+        .when(F.col("new_rank").isNotNull(), "moved")
+        .when(F.col("_owned"), "bought")
+        .otherwise("dropped")
+    )
+    both = ranks(earlier, "old_rank").join(ranks(later, "new_rank"), key, "full_outer")
+    differs = ~F.col("old_rank").eqNullSafe(F.col("new_rank"))
+    return both.where(differs).join(owned, key, "left").select(*key, change.alias("change"), "old_rank", "new_rank")
+
+
+def reorder_due(lines: DataFrame, today: date) -> DataFrame:
+    """Products that customers buy repeatedly, the days that usually pass, and when the next order is due.
+
+    Sales on one date are one purchase day. The usual gap is the median of the days between purchase days;
+    the due date rounds it up. ``days_overdue`` is negative for orders due after ``today``.
+    """
+    days = purchases_with_dates(lines)
+    previous = F.lag("day").over(Window.partitionBy("customer_id", "product_id").orderBy("day"))
+    due = F.date_add("last_purchase", F.ceil("usual_gap").cast("int"))
+    return (
+        days.withColumn("gap", F.date_diff("day", previous))
+        .groupBy("customer_id", "product_id")
+        .agg(F.count("*").alias("purchase_days"), F.max("day").alias("last_purchase"), F.median("gap").alias("usual_gap"))
+        .where("purchase_days >= 2")
+        .withColumn("due_date", due)
+        .withColumn("days_overdue", F.date_diff(F.lit(today), "due_date").cast("bigint"))
+    )
+
+
+def purchases_with_dates(lines: DataFrame) -> DataFrame:
+    """Distinct customer_id, product_id and day of sale lines that have all three."""
+    found = lines.where(is_sale()).select(
+        F.col(CUSTOMER).alias("customer_id"), F.col(PRODUCT).alias("product_id"), F.to_date("fc_movimiento").alias("day")
+    )
+    return found.dropna().distinct()

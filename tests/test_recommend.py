@@ -125,3 +125,22 @@ def test_backtest_judges_customers_who_bought_later(spark):
 
     found = {r.recommendation_rank: (r.customers, r.hits, r.hit_rate) for r in recommend.backtest(fact, datetime(2025, 7, 1), made).collect()}
     assert found == {1: (2, 1, 0.5), 2: (2, 0, 0.0)}
+
+
+def test_changes_between_two_versions(spark):
+    ddl = "customer_id string, recommended_product_id string, recommendation_rank bigint"
+    earlier = spark.createDataFrame([("C1", "A", 1), ("C1", "B", 2), ("C1", "D", 3), ("C1", "E", 4)], ddl)
+    later = spark.createDataFrame([("C1", "A", 1), ("C1", "E", 2), ("C2", "A", 1)], ddl)
+    bought = spark.createDataFrame([("C1", "B"), ("C2", "D")], "customer_id string, product_id string")
+    assert {tuple(r) for r in recommend.changes(earlier, later, bought).collect()} == {
+        ("C1", "B", "bought", 2, None), ("C1", "D", "dropped", 3, None), ("C1", "E", "moved", 4, 2), ("C2", "A", "new", None, 1),
+    }
+    assert recommend.changes(later, later, bought).count() == 0
+
+
+def test_reorders_are_due_after_the_usual_gap(spark):
+    days = [date(2025, 12, 1), date(2025, 12, 1), date(2025, 12, 4), date(2025, 12, 8), None]
+    rows = [sale_line(f"F{n}", 1, "C1", "A", day=day) for n, day in enumerate(days)]
+    rows += [sale_line("F8", 1, "C1", "B"), sale_line("F9", 1, None, "A"), sale_line("G1", 1, "C1", "A", day=date(2025, 12, 9), quantity=-1.0)]
+    found = recommend.reorder_due(sale_fact(spark, rows), date(2026, 1, 1)).collect()
+    assert [tuple(r) for r in found] == [("C1", "A", 3, date(2025, 12, 8), 3.5, date(2025, 12, 12), 20)]
