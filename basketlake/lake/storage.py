@@ -8,17 +8,24 @@ The library deletes only folders it created itself in the same run.
 from __future__ import annotations
 
 import uuid
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.session import new_work_folder
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and the session's configuration; looking them up takes longer than using them."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _path(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    path = path_class(location)
+    return path.getFileSystem(configuration), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -25,6 +25,7 @@ class Commits:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._known = 0
+        self._latest: tuple[int, dict] = (0, {})
 
     def _file(self, number: int) -> str:
         return f"{self.folder}/{number:012d}.json"
@@ -44,7 +45,9 @@ class Commits:
         """The newest commit, or None; ``before_run`` as if that run, the latest to write, had not been."""
         number = self.newest()
         while number:
-            found = json.loads(storage.read_small(self.spark, self._file(number)))
+            if self._latest[0] != number:  # commits never change, so the last one seen is kept
+                self._latest = number, json.loads(storage.read_small(self.spark, self._file(number)))
+            found = self._latest[1]
             if before_run is None or found["run"] != before_run:
                 return found
             number -= 1
@@ -55,6 +58,7 @@ class Commits:
         number = number or self.newest() + 1
         commit = {"run": run, "committed_at": datetime.now(timezone.utc).isoformat(), **state}
         storage.write_small(self.spark, self._file(number), json.dumps(commit))
+        self._known, self._latest = number, (number, commit)
         return number
 
 

@@ -168,7 +168,8 @@ def test_the_newest_of_many_commits_is_found_by_opening_one(spark, tmp_path, mon
         commits.append(f"run-{number}", {"state": number}, number)
     opened, read = [], storage.read_small
     monkeypatch.setattr(storage, "read_small", lambda *args: opened.append(1) or read(*args))
-    assert commits.last()["state"] == 300 and len(opened) == 1
-    assert commits.last("run-300")["state"] == 299
+    reader = Commits(spark, commits.folder)
+    assert reader.last()["state"] == 300 and len(opened) == 1
+    assert reader.last("run-300")["state"] == 299
     with pytest.raises(FileExistsError):
         commits.append("late", {}, 300)
