@@ -3,10 +3,15 @@
 The parser's events are cut into lines, one for each block of the page. A line's ratio is its
 number of characters for each tag in it; the ratios are smoothed along the page with a Gaussian,
 and lines above a share of their standard deviation form the content clusters, wherever they lie. A
-cluster inside an article element stands for the whole article. Elsewhere it stands for all lines
-beside it in the same parent element and for headings just before them, and the lines between two
-clusters stay too, so short titles and paragraphs are kept with the long ones. Lines inside menus,
-adverts and the like take part in the ratios but are never content.
+cluster inside an article element stands for the article, but for runs of links before or after the
+clusters. Elsewhere it stands for all lines beside it in the same parent element and for headings
+just before them, and the lines between two clusters stay too, so short titles and paragraphs are
+kept with the long ones.
+
+Some lines take part in the ratios but are never content: those in elements that HTML or their class
+name calls a menu, footer, advert, comment and the like, those under a heading such as "Comments", and
+articles headed by a link, if the page has a titled story besides. How long such a part is makes no
+difference.
 """
 
 from __future__ import annotations
@@ -37,14 +42,30 @@ BOILERPLATE = frozenset(
     "aside button canvas dialog footer form head iframe input menu nav noscript object script select style svg template textarea".split()
 )
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
-#: Class names and ids that mark an element as boilerplate, alone or put together (``cookie-notice``).
+#: Words for boilerplate in class names and ids.
 MARKS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus menu modal nav"
-    " navbar navigation newsletter notice notices popup promo related respond share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads adsense advert advertisement advertisements advertising adverts aside banner breadcrumb breadcrumbs comment commentlist"
+    " comments consent cookie cookies copyright discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter"
+    " notice notices notification outbrain pager pagination popup promo promoted promotion promotions rail recommended related replies"
+    " reply respond responses share sharing sidebar signup social sponsor sponsored subscribe subscription taboola teaser teasers toolbar topbar".split()
 )
-#: Words that such a name may have besides.
+#: Such words that also end a name written as one word, as in ``leftsidebar``.
+ENDINGS = ("advert", "comments", "footer", "navbar", "sidebar")
+#: Words that only say where in the page, or what kind of box, the thing named before them is.
 NEUTRAL = frozenset(
-    "area articles bar block box buttons container inner item items links list main posts section site stories top widget wrap wrapper".split()
+    "area articles bar block body bottom box button buttons card cards column container content desktop feed form frame group holder"
+    " inner item items left links list main mobile module outer panel posts right root row section site slot stories text thread top"
+    " unit widget widgets wrap wrapper zone".split()
+)
+#: Words of names that tell of a state or a topic instead: ``has-sidebar``, ``category-social``.
+STATES = frozenset("category format has hide is no not show tag topic type with without".split())
+#: Words that make a header the title of a story.
+STORY = frozenset("article content entry post story title".split())
+#: Headings over reader comments or links to other pages, in English, German, French and Spanish.
+SECTIONS = re.compile(
+    r"(\d+ )?(reader |user )?(comments?|responses|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?"
+    r"|leave a (comment|reply)|related( (articles|links|posts|stories))?:?|(you may|you might) also like:?",
+    re.IGNORECASE,
 )
 ROOTS = frozenset(("article", "main"))
 #: Elements that no class name hides.
@@ -55,17 +76,30 @@ THRESHOLD = 0.5
 
 
 @lru_cache(1 << 14)
-def is_mark(name: str) -> bool:
-    """Whether a whole class name says boilerplate; ``has-sidebar`` or ``category-social`` do not."""
-    parts = re.findall(r"[^\W_]+", name.lower())
-    return not MARKS.isdisjoint(parts) and all(p in MARKS or p in NEUTRAL or p.isdigit() for p in parts)
+def is_mark(name: str, in_story: bool = False) -> bool:
+    """Whether a class name says boilerplate: the last word that says what the element is decides.
+
+    A header is boilerplate unless it lies ``in_story`` or is that of one, like ``post-header``.
+
+    >>> [is_mark(x) for x in ("site-footer", "adSlot", "user-comments", "has-sidebar", "comments-open", "site-header")]
+    [True, True, True, False, False, True]
+    """
+    parts = [p.lower() for p in re.findall(r"[^\W_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name))]
+    things = list(parts)
+    while things and (things[-1] in NEUTRAL or any(c.isdigit() for c in things[-1])):
+        things.pop()
+    if not things or not STATES.isdisjoint(parts) or (things != parts and "content" in things):
+        return False
+    if things[-1] == "header":
+        return not in_story and STORY.isdisjoint(parts[:-1])
+    return things[-1] in MARKS or things[-1].endswith(ENDINGS)
 
 
 class Place(NamedTuple):
     """Where a line lies: the number of its ``article``, of the element that ``holds`` it and of the one ``around`` that.
 
-    ``mark`` is the number of the innermost element around it whose class name says boilerplate, and
-    ``story`` whether an article element, not only a main element, is around it.
+    ``mark`` is the number of the innermost part around it that is marked as boilerplate by a name or a
+    heading, ``section`` the level of that heading, and ``story`` the number of the innermost article element.
     """
 
     name: str = ""
@@ -76,11 +110,12 @@ class Place(NamedTuple):
     heading: bool = False
     link: bool = False
     mark: int = 0
-    story: bool = False
+    story: int = 0
+    section: int = 0
 
 
 class Lines(HTMLParser):
-    """Lines of a page: ``texts``, ``tags`` in each and ``places``.
+    """Lines of a page: ``texts``, ``tags`` in each, ``places``, and whether each is made of ``links`` alone.
 
     A line right in a div or the like is a paragraph of its own, beside those around the div, unless
     it is made of links alone.
@@ -91,10 +126,16 @@ class Lines(HTMLParser):
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.places: list[Place] = []
+        self.links: list[bool] = []
         self._parts: list[str] = []
         self._count = 0
-        #: For each mark the one around it and whether it lies in an article; number 0 is the page.
-        self._marks = [(0, True)]
+        #: For each mark the one around it; number 0 is the page.
+        self._marks = [0]
+        #: Marks around a titled story: they name the layout, not boilerplate.
+        self._layouts: set[int] = set()
+        #: Articles headed by a link, and whether a story has a title of its own.
+        self._cards: set[int] = set()
+        self._titled = False
         self._plain = False
         self._stack = [Place()]
         self._elements = 0
@@ -105,6 +146,7 @@ class Lines(HTMLParser):
             self.texts.append(text)
             self.tags.append(self._count)
             self.places.append(place if self._plain else place._replace(around=place.holds))
+            self.links.append(not self._plain)
             self._count = 0
         self._parts.clear()
         self._plain = False
@@ -118,7 +160,9 @@ class Lines(HTMLParser):
         if tag in VOID:
             self._parts.append(" " if tag == "br" else "")
             return
-        _, boilerplate, root, holds, around, heading, link, mark, story = self._stack[-1]
+        if tag in HEADINGS and int(tag[1]) <= self._stack[-1].section:
+            self._stack[-1] = self._stack[-1]._replace(mark=self._marks[self._stack[-1].mark], section=0)
+        _, boilerplate, root, holds, around, heading, link, mark, story, _ = self._stack[-1]
         self._elements += 1
         if tag in ROOTS and not root:
             root = self._elements
@@ -132,14 +176,23 @@ class Lines(HTMLParser):
             or (tag == "header" and not root)
             or (named.get("role") or "").lower() in ROLES
             or "hidden" in named
+            or "display:none" in (named.get("style") or "").replace(" ", "").lower()
         )
-        marked = tag not in PAGE and any(is_mark(x) for key in ("class", "id") for x in (named.get(key) or "").split())
+        marked = tag not in PAGE and any(is_mark(x, root > 0) for key in ("class", "id") for x in (named.get(key) or "").split())
         if (hidden or marked) and not boilerplate:
             self.end_line()
             if marked:
-                self._marks.append((mark, story))
-                mark = len(self._marks) - 1
-        self._stack.append(Place(tag, boilerplate or hidden, root, holds, around, heading, link or tag == "a", mark, story or tag == "article"))
+                mark = self._mark(mark)
+        if tag == "article":
+            story = self._elements
+        if tag == "h1" and root and not boilerplate:
+            self._titled = True
+            self._layouts.add(next(p.mark for p in self._stack if p.article))
+        self._stack.append(Place(tag, boilerplate or hidden, root, holds, around, heading, link or tag == "a", mark, story))
+
+    def _mark(self, around: int) -> int:
+        self._marks.append(around)
+        return len(self._marks) - 1
 
     def _close_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, and a new list item the one before."""
@@ -152,6 +205,7 @@ class Lines(HTMLParser):
                 return
 
     def handle_endtag(self, tag: str) -> None:
+        lines = len(self.texts)
         if tag in BLOCKS:
             self.end_line()
         self._count += 1
@@ -161,32 +215,35 @@ class Lines(HTMLParser):
                 if (inner.boilerplate, inner.mark) != (outer.boilerplate, outer.mark):
                     self.end_line()
                 del self._stack[depth:]
+                if tag in HEADINGS and tag != "h1" and len(self.texts) > lines:
+                    self._end_heading(int(tag[1]))
                 return
 
+    def _end_heading(self, level: int) -> None:
+        """What follows a heading like "Comments" beside it is boilerplate, up to the next heading of its level."""
+        place = self._stack[-1]
+        if SECTIONS.fullmatch(self.texts[-1]):
+            mark = self._mark(place.mark)
+            self.places[-1] = self.places[-1]._replace(mark=mark)
+            self._stack[-1] = place._replace(mark=mark, section=level)
+        elif self.links[-1] and place.story:
+            self._cards.add(place.story)
+
     def handle_data(self, data: str) -> None:
         self._parts.append(data)
         if not self._plain and not self._stack[-1].link:
             self._plain = not data.isspace()
 
     def free(self) -> np.ndarray:
-        """Which lines may be content.
-
-        A class name does not hide an element that holds most of the page's text, unless there is an
-        article apart from it: long comments below a short article stay hidden.
-        """
-        sizes, stories = [0] * len(self._marks), [0] * len(self._marks)
-        for text, place in zip(self.texts, self.places, strict=True):
-            if not place.boilerplate:
-                sizes[place.mark] += len(text)
-                stories[place.mark] += len(text) * place.story
-        for mark in range(len(self._marks) - 1, 0, -1):
-            sizes[self._marks[mark][0]] += sizes[mark]
-            stories[self._marks[mark][0]] += stories[mark]
+        """Which lines may be content."""
         hides = [False]
-        for mark, (around, in_story) in enumerate(self._marks[1:], 1):
-            most = 2 * sizes[mark] > sizes[0] and (in_story or stories[mark] == stories[0])
-            hides.append(hides[around] or not most)
-        return np.array([not (place.boilerplate or hides[place.mark]) for place in self.places], dtype=bool)
+        for mark in range(len(self._marks) - 1, 0, -1):
+            if mark in self._layouts:
+                self._layouts.add(self._marks[mark])
+        for mark, around in enumerate(self._marks[1:], 1):
+            hides.append(hides[around] or mark not in self._layouts)
+        cards = self._cards if self._titled else ()
+        return np.array([not (p.boilerplate or hides[p.mark] or p.story in cards) for p in self.places], dtype=bool)
 
 
 def content_lines(ratios: np.ndarray, sigma: float = SIGMA, threshold: float = THRESHOLD) -> np.ndarray:
@@ -201,6 +258,17 @@ def content_lines(ratios: np.ndarray, sigma: float = SIGMA, threshold: float = T
     return (smooth >= min(bar, smooth.max())) & (ratios >= min(bar, ratios.max()))
 
 
+def link_runs(links: np.ndarray, headings: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Lines of an article that are runs of links before its first or after its last content line, with their headings."""
+    inner = np.flatnonzero(content & ~links)
+    edge = np.ones(len(links), dtype=bool)
+    if len(inner):
+        edge[inner[0] : inner[-1] + 1] = False
+    single = links & edge & ~headings
+    runs = single & (np.append(False, single[:-1]) | np.append(single[1:], False))
+    return runs | (headings & edge & np.append(runs[1:], False))
+
+
 def main_text(html: str) -> str:
     """The blocks of the main text, joined by spaces; empty if the page has none."""
     page = Lines()
@@ -215,7 +283,12 @@ def main_text(html: str) -> str:
     content = content_lines(ratios) & free
     if not content.any():
         content = free & (ratios == ratios[free].max())
-    kept = content | np.isin(roots, roots[content & (roots > 0)])
+    kept = content.copy()
+    inside = np.flatnonzero(free & np.isin(roots, roots[content & (roots > 0)]))
+    inside = inside[np.argsort(roots[inside], kind="stable")]
+    links = np.array(page.links)
+    for lines in np.split(inside, np.flatnonzero(np.diff(roots[inside])) + 1):
+        kept[lines] = ~link_runs(links[lines], headings[lines] > 0, content[lines])
     outside = free & (roots == 0)
     if len(places := np.flatnonzero(content & outside)):
         kept[places[0] : places[-1]] |= outside[places[0] : places[-1]]

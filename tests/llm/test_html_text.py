@@ -35,7 +35,7 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
          f"Title Intro. {'long ' * 60}Ok."),
         ('<div class="has-sidebar"><article class="post category-social"><p>Text.</p></article><div class="sidebar">Other.</div></div>', "Text."),
         ('<article class="social"><p>Text.</p><div class="ad-box">Buy.</div></article>', "Text."),
-        ('<div id="sidebar"><p>All text of the page is in here.</p><p class="share">Send it.</p></div><p>x</p>', "All text of the page is in here."),
+        ('<div id="sidebar"><p>All but one letter of the page is in here.</p></div><p>x</p>', "x"),
         ('<article><p>Short.</p></article><div class="comments"><p>A reader says much more than the article does.</p></div>', "Short."),
         ("<article>" + "<p>word</p>" * 50_000 + "</article>", " ".join(["word"] * 50_000)),
         ("<b>" * 3000 + "deep", "deep"),
@@ -45,6 +45,63 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+#: A made-up story, and text around it that is longer than the story.
+STORY = "<h1>A title</h1><p>The first paragraph of the story has some length to it.</p><p>Short.</p><p>The last one is as long as the first one is.</p>"
+TEXT = "A title The first paragraph of the story has some length to it. Short. The last one is as long as the first one is."
+OTHER = "<p>" + "Something else that is not the story, and that goes on and on. " * 8 + "</p>"
+LINKS = "<a href=1>One more page</a>", "<a href=2>Another page</a>", "<a href=3>The third page</a>"
+
+
+@pytest.mark.parametrize("story", [f"<article>{STORY}</article>", f"<main>{STORY}</main>", f'<div class="post-content">{STORY}</div>'])
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="footer">{other}</div>',
+        '<div class="site-footer">{other}</div>',
+        '<div id="siteFooter">{other}</div>',
+        '<div class="left-sidebar">{other}</div>',
+        '<div class="col-4 right-rail">{other}</div>',
+        '<div class="user-comments">{other}{other}</div>',
+        '<section id="reader-comments"><h2>What readers say</h2>{other}</section>',
+        '<ol class="commentlist"><li class="comment-body">{other}</ol>',
+        '<div class="ad-slot">{other}</div>',
+        '<div class="google-ad">{other}</div>',
+        '<div class="styles_footer__a8d3f">{other}</div>',
+        '<div><h3>Comments (12)</h3><div>{other}</div>{other}</div>',
+        '<div style="display: none">{other}</div>',
+    ],
+)
+def test_boilerplate_of_any_length_goes(story, page):
+    part = page.format(other=OTHER)
+    assert html_text.main_text(f"<body>{story}{part}</body>") == TEXT
+    assert html_text.main_text(f"<body>{part}{story}</body>") == TEXT
+    inside = story.replace("<p>Short", f"{part}<p>Short")
+    assert html_text.main_text(f"<body>{inside}</body>") == TEXT
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="header"><h1>Site</h1></div><div class="content-sidebar-wrap"><article>{story}</article></div>',
+        '<div class="page sidebar"><main>{story}</main></div>',
+        '<div class="has-sidebar category-ads comments-open"><div class="post-header"><p>A title</p></div>{rest}</div>',
+        '<article class="post tag-comments">{story}<div>{links}</div></article>',
+        '<article><ul><li>{links}</ul>{story}<h2>More</h2><ul><li>{links}</ul></article>',
+        '<article>{story}</article><article><h3><a href="x">Next story</a></h3>{other}</article>',
+        '<article>{story}<h2>Related articles</h2>{other}</article>',
+        '<article><h4>Comments</h4>{other}<h1>A title</h1>{rest}</article>',
+    ],
+)
+def test_story_stays_whole_in_any_layout(page):
+    rest = STORY.partition("</h1>")[2]
+    assert html_text.main_text(page.format(story=STORY, rest=rest, other=OTHER, links="<li>".join(LINKS))) == TEXT
+
+
+def test_links_inside_a_story_stay():
+    page = "<article><p>Long text before the links of this page.</p><ul><li><a>One</a><li><a>Two</a></ul><p>Long text after the links of this page.</p></article>"
+    assert html_text.main_text(page) == "Long text before the links of this page. One Two Long text after the links of this page."
+
+
 def test_rows_and_other_columns_stay(spark):
     rows = [(1, "<p>a b", "x"), (1, "<p>a b", "x"), (2, None, None), (None, "<p>c", "y")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
