@@ -134,9 +134,18 @@ class _Powers:
         return cls.up, cls.down
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`span_hashes` takes the hash of any span of the values."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum((values + np.uint64(1)) * _Powers.of(len(values) + 1)[0][: len(values)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of each span: the polynomial over its values."""
+    return mix((sums[starts + lengths] - sums[starts]) * _Powers.of(len(sums))[1][starts])
+
+
 def hashes(block: Block, found: Words) -> np.ndarray:
-    """A 64-bit hash of each word: the polynomial over its bytes, from running sums."""
-    up, down = _Powers.of(len(block.data) + 1)
-    sums = np.zeros(len(block.data) + 1, dtype=np.uint64)
-    np.cumsum((block.data + np.uint64(1)) * up[: len(block.data)], out=sums[1:])
-    return mix((sums[found.ends] - sums[found.starts]) * down[found.starts])
+    """A 64-bit hash of each word's bytes."""
+    return span_hashes(running_sums(block.data), found.starts, found.ends - found.starts)

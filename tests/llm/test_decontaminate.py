@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 import pytest
@@ -49,7 +50,41 @@ def test_longest_match_has_its_place(spark):
     text = "zero one two three four five six seven"
     documents = spark.createDataFrame([(1, f"pad pad {text} pad")], "doc_id long, text string")
     row = contamination(documents, spark.createDataFrame([(1, text)], "item_id long, text string"), window=3).first()
-    assert (row.longest_match, [tuple(s) for s in row.spans]) == (8, [(2, 8)])
+    assert (row.longest_match, tuple(row.longest), [tuple(s) for s in row.spans]) == (8, (8, 2, "1"), [(2, 10)])
+
+
+def longest_shared(text, items, window):
+    """Length, start and item of the longest passage that holds a window of an item, by comparing all places."""
+    doc, best = words(text), (0, 0, "")
+    for item, item_text in items:
+        own = words(item_text)
+        for i in range(len(doc)):
+            for j in range(len(own)):
+                n = 0
+                while i + n < len(doc) and j + n < len(own) and doc[i + n] == own[j + n]:
+                    n += 1
+                if n >= min(window, len(own)):
+                    best = min(best, (n, i, str(item)), key=lambda m: (-m[0], m[1], m[2]))
+    return best
+
+
+@pytest.mark.parametrize("size", [1 << 20, 60], ids=["one pass", "several passes"])
+def test_longest_match_lies_in_one_item(spark, size):
+    draw = random.Random(5)
+    items = [(i, " ".join(draw.choices("abc", k=draw.randint(1, 30)))) for i in range(12)]
+    texts = [" ".join(items[i][1] for i in draw.sample(range(12), 3)) for _ in range(20)]
+    texts += [" ".join(draw.choices("abcd", k=60)) for _ in range(20)] + ["a " * 300, "", "x"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for row in contamination(documents, benchmark, window=5, benchmark_bytes=size).collect():
+        length, start, _ = longest_shared(texts[row.doc_id], items, 5)
+        assert (row.longest_match, row.longest.start if row.longest else 0) == (length, start)
+        if length:
+            passage = words(texts[row.doc_id])[start : start + length]
+            assert " ".join(passage) in dict((str(i), t) for i, t in items)[row.longest.item]
+        covered = [range(*s) for s in row.spans]
+        assert all(a.stop < b.start for a, b in zip(covered, covered[1:]))
+        assert (row.n_words, row.n_hit, row.items) == brute_force(texts[row.doc_id], items, 5)
 
 
 def test_empty_tables(spark):
