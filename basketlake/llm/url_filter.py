@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.llm.text import ascii_lower, or_empty
+from basketlake.llm.text import ascii_lower, or_empty, sized_broadcast
 
 _TOKEN = re.compile(r"[A-Za-z0-9]+")
 
@@ -91,7 +91,7 @@ def judge(pages: DataFrame, rules: list[Rule], id_column: str = "page_id", url_c
     known = spark.createDataFrame(sorted({(t,) for r in rules for t in r.tokens()}), "token string")
     seen = urls.select(
         F.explode(F.array_distinct(F.split(F.concat("host", "path"), "[^A-Za-z0-9]+"))).alias("token")
-    ).join(known, "token", "left_semi")
+    ).join(sized_broadcast(known), "token", "left_semi")
     frequency = {r.token: r["count"] for r in seen.groupBy("token").count().collect()}
     table = spark.sparkContext.broadcast((rules, frequency))
 
