@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.llm.text import or_empty
+from basketlake.llm.text import or_empty, unused_name
 from basketlake.llm.words import Block, blocks
 
 BINS = 4096
@@ -198,10 +198,11 @@ def identify(
     nearest = F.arrow_udf(run, "lang string, score double, far boolean")
     text = F.col(text_column)
     spoken = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    found = unused_name(documents, "nearest")
     return (
-        documents.withColumn("_nearest", nearest(or_empty(text)))
-        .withColumn("lang_pred", F.when(spoken, F.coalesce("_nearest.lang", F.lit(UNKNOWN))).otherwise(UNKNOWN))
-        .withColumn("score", F.when(spoken, F.col("_nearest.score")).otherwise(0.0))
-        .withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_cosine) | F.col("_nearest.far"))
-        .drop("_nearest")
+        documents.withColumn(found, nearest(or_empty(text)))
+        .withColumn("lang_pred", F.when(spoken, F.coalesce(F.col(found)["lang"], F.lit(UNKNOWN))).otherwise(UNKNOWN))
+        .withColumn("score", F.when(spoken, F.col(found)["score"]).otherwise(0.0))
+        .withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_cosine) | F.col(found)["far"])
+        .drop(found)
     )

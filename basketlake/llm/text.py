@@ -41,10 +41,18 @@ def sized_broadcast(frame: DataFrame, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= rows else frame
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as no column of the table has, in upper or lower case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_row_key(
-    documents: DataFrame, smallest: bool = False, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, key: str, smallest: bool = False, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The documents with a column ``_row``, never null, that only rows with the same id and text share.
+    """The documents with a new column ``key``, never null, that only rows with the same id and text share.
 
     It is the id if no id is null or repeated. Otherwise it sorts like the id, and a null id comes
     after all others in a search for the largest key or, if asked, for the ``smallest``.
@@ -52,9 +60,9 @@ def with_row_key(
     name = F.col(id_column)
     unclear = documents.groupBy(name).agg(F.count("*").alias("_rows")).where(name.isNull() | (F.col("_rows") > 1))
     if unclear.isEmpty():
-        return documents.withColumn("_row", name)
+        return documents.withColumn(key, name)
     return documents.withColumn(
-        "_row", F.struct((name.isNull() == F.lit(smallest)).alias("rank"), name.alias("id"), F.xxhash64(text_column).alias("text"))
+        key, F.struct((name.isNull() == F.lit(smallest)).alias("rank"), name.alias("id"), F.xxhash64(text_column).alias("text"))
     )
 
 

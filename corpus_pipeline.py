@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from basketlake.llm import decontaminate, exact_dedup, language_id, packing, simhash
 from basketlake.llm.jobs import TOKENIZER
-from basketlake.llm.text import one_of_each, read_table, with_row_key, without
+from basketlake.llm.text import one_of_each, read_table, unused_name, with_row_key, without
 from basketlake.session import job, new_work_folder
 
 
+def named(docs: DataFrame) -> list[str]:
+    """The columns as references that hold for any name, also one with a dot."""
+    return [f"`{c}`" for c in docs.columns]
+
+
 @job
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents near to one of the languages that the labelled documents are in."""
@@ -30,26 +35,26 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 @job
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of equal texts."""
-    rows = with_row_key(docs)
-    found = exact_dedup.duplicate_groups(rows, "_row")
-    return one_of_each(rows, found.select(F.col("doc_id").alias("_row"), "kept"), "_row").select(docs.columns)
+    rows = with_row_key(docs, key := unused_name(docs, "row"))
+    found = exact_dedup.duplicate_groups(rows, key)
+    return one_of_each(rows, found.select(F.col("doc_id").alias(key), "kept"), key).select(named(docs))
 
 
 @job
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of near copies by SimHash."""
-    rows = with_row_key(docs, smallest=True)
-    found = simhash.near_duplicates(rows, "_row")
+    rows = with_row_key(docs, key := unused_name(docs, "row"), smallest=True)
+    found = simhash.near_duplicates(rows, key)
     kept = F.col("doc_id") == F.col("component_id")
-    return one_of_each(rows, found.select(F.col("doc_id").alias("_row"), kept.alias("kept")), "_row").select(docs.columns)
+    return one_of_each(rows, found.select(F.col("doc_id").alias(key), kept.alias("kept")), key).select(named(docs))
 
 
 @job
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not repeat the benchmark."""
-    rows = with_row_key(docs)
-    found = decontaminate.contamination(rows, read_table(spark, sf_dir, "benchmark"), "_row")
-    return without(rows, found.where("contaminated").select("_row"), "_row").select(docs.columns)
+    rows = with_row_key(docs, key := unused_name(docs, "row"))
+    found = decontaminate.contamination(rows, read_table(spark, sf_dir, "benchmark"), key)
+    return without(rows, found.where("contaminated").select(key), key).select(named(docs))
 
 
 @job

@@ -28,15 +28,16 @@ def test_stages_keep_clean_documents_and_columns(spark, data_dir, scale):
 
 
 def test_stages_take_odd_rows(spark, data_dir):
-    columns = "doc_id long, text string, lang string, source string, n_chars long, score string, kept string"
+    columns = "doc_id long, text string, lang string, source string, n_chars long, score string, kept string, _row string, row string, nearest string, _nearest string, `a.b` string"
     words = "the of and to that is one more text about nothing"
     rows = [(1, words, "en", None, None, "s", "k"), (1, words, "en", None, None, "s", "k"), (2, words.upper(), None, "a", 1, None, None), (3, None, "en", "a", 1, None, None), (4, "", "en", "a", 1, None, None)]
+    rows = [(*r, "w", "x", "y", "z", "dot") for r in rows]
     for table in (rows, []):
         docs = spark.createDataFrame(table, columns)
         for _, stage in corpus_pipeline.STAGES[:-1]:
             docs = stage(spark, docs, f"{data_dir}/sf0.001")
-            assert docs.columns == [c.split()[0] for c in columns.split(", ")]
-        assert [(r.doc_id, r.score, r.kept) for r in docs.collect()] == ([(2, None, None)] if table else [])
+            assert docs.columns == [c.split()[0].strip("`") for c in columns.split(", ")]
+        assert [(r[0], *r[5:]) for r in docs.collect()] == ([(2, None, None, "w", "x", "y", "z", "dot")] if table else [])
         corpus_pipeline.packed(spark, docs, "").collect()
 
 
