@@ -19,6 +19,7 @@ from xxhash import xxh64_digest
 
 from basketlake.llm.components import components
 from basketlake.llm.text import or_empty, settle
+from basketlake.llm.words import parts
 
 SEED = 42
 MAX_DISTANCE = 2
@@ -28,22 +29,29 @@ def fingerprint(text: str, shingle_words: int) -> int:
     """Majority bits of the XXH64 hashes of all word shingles, as a signed 64-bit number.
 
     Words lie between ASCII white space, A-Z lower-cased. A text of fewer words is one shingle;
-    one without words has fingerprint 0.
+    one without words has fingerprint 0. Long texts are read in parts, so memory stays small beside the text.
     """
-    words = text.encode().lower().split()
-    if not words:
-        return 0
+    votes, total, words = np.zeros(64, dtype=np.int64), 0, []
+    for part in parts(text):
+        # The last words of a part begin the shingles that reach into the next one.
+        words = words[max(0, len(words) - shingle_words + 1) :] if total else words
+        words += part.encode().lower().split()
+        if len(words) >= shingle_words:
+            total += _vote(words, shingle_words, votes)
+    if not total and words:
+        total = _vote(words, len(words), votes)
+    return int.from_bytes(np.packbits(votes * 2 > total).tobytes(), "big", signed=True)
+
+
+def _vote(words: list[bytes], shingle_words: int, votes: np.ndarray) -> int:
+    """Add the bits of all shingles' hashes to ``votes``; returns the number of shingles."""
     joined = b" ".join(words)
     ends = list(accumulate(len(w) + 1 for w in words))
-    starts = [0, *ends]
-    hashes = b"".join(
-        [xxh64_digest(joined[a : b - 1], SEED) for a, b in zip(starts, ends[min(shingle_words, len(words)) - 1 :])]
-    )
-    votes = np.zeros(64, dtype=np.int64)
+    hashes = b"".join([xxh64_digest(joined[a : b - 1], SEED) for a, b in zip([0, *ends], ends[shingle_words - 1 :])])
     rows = np.frombuffer(hashes, dtype=np.uint8).reshape(-1, 8)
     for first in range(0, len(rows), 1 << 16):
         votes += np.unpackbits(rows[first : first + (1 << 16)], axis=1).sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(votes * 2 > len(rows)).tobytes(), "big", signed=True)
+    return len(rows)
 
 
 def fingerprints(

@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from basketlake.llm import jobs, simhash
+from basketlake.llm import jobs, simhash, words
 from basketlake.llm.components import components
 
 
@@ -73,3 +73,11 @@ def test_every_document_of_the_tables(spark, data_dir, scale):
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in found} == {
         d: (f"{p:016x}", expected[d]) for d, p in prints.items()
     }
+
+
+@pytest.mark.parametrize("shingle", [1, 3, 9])
+def test_long_texts_in_parts_have_the_same_fingerprint(monkeypatch, shingle):
+    texts = [" ".join(f"w{i * i % 97}" for i in range(n)) for n in (0, 1, 2, 3, 8, 9, 10, 200)] + ["\n  a   b " * 30]
+    whole = [simhash.fingerprint(t, shingle) for t in texts]
+    monkeypatch.setattr(simhash, "parts", lambda text: words.parts(text, 5))
+    assert [simhash.fingerprint(t, shingle) for t in texts] == whole
