@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from basketlake import schemas
 from basketlake.lake import bronze, snapshots, storage
 from basketlake.operators.contracts import validate_frame, validate_frames
-from basketlake.operators.dedupe import dedupe_latest
+from basketlake.operators.dedupe import dedupe_columns
 from basketlake.operators.calendar import sales_years
 from basketlake.plans.cursor import DEFAULT_PIPELINE, ControlTable
 from basketlake.plans.gold import GoldSettings, publish_gold
@@ -136,7 +136,7 @@ class LoadRun:
         if history.isEmpty():
             raise EmptyHistoryError(f"no Bronze sales history under {self.lake}")
         # Read by the gate, the holiday years, the calendar and the fact.
-        return storage.written_once(dedupe_latest(history), "current-lines")
+        return storage.written_once(dedupe_columns(history, *schemas.VENTAS_COLUMNS), "current-lines")
 
     def holidays(self, lines: DataFrame) -> DataFrame:
         chosen = holiday_source.choose_replies(
