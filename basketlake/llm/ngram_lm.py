@@ -12,7 +12,7 @@ occurrences have beside the expected false ones. So the chances of all next word
 
 Memory is bounded at every size: n-grams are dealt by hash into segments of about
 ``SEGMENT_BYTES`` of text, each counted and turned into bits by one task, and the segments are
-broadcast in parts of at most ``broadcast_bytes``. A corpus whose model fits one part is scored in
+broadcast in parts of at most ``broadcast_bytes``, which pass through the driver in small pieces. A corpus whose model fits one part is scored in
 one pass; otherwise each pass adds what its part knows about each token and writes the texts again,
 so give large corpora parts as large as a worker's memory allows.
 """
@@ -28,11 +28,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlake.lake.storage import written_once
 from basketlake.llm.text import or_empty, settle
 from basketlake.llm.words import NOT_SPACE, Block, blocks, hashes, mix, words
 
 SEGMENT_BYTES = 16 << 20
 BROADCAST_BYTES = 256 << 20
+#: What the driver holds of a part at a time.
+PIECE_BYTES = 16 << 20
 COUNTED_TOGETHER = 2_000_000
 BITS_PER_PROBE = 2
 #: Probes of level 1, which absent n-grams must pass, and of each further level.
@@ -180,10 +183,12 @@ def train(documents: DataFrame, text_column: str = "text", order: int = 2) -> Mo
     texts = documents.select(or_empty(F.col(text_column)).alias("text"))
     size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     n_segments = size // SEGMENT_BYTES + 1
-    segments = settle(
+    segments = written_once(
         texts.mapInArrow(_count(order, n_segments), "segment long, word boolean, keys binary, counts binary")
         .groupBy("segment", "word")
-        .applyInArrow(_build, "segment long, word boolean, data binary, counts binary, distinct long, total long")
+        .applyInArrow(_build, "segment long, word boolean, data binary, counts binary, distinct long, total long"),
+        "language-model",
+        "segment",
     )
     total, distinct = segments.where("word").agg(
         F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))
@@ -217,15 +222,16 @@ def load_part(model: Model, first: int, last: int) -> Part:
     return Part(first, last, words_held, counts, bits, np.append(0, np.cumsum(lengths)))
 
 
-def parts(model: Model, broadcast_bytes: int) -> Iterator[tuple[int, int]]:
-    """Ranges of segments that make parts of at most ``broadcast_bytes``, or of one segment."""
-    sizes = dict(
-        model.segments.groupBy("segment").agg(F.sum(F.length("data") + F.length("counts"))).toPandas().to_numpy().tolist()
-    )
-    first = 0
-    while first < model.n_segments:
+def segment_bytes(model: Model) -> dict[int, int]:
+    sizes = model.segments.groupBy("segment").agg(F.sum(F.length("data") + F.length("counts")))
+    return dict(sizes.toPandas().to_numpy().tolist())
+
+
+def ranges(sizes: dict[int, int], first: int, end: int, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of the segments from ``first`` to ``end`` (exclusive) with at most ``most`` bytes, or of one segment."""
+    while first < end:
         last, held = first + 1, sizes.get(first, 0)
-        while last < model.n_segments and held + sizes.get(last, 0) <= broadcast_bytes:
+        while last < end and held + sizes.get(last, 0) <= most:
             held += sizes.get(last, 0)
             last += 1
         yield first, last
@@ -255,14 +261,20 @@ def _record(order: int) -> np.dtype:
     return np.dtype([("count", "<i8"), ("levels", "u1", (order - 1,))])
 
 
-def _known(text: Tokens, part: Part, model: Model, found: np.ndarray) -> None:
-    """Add what the part knows to each token's record."""
-    if len(part.words):
-        keys, inverse = np.unique(text.hashes, return_inverse=True)
-        at = np.minimum(np.searchsorted(part.words, keys), len(part.words) - 1)
-        found["count"] += np.where(part.words[at] == keys, part.counts[at], 0).astype(np.int64)[inverse]
+def _known(text: Tokens, pieces: list[Part], model: Model, found: np.ndarray) -> None:
+    """Add what the pieces of a part know to each token's record."""
+    keys, inverse = np.unique(text.hashes, return_inverse=True)
+    segment = segment_of(keys, model.n_segments).astype(np.int64)
+    counts = np.zeros(len(keys), dtype=np.int64)
+    for piece in pieces:
+        here = slice(*np.searchsorted(segment, [piece.first, piece.last]))
+        if len(piece.words) and here.start < here.stop:
+            at = np.minimum(np.searchsorted(piece.words, keys[here]), len(piece.words) - 1)
+            counts[here] = np.where(piece.words[at] == keys[here], piece.counts[at], 0)
+    found["count"] += counts[inverse]
     for n, (keys, whole) in enumerate(ngrams(text, model.order)):
-        found["levels"][:, n] |= np.where(whole, level_of(keys, part, model.n_segments), 0).astype(np.uint8)
+        for piece in pieces:
+            found["levels"][:, n] |= np.where(whole, level_of(keys, piece, model.n_segments), 0).astype(np.uint8)
 
 
 def next_chance(
@@ -298,13 +310,14 @@ def _scores(text: Tokens, found: np.ndarray, model: Model, strength: float) -> d
 
 
 def _pass(
-    part: Broadcast, model: Model, last: bool, strength: float
+    part: list[Broadcast], model: Model, last: bool, strength: float
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Look every text up in one part; the last part's pass scores, the others keep text and records."""
     model = model._replace(segments=None)
     record = np.dtype([("count", "<i8"), ("levels", "u1", (model.order - 1,))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = [piece.value for piece in part]
         for batch in batches:
             for block in blocks(batch.column("text"), size=1 << 20):
                 rows = batch.slice(block.first, len(block.offsets) - 1)
@@ -313,7 +326,7 @@ def _pass(
                 before = b"".join(x.as_buffer() for x in rows.column("found") if x.is_valid)
                 if before:
                     found[:] = np.frombuffer(before, dtype=record)
-                _known(text, part.value, model, found)
+                _known(text, pieces, model, found)
                 if last:
                     columns = {name: pa.array(x) for name, x in _scores(text, found, model, strength).items()}
                 else:
@@ -350,9 +363,11 @@ def score(
     )
     kind = frame.schema["id"].dataType.simpleString()
     spark = documents.sparkSession
-    for first, end in parts(model, broadcast_bytes):
+    sizes = segment_bytes(model)
+    for first, end in ranges(sizes, 0, model.n_segments, broadcast_bytes):
         last = end == model.n_segments
-        known = spark.sparkContext.broadcast(load_part(model, first, end))
+        pieces = ranges(sizes, first, end, PIECE_BYTES)
+        known = [spark.sparkContext.broadcast(load_part(model, *piece)) for piece in pieces]
         frame = frame.mapInArrow(_pass(known, model, last, strength), f"id {kind}, {SCORES if last else RECORDS}")
         if not last:
             frame = settle(frame)

@@ -46,6 +46,18 @@ def test_scores_match_exact_counts_in_one_pass_and_in_several(spark, monkeypatch
         np.testing.assert_allclose([r[1:] for r in found], expected, rtol=1e-9)
 
 
+def test_a_part_passes_through_the_driver_in_small_pieces(spark, monkeypatch):
+    monkeypatch.setattr(ngram_lm, "SEGMENT_BYTES", 20)
+    monkeypatch.setattr(ngram_lm, "PIECE_BYTES", 1)
+    loaded, load = [], ngram_lm.load_part
+    monkeypatch.setattr(ngram_lm, "load_part", lambda model, first, end: loaded.append((first, end)) or load(model, first, end))
+    documents = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    model = ngram_lm.train(documents)
+    found = ngram_lm.score(documents, model).orderBy("doc_id").collect()
+    assert loaded == [(n, n + 1) for n in range(model.n_segments)] and len(loaded) > 2
+    np.testing.assert_allclose([r[1:] for r in found], list(exact_scores(TEXTS, TEXTS)), rtol=1e-9)
+
+
 def test_chances_of_all_next_words_sum_to_one_at_most(spark):
     vocabulary = [f"w{n}" for n in range(100_000)]
     followers = {"once": 1, "middling": 40, "frequent": 5000}
