@@ -92,6 +92,24 @@ def test_dropping_far_rules_changes_nothing_with_ties_present(spark):
     assert sorted(map(str, recommend.top_recommendations(owned, rules, at, 3).collect())) == sorted(map(str, whole.collect()))
 
 
+def test_candidates_made_beside_their_customers_purchases_are_the_same(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "TASK_CANDIDATES", 100)
+    draw = random.Random(5)
+    rules = spark.createDataFrame(
+        [(str(s), str(r), draw.randrange(2, 5), 0.5, draw.random(), 1.5) for s in range(12) for r in range(20) if s != r],
+        "supporting_product_id string, recommended_product_id string, invoices_together long, support double, confidence double, lift double",
+    )
+    bought = sorted({(f"C{draw.randrange(9)}", str(draw.randrange(14))) for _ in range(50)})
+    owned = spark.createDataFrame(bought, "customer_id string, product_id string")
+    found = recommend.recommendation_candidates(owned, rules, by_customer=True)
+    joined = recommend.recommendation_candidates(owned, rules)
+    assert found.columns == joined.columns and found.count() > 0
+    assert sorted(map(str, found.collect())) == sorted(map(str, joined.collect()))
+    made = sum(1 + 19 * (int(product) < 12) for _, product in bought)
+    assert found.rdd.getNumPartitions() == made // 100 + 1
+    assert recommend.recommendation_candidates(owned.limit(0), rules, by_customer=True).count() == 0
+
+
 def test_a_popular_product_is_spread_over_blocks_and_loses_no_candidate(spark, monkeypatch):
     monkeypatch.setattr(recommend, "BLOCK_CANDIDATES", 500)
     monkeypatch.setattr(recommend, "BLOCK_RULES", 25)
